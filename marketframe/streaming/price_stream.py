@@ -1,0 +1,120 @@
+"""The daily refresh as a Structured Streaming query.
+
+Landed runs of raw bars arrive as files in a landing folder, one file per run
+(a run lands atomically), and the stream reads one file per micro-batch. Each
+micro-batch is applied exactly like a run of the batch refresh: the run's rows
+come from the source it used, are normalised within the run, and only bars
+strictly after each code's current mark are added.
+
+The stored price table is the stream's state. Each batch writes its added bars
+and its load-log row as partition ``batch=<id>`` of two tables, replacing that
+partition, and computes marks only from the partitions of earlier batches. A
+replayed batch (after a failure or a restart between writing and committing)
+therefore rewrites the same rows and changes nothing. Progress is checkpointed
+per batch in the shared folder.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from marketframe.operators.fetchlog import choose_source
+from marketframe.operators.normalize import normalize_prices
+from marketframe.plans.refresh import API_NOTE, FALLBACK_NOTE, bars_added_by_runs
+from marketframe.plans.store import Workspace
+from marketframe.schemas import STOCK_PRICE_COLUMNS, UPDATE_LOG
+
+ADDED_TABLE = "stream_price_increments"
+LOG_TABLE = "stream_update_log"
+
+
+def _earlier_batches(ws: Workspace, name: str, batch_id: int, columns) -> DataFrame | None:
+    if not ws.exists(name):
+        return None
+    return ws.spark.read.parquet(ws.path(name)).where(F.col("batch") < batch_id).select(*columns)
+
+
+def prices_before(ws: Workspace, stored: DataFrame, batch_id: int | None = None) -> DataFrame:
+    """The price table as of the start of ``batch_id`` (all batches when None)."""
+    base = stored.select(*STOCK_PRICE_COLUMNS)
+    limit = batch_id if batch_id is not None else 2**62
+    added = _earlier_batches(ws, ADDED_TABLE, limit, STOCK_PRICE_COLUMNS)
+    return base if added is None else base.unionByName(added)
+
+
+def load_log_after(ws: Workspace, log: DataFrame) -> DataFrame:
+    """The load log with one row per applied batch."""
+    columns = UPDATE_LOG.fieldNames()
+    rows = _earlier_batches(ws, LOG_TABLE, 2**62, columns)
+    base = log.select(*columns)
+    return base if rows is None else base.unionByName(rows)
+
+
+def apply_batch(
+    ws: Workspace,
+    batch: DataFrame,
+    batch_id: int,
+    stored: DataFrame,
+    attempts: DataFrame,
+    log: DataFrame,
+    benchmark: str,
+    run_time: _dt.datetime | None,
+) -> None:
+    """Applies one micro-batch of landed rows (one or more whole runs) to the table."""
+    current = prices_before(ws, stored, batch_id)
+    chosen = choose_source(batch, attempts, benchmark)
+    added = bars_added_by_runs(normalize_prices(chosen, within=["run_id"]), current)
+    written = ws.write_part(ADDED_TABLE, "batch", str(batch_id), added.select(*STOCK_PRICE_COLUMNS, "run_id"))
+
+    sources = chosen.select("run_id", "source").distinct()
+    fresh = sources.agg(F.max(F.when(F.col("source") == "api", 1))).scalar()
+    top = log.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint")).scalar()
+    stamp = F.lit(run_time) if run_time is not None else F.current_timestamp()
+    row = written.groupBy().agg(F.count(F.lit(1)).alias("inserted_rows")).select(
+        (top + F.lit(batch_id + 1)).cast("bigint").alias("id"),
+        stamp.cast(T.TimestampType()).alias("run_time"),
+        F.lit("stock_price").alias("table_name"),
+        F.col("inserted_rows").cast("bigint"),
+        F.when(fresh == 1, API_NOTE).otherwise(FALLBACK_NOTE).alias("note"),
+    )
+    ws.write_part(LOG_TABLE, "batch", str(batch_id), row)
+
+
+def start_price_stream(
+    spark: SparkSession,
+    ws: Workspace,
+    landing: str,
+    landed_schema: T.StructType,
+    stored: DataFrame,
+    attempts: DataFrame,
+    log: DataFrame,
+    benchmark: str,
+    run_time: _dt.datetime | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Starts the stream over ``landing`` with its checkpoint in the workspace.
+
+    ``landed_schema`` is the schema of the landed rows (``run_id`` may be a
+    partition folder). With ``available_now`` the query processes every landed
+    file, one per micro-batch, and stops; otherwise it keeps watching the folder.
+    Restarting with the same workspace resumes after the last committed batch.
+    """
+    source = (
+        spark.readStream.schema(landed_schema).option("maxFilesPerTrigger", 1).parquet(landing)
+    )
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        apply_batch(ws, batch, batch_id, stored, attempts, log, benchmark, run_time)
+
+    writer = source.writeStream.foreachBatch(each_batch).option(
+        "checkpointLocation", ws.path("stream_checkpoint")
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime="0 seconds"
+    )
+    return writer.start()
