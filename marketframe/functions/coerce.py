@@ -50,3 +50,36 @@ def parse_number(text: str | Column) -> Column:
     c = _col(text)
     value = F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
     return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+
+
+# DuckDB forms of the two parsers, used by the reference SQL of the operators.
+
+
+def duckdb_parse_date(expr: str) -> str:
+    """DuckDB SQL that parses ``expr`` like :func:`parse_date`."""
+    layouts = (
+        ("[0-9]{4}-[0-9]{2}-[0-9]{2}", "%Y-%m-%d"),
+        ("[0-9]{4}/[0-9]{2}/[0-9]{2}", "%Y/%m/%d"),
+        ("[0-9]{8}", "%Y%m%d"),
+    )
+    branches = " ".join(
+        f"WHEN regexp_full_match({expr}, '{rx}') THEN CAST(try_strptime({expr}, '{fmt}') AS DATE)"
+        for rx, fmt in layouts
+    )
+    return f"(CASE {branches} END)"
+
+
+def duckdb_parse_iso_date(expr: str) -> str:
+    """DuckDB SQL that parses strict ``yyyy-MM-dd`` text."""
+    return (
+        f"(CASE WHEN regexp_full_match({expr}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+        f"THEN CAST(try_strptime({expr}, '%Y-%m-%d') AS DATE) END)"
+    )
+
+
+def duckdb_parse_number(expr: str) -> str:
+    """DuckDB SQL that parses ``expr`` like :func:`parse_number`."""
+    return (
+        f"(CASE WHEN regexp_full_match({expr}, '{NUMBER_PATTERN[1:-1]}') "
+        f"AND NOT isinf(TRY_CAST({expr} AS DOUBLE)) THEN TRY_CAST({expr} AS DOUBLE) END)"
+    )

@@ -91,3 +91,47 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """The row with the greatest ``order`` per ``keys``."""
     w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names;
+# the tests compare the operators above with it.
+
+LATEST_DATES_SQL = "SELECT code, max(date) AS latest_date FROM price_store GROUP BY code"
+
+
+def resume_points_sql(default: _dt.date) -> str:
+    return f"""
+SELECT p.series_id, coalesce(CAST(m.latest + INTERVAL 1 DAY AS DATE), DATE '{default}') AS resume_date
+FROM (SELECT DISTINCT series_id FROM macro_payloads) p
+LEFT JOIN (SELECT series_id, max(date) AS latest FROM macro_store GROUP BY series_id) m USING (series_id)
+"""
+
+
+def new_bars_only_sql(incoming_sql: str) -> str:
+    return f"""
+WITH incoming AS ({incoming_sql}),
+     marks AS (SELECT code, max(date) AS latest FROM price_store GROUP BY code)
+SELECT incoming.* FROM incoming LEFT JOIN marks USING (code)
+WHERE marks.latest IS NULL OR incoming.date > marks.latest
+"""
+
+
+def late_bars_sql(incoming_sql: str) -> str:
+    return f"""
+WITH incoming AS ({incoming_sql}),
+     marks AS (SELECT code, max(date) AS latest FROM price_store GROUP BY code)
+SELECT incoming.code, incoming.date, marks.latest AS latest_date
+FROM incoming JOIN marks USING (code)
+WHERE incoming.date <= marks.latest
+  AND NOT EXISTS (SELECT 1 FROM price_store p WHERE p.code = incoming.code AND p.date = incoming.date)
+"""
+
+
+def upsert_sql(stored: str, incoming_sql: str, keys) -> str:
+    match = " AND ".join(f"i.{k} = s.{k}" for k in keys)
+    return f"""
+WITH incoming AS ({incoming_sql})
+SELECT s.* FROM {stored} s WHERE NOT EXISTS (SELECT 1 FROM incoming i WHERE {match})
+UNION ALL
+SELECT * FROM incoming
+"""

@@ -18,7 +18,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.functions.coerce import parse_date, parse_number
+from marketframe.functions.coerce import (
+    duckdb_parse_date,
+    duckdb_parse_number,
+    parse_date,
+    parse_number,
+)
 from marketframe.schemas import PRICE_MEASURES, STOCK_INFO_COLUMNS, STOCK_PRICE_COLUMNS
 
 
@@ -153,3 +158,78 @@ def select_slice(
     return sliced.join(codes.select("code"), "code", "left_semi").select(
         *bars.columns
     )
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+# It states what each operator above returns; the tests compare the two.
+
+PARSED_BARS_SQL = f"""
+SELECT seq, run_id, origin, code, date AS date_text, {duckdb_parse_date('date')} AS date,
+       {duckdb_parse_number('open')} AS open, {duckdb_parse_number('high')} AS high,
+       {duckdb_parse_number('low')} AS low, {duckdb_parse_number('close')} AS close,
+       {duckdb_parse_number('volume')} AS volume
+FROM bar_feed
+"""
+
+COERCE_DATES_SQL = f"SELECT seq, date_text, date FROM ({PARSED_BARS_SQL})"
+
+COERCE_NUMBERS_SQL = f"SELECT seq, open, high, low, close, volume FROM ({PARSED_BARS_SQL})"
+
+NORMALIZE_PRICES_SQL = f"""
+SELECT code, date, open, high, low, close, volume, close AS adj_close
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY code, date ORDER BY seq DESC) AS rn
+  FROM ({PARSED_BARS_SQL}) WHERE code IS NOT NULL AND date IS NOT NULL
+) WHERE rn = 1
+"""
+
+DROP_INCOMPLETE_SQL = f"""
+SELECT seq, CASE WHEN code IS NULL THEN 'code' ELSE 'date' END AS reason
+FROM ({PARSED_BARS_SQL}) WHERE code IS NULL OR date IS NULL
+"""
+
+DEDUP_KEEP_LAST_SQL = f"""
+SELECT max(seq) AS seq, code, date FROM ({PARSED_BARS_SQL})
+WHERE code IS NOT NULL AND date IS NOT NULL GROUP BY code, date
+"""
+
+DEDUP_KEEP_FIRST_SQL = """
+SELECT code, seq, run_id FROM (
+  SELECT code, seq, run_id, row_number() OVER (PARTITION BY code ORDER BY seq) AS rn
+  FROM instrument_feed
+) WHERE rn = 1
+"""
+
+NORMALIZE_INSTRUMENTS_SQL = f"""
+WITH first_record AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY code ORDER BY seq) AS rn FROM instrument_feed
+  ) WHERE rn = 1
+)
+SELECT w.code, f.code_name AS name, f.industry,
+       {duckdb_parse_date('f.ipoDate')} AS list_date,
+       {duckdb_parse_number('f.latest_total_market_value')} AS market_cap
+FROM watchlist w LEFT JOIN first_record f ON f.code = w.code
+WHERE w.kind = 'share'
+"""
+
+UNIVERSE_LEFT_JOIN_SQL = """
+SELECT w.code, s.name, s.industry, s.list_date, s.market_cap
+FROM watchlist w LEFT JOIN instrument_store s ON s.code = w.code
+WHERE w.kind = 'share'
+"""
+
+UNION_BARS_SQL = f"""
+SELECT 0 AS source_rank, code, date, open, high, low, close, volume, adj_close FROM price_store
+UNION ALL
+SELECT 1 AS source_rank, * FROM ({NORMALIZE_PRICES_SQL})
+"""
+
+
+def select_slice_sql(start, end, exclude: str) -> str:
+    """Reference SQL of :func:`select_slice` with the watchlist as the code list."""
+    return f"""
+SELECT p.* FROM price_store p
+WHERE p.code IN (SELECT code FROM watchlist) AND p.code <> '{exclude}'
+  AND p.date BETWEEN DATE '{start}' AND DATE '{end}'
+"""

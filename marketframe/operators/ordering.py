@@ -59,3 +59,21 @@ def head_and_tail(df: DataFrame, order: str, n: int) -> DataFrame:
     head = df.orderBy(F.col(order).asc()).limit(n).select(F.lit("head").alias("part"), *df.columns)
     tail = df.orderBy(F.col(order).desc()).limit(n).select(F.lit("tail").alias("part"), *df.columns)
     return head.unionByName(tail)
+
+
+# Reference SQL (DuckDB): a numbered, ordered result and a head-and-tail view.
+
+
+def number_sorted_sql(source_sql: str, keys: str) -> str:
+    return f"""
+SELECT row_number() OVER (ORDER BY {keys}) AS position, * FROM ({source_sql}) ORDER BY position
+"""
+
+
+def head_and_tail_sql(source_sql: str, order: str, n: int) -> str:
+    return f"""
+WITH s AS ({source_sql})
+SELECT * FROM (SELECT 'head' AS part, * FROM s ORDER BY {order} LIMIT {n})
+UNION ALL
+SELECT * FROM (SELECT 'tail' AS part, * FROM s ORDER BY {order} DESC LIMIT {n})
+"""

@@ -134,3 +134,68 @@ def quality_findings(
 def findings_summary(findings: DataFrame) -> DataFrame:
     """Number of findings per check; checks without findings are absent."""
     return findings.groupBy("check_name").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names;
+# ``bars`` names the price table checked. The tests compare the operators with it.
+
+
+def active_ranges_sql(benchmark: str, bars: str = "price_store") -> str:
+    return f"""
+SELECT code, min(date) AS min_date, max(date) AS max_date
+FROM {bars} WHERE code <> '{benchmark}' GROUP BY code
+"""
+
+
+def expected_trading_days_sql(benchmark: str, bars: str = "price_store") -> str:
+    return f"""
+WITH calendar AS (SELECT DISTINCT date FROM {bars} WHERE code = '{benchmark}'),
+     spans AS ({active_ranges_sql(benchmark, bars)})
+SELECT s.code, c.date FROM spans s JOIN calendar c ON c.date BETWEEN s.min_date AND s.max_date
+"""
+
+
+def missing_days_sql(benchmark: str, bars: str = "price_store") -> str:
+    return f"""
+SELECT e.code, e.date, CAST(NULL AS DOUBLE) AS issue_value
+FROM ({expected_trading_days_sql(benchmark, bars)}) e
+WHERE NOT EXISTS (SELECT 1 FROM {bars} p WHERE p.code = e.code AND p.date = e.date)
+"""
+
+
+def zero_volume_sql(benchmark: str, bars: str = "price_store") -> str:
+    return f"""
+SELECT code, date, volume AS issue_value FROM {bars}
+WHERE code <> '{benchmark}' AND coalesce(volume, 0) = 0
+"""
+
+
+def price_anomalies_sql(benchmark: str, threshold: float, bars: str = "price_store") -> str:
+    return f"""
+SELECT p.code, p.date, p.ret AS issue_value
+FROM (
+  SELECT *, (adj_close - lag(adj_close) OVER w) / NULLIF(lag(adj_close) OVER w, 0) AS ret
+  FROM {bars} WHERE code <> '{benchmark}'
+  WINDOW w AS (PARTITION BY code ORDER BY date)
+) p
+WHERE p.ret IS NOT NULL AND abs(p.ret) > {threshold}
+  AND (p.open <> p.high OR p.high <> p.low OR p.low <> p.close)
+"""
+
+
+def quality_findings_sql(benchmark: str, threshold: float, run_time, bars: str = "price_store") -> str:
+    stamp = run_time.strftime("%Y-%m-%d %H:%M:%S")
+    checks = {
+        PRICE_ANOMALY: price_anomalies_sql(benchmark, threshold, bars),
+        ZERO_VOLUME: zero_volume_sql(benchmark, bars),
+        MISSING_DAY: missing_days_sql(benchmark, bars),
+    }
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS check_name, code, date, issue_value, '{CHECK_DETAILS[name]}' AS detail, "
+        f"TIMESTAMP '{stamp}' AS created_at FROM ({sql})"
+        for name, sql in checks.items()
+    )
+
+
+def findings_summary_sql(findings_sql: str) -> str:
+    return f"SELECT check_name, count(*) AS cnt FROM ({findings_sql}) GROUP BY check_name"

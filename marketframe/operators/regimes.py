@@ -101,3 +101,57 @@ def regime_analysis(
     detail = regime_detail(macro, rate_series, fx_series)
     runs = regime_runs(detail)
     return detail, runs, regime_summary(runs)
+
+
+# Reference SQL (DuckDB) over the macro table registered as a view; the tests
+# compare the operators above with it.
+
+
+def series_pair_sql(rate_series: str, fx_series: str) -> str:
+    rate_col, fx_col = rate_series.lower(), fx_series.lower()
+    return f"""
+SELECT r.date, r.value AS {rate_col}, x.value AS {fx_col}
+FROM macro_store r JOIN macro_store x ON x.date = r.date AND x.series_id = '{fx_series}'
+WHERE r.series_id = '{rate_series}'
+"""
+
+
+def period_changes_sql(rate_series: str, fx_series: str) -> str:
+    rate_col, fx_col = rate_series.lower(), fx_series.lower()
+    return f"""
+SELECT date, {rate_col}, {fx_col},
+       {rate_col} - lag({rate_col}) OVER w AS rate_diff,
+       {fx_col} / NULLIF(lag({fx_col}) OVER w, 0) - 1 AS fx_change
+FROM ({series_pair_sql(rate_series, fx_series)}) WINDOW w AS (ORDER BY date)
+"""
+
+
+def regime_detail_sql(rate_series: str, fx_series: str) -> str:
+    return f"""
+WITH labelled AS (
+  SELECT *, CASE WHEN rate_diff > 0 THEN 'hike' WHEN rate_diff < 0 THEN 'cut' ELSE 'flat' END AS cycle_type
+  FROM ({period_changes_sql(rate_series, fx_series)})
+), starts AS (
+  SELECT *, CASE WHEN lag(cycle_type) OVER (ORDER BY date) = cycle_type THEN 0 ELSE 1 END AS run_start
+  FROM labelled
+)
+SELECT * EXCLUDE (run_start),
+       CAST(sum(run_start) OVER (ORDER BY date ROWS UNBOUNDED PRECEDING) AS BIGINT) AS group_key
+FROM starts
+"""
+
+
+def regime_runs_sql(rate_series: str, fx_series: str) -> str:
+    return f"""
+SELECT group_key, cycle_type, min(date) AS start_date, max(date) AS end_date,
+       avg(fx_change) AS avg_fx_change, count(*) AS n_obs
+FROM ({regime_detail_sql(rate_series, fx_series)})
+WHERE cycle_type IN ('hike', 'cut') GROUP BY group_key, cycle_type
+"""
+
+
+def regime_summary_sql(rate_series: str, fx_series: str) -> str:
+    return f"""
+SELECT cycle_type, avg(avg_fx_change) AS avg_fx_change
+FROM ({regime_runs_sql(rate_series, fx_series)}) GROUP BY cycle_type
+"""

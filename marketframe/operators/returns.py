@@ -148,3 +148,86 @@ def period_labels(bars: DataFrame) -> DataFrame:
         month_label("date").alias("ym"),
         iso_label("date").alias("date_text"),
     )
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+# It states what each operator above returns, with the catalogue's parameters;
+# the tests compare the two.
+
+
+def daily_return_sql(benchmark: str, bars: str = "price_store") -> str:
+    return f"""
+SELECT code, date, (adj_close - prev) / NULLIF(prev, 0) AS ret
+FROM (
+  SELECT code, date, adj_close, lag(adj_close) OVER (PARTITION BY code ORDER BY date) AS prev
+  FROM {bars} WHERE code <> '{benchmark}'
+)
+"""
+
+
+def monthly_return_volatility_sql(benchmark: str) -> str:
+    return f"""
+SELECT code, strftime(date, '%Y-%m') AS ym, avg(ret) AS avg_daily_return,
+       stddev_pop(ret) AS volatility
+FROM ({daily_return_sql(benchmark)}) WHERE ret IS NOT NULL GROUP BY 1, 2
+"""
+
+
+ANNUAL_RETURN_SQL = """
+SELECT code, year, (last_close - first_close) / NULLIF(first_close, 0) AS annual_return
+FROM (
+  SELECT code, strftime(date, '%Y') AS year,
+         arg_min_null(adj_close, date) AS first_close, arg_max_null(adj_close, date) AS last_close
+  FROM price_store GROUP BY 1, 2
+)
+"""
+
+
+def annual_excess_return_sql(benchmark: str) -> str:
+    return f"""
+WITH a AS ({ANNUAL_RETURN_SQL})
+SELECT a.code, i.name, a.year, a.annual_return, b.annual_return AS hs300_return,
+       a.annual_return - b.annual_return AS excess_return
+FROM a
+LEFT JOIN a AS b ON b.code = '{benchmark}' AND b.year = a.year
+LEFT JOIN instrument_store i ON i.code = a.code
+WHERE a.code <> '{benchmark}'
+"""
+
+
+ANNUAL_PRICE_VOLUME_SQL = """
+SELECT code, strftime(date, '%Y') AS year, avg(adj_close) AS avg_close, sum(volume) AS total_volume
+FROM price_store GROUP BY 1, 2
+"""
+
+
+def yield_spread_sql(long_leg: str, short_leg: str) -> str:
+    return f"""
+SELECT date, max(CASE WHEN series_id = '{long_leg}' THEN value END)
+           - max(CASE WHEN series_id = '{short_leg}' THEN value END) AS spread_10_2
+FROM macro_store GROUP BY date
+"""
+
+
+def listing_age_sql(as_of) -> str:
+    return f"""
+SELECT code, CAST(DATE '{as_of}' - list_date AS INTEGER) AS age_days,
+       (DATE '{as_of}' - list_date) / 365.0 AS age_years
+FROM instrument_store
+"""
+
+
+def seasoned_industry_screen_sql(phrase: str, as_of, years: int) -> str:
+    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    return f"""
+SELECT code, name, industry, list_date FROM instrument_store
+WHERE strpos(translate(industry, '{upper}', '{lower}'), translate('{phrase}', '{upper}', '{lower}')) > 0
+  AND DATE '{as_of}' - list_date >= {365 * years}
+"""
+
+
+PERIOD_LABELS_SQL = """
+SELECT code, date, strftime(date, '%Y') AS year, strftime(date, '%Y-%m') AS ym,
+       strftime(date, '%Y-%m-%d') AS date_text
+FROM price_store
+"""

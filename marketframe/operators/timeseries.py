@@ -138,3 +138,69 @@ def monthly_panel(series: DataFrame, limit: int) -> DataFrame:
         F.when(F.col("_best._dist") == 0, F.col("_best.value")).alias("raw_value"),
         F.col("_best.value").alias("clean_value"),
     )
+
+
+# Reference SQL (DuckDB); ``observations_sql`` yields ``(payload_id, pos,
+# series_id, fetched_at, date, value)``. The tests compare the operators with it.
+
+
+def usable_observations_sql(observations_sql: str) -> str:
+    return f"""
+SELECT series_id, date, value FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY series_id, date ORDER BY fetched_at DESC, payload_id DESC, pos DESC) AS rn
+  FROM ({observations_sql}) WHERE date IS NOT NULL
+) WHERE rn = 1
+"""
+
+
+def month_end_resample_sql(observations_sql: str) -> str:
+    return f"""
+WITH usable AS ({usable_observations_sql(observations_sql)}),
+spans AS (
+  SELECT series_id, date_trunc('month', min(date)) AS m0, date_trunc('month', max(date)) AS m1
+  FROM usable GROUP BY series_id
+), spine AS (
+  SELECT series_id, CAST(unnest(generate_series(m0, m1, INTERVAL 1 MONTH)) AS DATE) AS m FROM spans
+), month_values AS (
+  SELECT series_id, CAST(date_trunc('month', date) AS DATE) AS m,
+         arg_max(value, date) FILTER (WHERE value IS NOT NULL) AS value
+  FROM usable GROUP BY 1, 2
+)
+SELECT CAST(last_day(spine.m) AS DATE) AS date, spine.series_id, month_values.value
+FROM spine LEFT JOIN month_values USING (series_id, m)
+"""
+
+
+def bounded_forward_fill_sql(series_sql: str, limit: int) -> str:
+    return f"""
+SELECT date, series_id, coalesce(value, last_value(value IGNORE NULLS) OVER (
+  PARTITION BY series_id ORDER BY date ROWS BETWEEN {limit} PRECEDING AND 1 PRECEDING)) AS value
+FROM ({series_sql})
+"""
+
+
+def align_wide_sql(series_sql: str, series_ids) -> str:
+    ids = ", ".join(f"'{s}'" for s in series_ids)
+    cols = ", ".join(f"max(CASE WHEN series_id = '{s}' THEN value END) AS {s}" for s in series_ids)
+    return f"SELECT date, {cols} FROM ({series_sql}) WHERE series_id IN ({ids}) GROUP BY date"
+
+
+def monthly_panel_sql(series_sql: str, limit: int) -> str:
+    return f"""
+WITH s AS ({series_sql}),
+grid AS (
+  SELECT i.series_id, d.date FROM (SELECT DISTINCT series_id FROM s) i, (SELECT DISTINCT date FROM s) d
+), filled AS (
+  SELECT g.series_id, g.date, s.value AS raw_value,
+         coalesce(s.value, last_value(s.value IGNORE NULLS) OVER (
+           PARTITION BY g.series_id ORDER BY g.date
+           ROWS BETWEEN {limit} PRECEDING AND 1 PRECEDING)) AS clean_value
+  FROM grid g LEFT JOIN s ON s.series_id = g.series_id AND s.date = g.date
+)
+SELECT * FROM filled WHERE clean_value IS NOT NULL
+"""
+
+
+def unpivot_long_sql(table: str) -> str:
+    return f"SELECT date, series_id, value FROM {table} WHERE value IS NOT NULL"

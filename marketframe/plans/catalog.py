@@ -24,6 +24,7 @@ from marketframe.plans.store import Workspace, append_load_log, load_entries
 from marketframe.schemas import STOCK_PRICE, STOCK_PRICE_COLUMNS
 from marketframe.session import new_workspace
 from marketframe.sources import csv_cache, payloads
+from marketframe.sources import tables as tables_source
 from marketframe.sources.tables import PROJECT_TABLES, read_table
 from marketframe.sources.tables import table_counts as count_tables
 
@@ -507,3 +508,175 @@ def analysis_run(spark: SparkSession, folder: str) -> DataFrame:
     )
     return analysis_plan.analysis_run(_workspace(spark, "analysis_run"), results)
 
+
+
+# Reference SQL (DuckDB) of the jobs above, with the same parameters, over the
+# tables of the folder registered as views under their names. Each constant
+# states what the job of the same name returns; the tests compare the two.
+
+_N = normalize
+_OBS = payloads.OBSERVATIONS_SQL
+_RESAMPLED = timeseries.month_end_resample_sql(_OBS)
+_CORE_RESAMPLED = (
+    f"SELECT * FROM ({_RESAMPLED}) WHERE series_id IN ("
+    + ", ".join(f"'{s}'" for s in P.CORE_SERIES)
+    + ")"
+)
+_PANEL = timeseries.monthly_panel_sql(_RESAMPLED, P.FILL_LIMIT)
+_PANEL_ROWS = f"SELECT date, series_id, clean_value AS value FROM ({_PANEL})"
+_FINDINGS = quality.quality_findings_sql(P.BENCHMARK, P.ANOMALY_THRESHOLD, P.RUN_TIME)
+_RATE, _FX = P.POLICY_RATE, P.EXCHANGE_RATE
+
+COERCE_DATES_SQL = _N.COERCE_DATES_SQL
+COERCE_NUMBERS_SQL = _N.COERCE_NUMBERS_SQL
+NORMALIZE_PRICES_SQL = _N.NORMALIZE_PRICES_SQL
+DROP_INCOMPLETE_SQL = _N.DROP_INCOMPLETE_SQL
+DEDUP_KEEP_LAST_SQL = _N.DEDUP_KEEP_LAST_SQL
+DEDUP_KEEP_FIRST_SQL = _N.DEDUP_KEEP_FIRST_SQL
+NORMALIZE_INSTRUMENTS_SQL = _N.NORMALIZE_INSTRUMENTS_SQL
+UNIVERSE_LEFT_JOIN_SQL = _N.UNIVERSE_LEFT_JOIN_SQL
+UNION_BARS_SQL = _N.UNION_BARS_SQL
+SELECT_SLICE_SQL = _N.select_slice_sql(P.SLICE_START, P.SLICE_END, P.BENCHMARK)
+
+ANNUAL_PRICE_VOLUME_SQL = returns.ANNUAL_PRICE_VOLUME_SQL
+SEASONED_INDUSTRY_SCREEN_SQL = returns.seasoned_industry_screen_sql(
+    P.FINANCE_PHRASE, P.AS_OF, P.SEASONED_YEARS
+)
+MONTHLY_RETURN_VOLATILITY_SQL = returns.monthly_return_volatility_sql(P.BENCHMARK)
+DAILY_RETURN_SQL = returns.daily_return_sql(P.BENCHMARK)
+ANNUAL_RETURN_SQL = returns.ANNUAL_RETURN_SQL
+ANNUAL_EXCESS_RETURN_SQL = returns.annual_excess_return_sql(P.BENCHMARK)
+LISTING_AGE_SQL = returns.listing_age_sql(P.AS_OF)
+PERIOD_LABELS_SQL = returns.PERIOD_LABELS_SQL
+YIELD_SPREAD_SQL = returns.yield_spread_sql(P.SPREAD_LONG_LEG, P.SPREAD_SHORT_LEG)
+ORDERED_RESULT_SQL = ordering.number_sorted_sql(ANNUAL_PRICE_VOLUME_SQL, "code, year")
+HEAD_TAIL_SQL = ordering.head_and_tail_sql(YIELD_SPREAD_SQL, "date", 5)
+
+ACTIVE_RANGES_SQL = quality.active_ranges_sql(P.BENCHMARK)
+EXPECTED_TRADING_DAYS_SQL = quality.expected_trading_days_sql(P.BENCHMARK)
+DQ_MISSING_DAYS_SQL = quality.missing_days_sql(P.BENCHMARK)
+DQ_PRICE_ANOMALY_SQL = quality.price_anomalies_sql(P.BENCHMARK, P.ANOMALY_THRESHOLD)
+DQ_ZERO_VOLUME_SQL = quality.zero_volume_sql(P.BENCHMARK)
+QUALITY_REPORT_SQL = _FINDINGS
+DQ_SUMMARY_SQL = quality.findings_summary_sql(_FINDINGS)
+QUALITY_REPLACE_SQL = quality.quality_findings_sql(
+    P.BENCHMARK, P.ANOMALY_THRESHOLD, P.RUN_TIME.replace(day=P.RUN_TIME.day + 1)
+)
+
+OBSERVATIONS_FROM_JSON_SQL = payloads.OBSERVATIONS_FROM_JSON_SQL
+MONTH_END_RESAMPLE_SQL = _RESAMPLED
+BOUNDED_FORWARD_FILL_SQL = timeseries.bounded_forward_fill_sql(_RESAMPLED, P.FILL_LIMIT)
+MACRO_ALIGN_WIDE_SQL = timeseries.align_wide_sql(_RESAMPLED, P.CORE_SERIES)
+MACRO_MONTHLY_PANEL_SQL = _PANEL
+MACRO_PANEL_EXPORT_SQL = f"""
+WITH raw AS ({timeseries.align_wide_sql(_CORE_RESAMPLED, P.CORE_SERIES)}),
+     clean AS ({timeseries.monthly_panel_sql(_CORE_RESAMPLED, P.FILL_LIMIT)})
+SELECT raw.date, {", ".join(
+    f"max(CASE WHEN clean.series_id = '{s}' THEN clean.clean_value END) AS {s}" for s in P.CORE_SERIES
+)}
+FROM raw LEFT JOIN clean ON clean.date = raw.date GROUP BY raw.date
+"""
+MACRO_UNPIVOT_SQL = timeseries.unpivot_long_sql("macro_store")
+MACRO_CACHE_SCAN_SQL = timeseries.unpivot_long_sql("macro_store")
+
+SERIES_PAIR_SQL = regimes.series_pair_sql(_RATE, _FX)
+PERIOD_CHANGES_SQL = regimes.period_changes_sql(_RATE, _FX)
+_DETAIL = regimes.regime_detail_sql(_RATE, _FX)
+REGIME_LABEL_SQL = f"SELECT date, rate_diff, cycle_type FROM ({_DETAIL})"
+REGIME_ISLANDS_SQL = f"SELECT date, cycle_type, group_key FROM ({_DETAIL})"
+REGIME_ANALYSIS_SQL = (
+    f"SELECT date, fedfunds, dexchus, rate_diff, fx_change, cycle_type, group_key FROM ({_DETAIL})"
+)
+REGIME_RUNS_SQL = regimes.regime_runs_sql(_RATE, _FX)
+REGIME_SUMMARY_SQL = regimes.regime_summary_sql(_RATE, _FX)
+
+LATEST_DATES_SQL = incremental.LATEST_DATES_SQL
+MACRO_RESUME_POINTS_SQL = incremental.resume_points_sql(P.DEFAULT_RESUME_DATE)
+NEW_BARS_ONLY_SQL = incremental.new_bars_only_sql(NORMALIZE_PRICES_SQL)
+LATE_BARS_IGNORED_SQL = incremental.late_bars_sql(NORMALIZE_PRICES_SQL)
+UPSERT_PRICES_SQL = incremental.upsert_sql("price_store", NORMALIZE_PRICES_SQL, ["code", "date"])
+UPSERT_INSTRUMENTS_SQL = incremental.upsert_sql(
+    "instrument_store", NORMALIZE_INSTRUMENTS_SQL, ["code"]
+)
+UPSERT_MACRO_SQL = incremental.upsert_sql("macro_store", _PANEL_ROWS, ["date", "series_id"])
+INCREMENTAL_PRICES_SQL = f"SELECT * FROM price_store UNION ALL SELECT * FROM ({NEW_BARS_ONLY_SQL})"
+
+_FRESH_OBS = f"""
+SELECT o.* FROM ({_OBS}) o
+JOIN ({MACRO_RESUME_POINTS_SQL}) r ON r.series_id = o.series_id
+WHERE o.date >= r.resume_date
+"""
+_MACRO_INCREMENT = f"""
+SELECT date, series_id, value FROM (
+  {timeseries.bounded_forward_fill_sql(timeseries.month_end_resample_sql(_FRESH_OBS), P.FILL_LIMIT)}
+) WHERE value IS NOT NULL
+"""
+INCREMENTAL_MACRO_SQL = incremental.upsert_sql("macro_store", _MACRO_INCREMENT, ["date", "series_id"])
+
+UPDATE_LOG_APPEND_SQL = f"""
+WITH top AS (SELECT coalesce(max(id), 0) AS id FROM load_log)
+SELECT id, run_time, table_name, inserted_rows, note FROM load_log
+UNION ALL
+SELECT top.id + 1, TIMESTAMP '{P.RUN_TIME:%Y-%m-%d %H:%M:%S}', 'stock_price',
+       (SELECT count(*) FROM ({NEW_BARS_ONLY_SQL})), '{refresh_plan.CACHE_NOTE}' FROM top
+UNION ALL
+SELECT top.id + 2, TIMESTAMP '{P.RUN_TIME:%Y-%m-%d %H:%M:%S}', 'stock_info',
+       (SELECT count(*) FROM ({NORMALIZE_INSTRUMENTS_SQL})), '{refresh_plan.INFO_NOTE}' FROM top
+"""
+
+_RUN_BARS = f"""
+SELECT run_id, code, date, open, high, low, close, volume, close AS adj_close FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id, code, date ORDER BY seq DESC) AS rn
+  FROM ({fetchlog.choose_source_sql(f"({_N.PARSED_BARS_SQL})", P.BENCHMARK)})
+  WHERE code IS NOT NULL AND date IS NOT NULL
+) WHERE rn = 1
+"""
+DAILY_REFRESH_SQL = f"""
+WITH run_bars AS ({_RUN_BARS}),
+run_max AS (SELECT code, run_id, max(date) AS d FROM run_bars GROUP BY code, run_id),
+marks AS (
+  SELECT code, run_id, greatest(
+    max(d) OVER (PARTITION BY code ORDER BY run_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+    (SELECT max(date) FROM price_store p WHERE p.code = run_max.code)) AS mark
+  FROM run_max
+)
+SELECT * FROM price_store
+UNION ALL
+SELECT b.code, b.date, b.open, b.high, b.low, b.close, b.volume, b.adj_close
+FROM run_bars b JOIN marks m USING (code, run_id)
+WHERE m.mark IS NULL OR b.date > m.mark
+"""
+STREAM_REFRESH_SQL = DAILY_REFRESH_SQL
+STREAM_RESTART_SQL = DAILY_REFRESH_SQL
+
+DOWNLOAD_LOG_SQL = fetchlog.download_outcomes_sql(P.BENCHMARK)
+SOURCE_FALLBACK_SQL = (
+    f"SELECT seq, run_id, source FROM ({fetchlog.choose_source_sql('bar_feed', P.BENCHMARK)})"
+)
+TABLE_COUNTS_SQL = tables_source.TABLE_COUNTS_SQL
+CSV_CACHE_SINK_SQL = "SELECT * FROM price_store"
+
+_BOOT_FINDINGS = quality.quality_findings_sql(
+    P.BENCHMARK, P.ANOMALY_THRESHOLD, P.RUN_TIME, bars="prices"
+)
+BOOTSTRAP_LOAD_SQL = f"""
+WITH prices AS ({NORMALIZE_PRICES_SQL}),
+     findings AS ({_BOOT_FINDINGS})
+SELECT 'stock_price_rows' AS metric, count(*) AS value FROM prices
+UNION ALL SELECT 'stock_info_rows', count(*) FROM ({NORMALIZE_INSTRUMENTS_SQL})
+UNION ALL SELECT 'macro_rows', count(*) FROM ({_PANEL_ROWS}) HAVING count(*) > 0
+UNION ALL SELECT 'dq_' || check_name, count(*) FROM findings GROUP BY check_name
+"""
+
+_ANALYSIS_RESULTS = {
+    "yield_spread": YIELD_SPREAD_SQL,
+    "annual_price_volume": ANNUAL_PRICE_VOLUME_SQL,
+    "seasoned_industry_screen": SEASONED_INDUSTRY_SCREEN_SQL,
+    "monthly_return_volatility": MONTHLY_RETURN_VOLATILITY_SQL,
+    "annual_excess_return": ANNUAL_EXCESS_RETURN_SQL,
+    "regime_analysis": REGIME_ANALYSIS_SQL,
+    "regime_summary": REGIME_SUMMARY_SQL,
+}
+ANALYSIS_RUN_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS result, count(*) AS n FROM ({sql})" for name, sql in _ANALYSIS_RESULTS.items()
+)

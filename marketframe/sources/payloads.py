@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketframe.functions.coerce import parse_iso_date, parse_number
+from marketframe.functions.coerce import (
+    duckdb_parse_iso_date,
+    duckdb_parse_number,
+    parse_iso_date,
+    parse_number,
+)
 
 OBSERVATION = T.StructType(
     [T.StructField("date", T.StringType()), T.StructField("value", T.StringType())]
@@ -57,3 +62,28 @@ def rejected_payloads(payloads: DataFrame) -> DataFrame:
 def observations_from_json(payloads: DataFrame) -> DataFrame:
     """``(payload_id, pos, series_id, date, value)`` for every observation."""
     return payload_observations(payloads).select("payload_id", "pos", "series_id", "date", "value")
+
+
+# Reference SQL (DuckDB) over the payload table registered as a view; the tests
+# compare the operators with it.
+
+OBSERVATIONS_SQL = f"""
+WITH parsed AS (
+  SELECT payload_id, series_id, fetched_at,
+         from_json(json_extract(payload, '$.observations'),
+                   '[{{"date": "VARCHAR", "value": "VARCHAR"}}]') AS obs
+  FROM macro_payloads
+  WHERE json_valid(payload) AND json_type(payload, '$.observations') = 'ARRAY'
+), items AS (
+  SELECT payload_id, series_id, fetched_at,
+         generate_subscripts(obs, 1) - 1 AS pos, unnest(obs) AS o
+  FROM parsed
+)
+SELECT payload_id, CAST(pos AS INTEGER) AS pos, series_id, fetched_at,
+       {duckdb_parse_iso_date('o.date')} AS date, {duckdb_parse_number('o.value')} AS value
+FROM items
+"""
+
+OBSERVATIONS_FROM_JSON_SQL = (
+    f"SELECT payload_id, pos, series_id, date, value FROM ({OBSERVATIONS_SQL})"
+)

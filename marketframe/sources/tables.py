@@ -76,3 +76,10 @@ def count_rows(frames: dict[str, DataFrame]) -> DataFrame:
 def table_counts(spark: SparkSession, folder: str, names=PROJECT_TABLES) -> DataFrame:
     """Row counts of the landed and stored tables in ``folder``, repeats included."""
     return count_rows({name: read_table(spark, folder, name) for name in names})
+
+
+# Reference SQL (DuckDB) of :func:`table_counts`, over the tables registered as
+# views under their names.
+TABLE_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS n FROM {name}" for name in PROJECT_TABLES
+)
