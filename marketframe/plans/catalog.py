@@ -576,8 +576,6 @@ SELECT raw.date, {", ".join(
 )}
 FROM raw LEFT JOIN clean ON clean.date = raw.date GROUP BY raw.date
 """
-MACRO_UNPIVOT_SQL = timeseries.unpivot_long_sql("macro_store")
-MACRO_CACHE_SCAN_SQL = timeseries.unpivot_long_sql("macro_store")
 
 SERIES_PAIR_SQL = regimes.series_pair_sql(_RATE, _FX)
 PERIOD_CHANGES_SQL = regimes.period_changes_sql(_RATE, _FX)
@@ -646,8 +644,6 @@ SELECT b.code, b.date, b.open, b.high, b.low, b.close, b.volume, b.adj_close
 FROM run_bars b JOIN marks m USING (code, run_id)
 WHERE m.mark IS NULL OR b.date > m.mark
 """
-STREAM_REFRESH_SQL = DAILY_REFRESH_SQL
-STREAM_RESTART_SQL = DAILY_REFRESH_SQL
 
 DOWNLOAD_LOG_SQL = fetchlog.download_outcomes_sql(P.BENCHMARK)
 SOURCE_FALLBACK_SQL = (
