@@ -6,12 +6,18 @@ micro-batch is applied exactly like a run of the batch refresh: the run's rows
 come from the source it used, are normalised within the run, and only bars
 strictly after each code's current mark are added.
 
-The stored price table is the stream's state. Each batch writes its added bars
-and its load-log row as partition ``batch=<id>`` of two tables, replacing that
-partition, and computes marks only from the partitions of earlier batches. A
-replayed batch (after a failure or a restart between writing and committing)
-therefore rewrites the same rows and changes nothing. Progress is checkpointed
-per batch in the shared folder.
+State lives in the workspace as tables, so nothing is kept in executor memory:
+
+- ``stream_base_marks``: the latest stored date per code when the stream first
+  started (one aggregate over the stored table, computed once);
+- ``stream_marks/batch=<id>``: the latest date each batch added per code;
+- ``stream_price_increments/batch=<id>``: the bars each batch added;
+- ``stream_update_log/batch=<id>``: each batch's load-log row.
+
+A batch reads only the marks of earlier batches (one small row per code and
+batch) and replaces its own partitions. A replayed batch, after a failure or a
+restart between writing and committing, therefore rewrites the same rows and
+changes nothing. Progress is checkpointed per batch in the shared folder.
 """
 
 from __future__ import annotations
@@ -23,66 +29,101 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from marketframe.operators.fetchlog import choose_source
+from marketframe.operators.fetchlog import choose_source, run_sources
+from marketframe.operators.incremental import latest_dates
 from marketframe.operators.normalize import normalize_prices
 from marketframe.plans.refresh import API_NOTE, FALLBACK_NOTE, bars_added_by_runs
 from marketframe.plans.store import Workspace
 from marketframe.schemas import STOCK_PRICE_COLUMNS, UPDATE_LOG
 
-ADDED_TABLE = "stream_price_increments"
-LOG_TABLE = "stream_update_log"
+BASE_MARKS = "stream_base_marks"
+MARKS = "stream_marks"
+ADDED = "stream_price_increments"
+LOG = "stream_update_log"
+MARK_SCHEMA = T.StructType(
+    [T.StructField("code", T.StringType()), T.StructField("latest_date", T.DateType())]
+)
 
 
-def _earlier_batches(ws: Workspace, name: str, batch_id: int, columns) -> DataFrame | None:
+def _partitions_before(ws: Workspace, name: str, batch_id: int | None) -> DataFrame | None:
     if not ws.exists(name):
         return None
-    return ws.spark.read.parquet(ws.path(name)).where(F.col("batch") < batch_id).select(*columns)
+    df = ws.spark.read.parquet(ws.path(name))
+    return df if batch_id is None else df.where(F.col("batch") < batch_id)
+
+
+def ensure_base_marks(ws: Workspace, stored: DataFrame) -> None:
+    """Writes the stored table's marks once; a restarted stream keeps the first ones."""
+    if not ws.exists(BASE_MARKS):
+        ws.write(BASE_MARKS, latest_dates(stored))
+
+
+def marks_before(ws: Workspace, batch_id: int) -> DataFrame:
+    """``(code, latest_date)`` as of the start of ``batch_id``."""
+    base = ws.read(BASE_MARKS, MARK_SCHEMA)
+    earlier = _partitions_before(ws, MARKS, batch_id)
+    if earlier is None:
+        return base
+    return (
+        base.unionByName(earlier.select("code", "latest_date"))
+        .groupBy("code")
+        .agg(F.max("latest_date").alias("latest_date"))
+    )
 
 
 def prices_before(ws: Workspace, stored: DataFrame, batch_id: int | None = None) -> DataFrame:
-    """The price table as of the start of ``batch_id`` (all batches when None)."""
+    """The price table as of the start of ``batch_id`` (after all batches when None)."""
     base = stored.select(*STOCK_PRICE_COLUMNS)
-    limit = batch_id if batch_id is not None else 2**62
-    added = _earlier_batches(ws, ADDED_TABLE, limit, STOCK_PRICE_COLUMNS)
-    return base if added is None else base.unionByName(added)
+    added = _partitions_before(ws, ADDED, batch_id)
+    return base if added is None else base.unionByName(added.select(*STOCK_PRICE_COLUMNS))
 
 
 def load_log_after(ws: Workspace, log: DataFrame) -> DataFrame:
     """The load log with one row per applied batch."""
     columns = UPDATE_LOG.fieldNames()
-    rows = _earlier_batches(ws, LOG_TABLE, 2**62, columns)
+    rows = _partitions_before(ws, LOG, None)
     base = log.select(*columns)
-    return base if rows is None else base.unionByName(rows)
+    return base if rows is None else base.unionByName(rows.select(*columns))
 
 
 def apply_batch(
     ws: Workspace,
     batch: DataFrame,
     batch_id: int,
-    stored: DataFrame,
     attempts: DataFrame,
-    log: DataFrame,
+    first_log_id: int,
     benchmark: str,
     run_time: _dt.datetime | None,
 ) -> None:
-    """Applies one micro-batch of landed rows (one or more whole runs) to the table."""
-    current = prices_before(ws, stored, batch_id)
-    chosen = choose_source(batch, attempts, benchmark)
-    added = bars_added_by_runs(normalize_prices(chosen, within=["run_id"]), current)
-    written = ws.write_part(ADDED_TABLE, "batch", str(batch_id), added.select(*STOCK_PRICE_COLUMNS, "run_id"))
-
-    sources = chosen.select("run_id", "source").distinct()
-    fresh = sources.agg(F.max(F.when(F.col("source") == "api", 1))).scalar()
-    top = log.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint")).scalar()
-    stamp = F.lit(run_time) if run_time is not None else F.current_timestamp()
-    row = written.groupBy().agg(F.count(F.lit(1)).alias("inserted_rows")).select(
-        (top + F.lit(batch_id + 1)).cast("bigint").alias("id"),
-        stamp.cast(T.TimestampType()).alias("run_time"),
-        F.lit("stock_price").alias("table_name"),
-        F.col("inserted_rows").cast("bigint"),
-        F.when(fresh == 1, API_NOTE).otherwise(FALLBACK_NOTE).alias("note"),
-    )
-    ws.write_part(LOG_TABLE, "batch", str(batch_id), row)
+    """Applies one micro-batch of landed rows (one or more whole runs).
+
+    ``first_log_id`` is the id of the first batch's log row; batch ``n`` logs
+    with ``first_log_id + n``, so a replay writes the same row again.
+    """
+    batch = batch.persist()
+    try:
+        sources = [r["source"] for r in run_sources(attempts, batch, benchmark).collect()]
+        chosen = choose_source(batch, attempts, benchmark)
+        added = bars_added_by_runs(
+            normalize_prices(chosen, within=["run_id"]), marks_before(ws, batch_id)
+        )
+        part = str(batch_id)
+        written = ws.write_part(ADDED, "batch", part, added.select(*STOCK_PRICE_COLUMNS, "run_id"))
+        ws.write_part(
+            MARKS, "batch", part, written.groupBy("code").agg(F.max("date").alias("latest_date"))
+        )
+        fresh = bool(sources) and all(s == "api" for s in sources)
+        stamp = F.lit(run_time) if run_time is not None else F.current_timestamp()
+        row = written.groupBy().agg(F.count(F.lit(1)).cast("bigint").alias("inserted_rows")).select(
+            F.lit(first_log_id + batch_id).cast("bigint").alias("id"),
+            stamp.cast(T.TimestampType()).alias("run_time"),
+            F.lit("stock_price").alias("table_name"),
+            "inserted_rows",
+            F.lit(API_NOTE if fresh else FALLBACK_NOTE).alias("note"),
+        )
+        ws.write_part(LOG, "batch", part, row)
+    finally:
+        batch.unpersist()
 
 
 def start_price_stream(
@@ -104,12 +145,14 @@ def start_price_stream(
     file, one per micro-batch, and stops; otherwise it keeps watching the folder.
     Restarting with the same workspace resumes after the last committed batch.
     """
+    ensure_base_marks(ws, stored)
+    first_log_id = log.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0] + 1
     source = (
         spark.readStream.schema(landed_schema).option("maxFilesPerTrigger", 1).parquet(landing)
     )
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(ws, batch, batch_id, stored, attempts, log, benchmark, run_time)
+        apply_batch(ws, batch, batch_id, attempts, first_log_id, benchmark, run_time)
 
     writer = source.writeStream.foreachBatch(each_batch).option(
         "checkpointLocation", ws.path("stream_checkpoint")
