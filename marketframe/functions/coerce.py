@@ -48,8 +48,10 @@ def parse_iso_date(text: str | Column) -> Column:
 def parse_number(text: str | Column) -> Column:
     """Double from decimal text; junk, empty, NaN and infinite values give NULL."""
     c = _col(text)
+    # The pattern admits digits only, so NaN cannot pass; a huge exponent can
+    # still overflow to infinity.
     value = F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 # DuckDB forms of the two parsers, used by the reference SQL of the operators.

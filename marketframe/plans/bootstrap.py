@@ -9,21 +9,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.operators.normalize import normalize_instruments, normalize_prices
-from marketframe.operators.timeseries import monthly_panel
+from marketframe.operators.timeseries import month_end_resample, monthly_panel, usable_observations
 from marketframe.plans.quality import run_quality_report
 from marketframe.plans.store import Workspace, append_load_log, load_entries
 from marketframe.schemas import MACRO_DATA_COLUMNS, STOCK_INFO_COLUMNS, STOCK_PRICE_COLUMNS
 from marketframe.sources.payloads import payload_observations
-from marketframe.operators.timeseries import month_end_resample, usable_observations
 
 MACRO_NOTE = "initial load"
 CACHE_NOTE = "initial load from cache"
 
 
-def macro_panel_rows(payloads: DataFrame, limit: int) -> DataFrame:
-    """Clean month-end rows ``(date, series_id, value)`` of every landed series."""
+def macro_panel_rows(payloads: DataFrame, limit: int, require_observations: bool = True) -> DataFrame:
+    """Clean month-end rows ``(date, series_id, value)`` of every landed series.
+
+    Fails when no series has observations, unless ``require_observations`` is
+    off (a first load may start without macro data).
+    """
     resampled = month_end_resample(usable_observations(payload_observations(payloads)))
-    if resampled.isEmpty():
+    if require_observations and resampled.isEmpty():
         raise ValueError("no series has observations")
     panel = monthly_panel(resampled, limit)
     return panel.select("date", "series_id", F.col("clean_value").alias("value"))
@@ -62,7 +65,10 @@ def bootstrap_load(
         normalize_instruments(t["instrument_feed"], t["watchlist"]).select(*STOCK_INFO_COLUMNS),
     )
     macro = ws.write(
-        "macro_data", macro_panel_rows(t["macro_payloads"], limit).select(*MACRO_DATA_COLUMNS)
+        "macro_data",
+        macro_panel_rows(t["macro_payloads"], limit, require_observations=False).select(
+            *MACRO_DATA_COLUMNS
+        ),
     )
     has_macro = not macro.isEmpty()
 

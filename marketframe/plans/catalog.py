@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketframe import params as P
 from marketframe.operators import fetchlog, incremental, normalize, ordering, quality, regimes
-from marketframe.operators import returns, timeseries
+from marketframe.operators import returns, risk, timeseries
 from marketframe.plans import analysis as analysis_plan
 from marketframe.plans import bootstrap as bootstrap_plan
 from marketframe.plans import exports
@@ -171,6 +171,16 @@ def head_tail(spark: SparkSession, folder: str) -> DataFrame:
     return ordering.head_and_tail(yield_spread(spark, folder), "date", 5)
 
 
+def annual_beta(spark: SparkSession, folder: str) -> DataFrame:
+    """Beta of each share's daily returns against the benchmark's, per year."""
+    return risk.annual_beta(_t(spark, folder, "price_store"), P.BENCHMARK)
+
+
+def annual_max_drawdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Largest fall from the running peak close within each code's year."""
+    return risk.annual_max_drawdown(_t(spark, folder, "price_store"))
+
+
 # Quality checks.
 
 
@@ -548,6 +558,8 @@ ANNUAL_RETURN_SQL = returns.ANNUAL_RETURN_SQL
 ANNUAL_EXCESS_RETURN_SQL = returns.annual_excess_return_sql(P.BENCHMARK)
 LISTING_AGE_SQL = returns.listing_age_sql(P.AS_OF)
 PERIOD_LABELS_SQL = returns.PERIOD_LABELS_SQL
+ANNUAL_BETA_SQL = risk.annual_beta_sql(P.BENCHMARK)
+ANNUAL_MAX_DRAWDOWN_SQL = risk.ANNUAL_MAX_DRAWDOWN_SQL
 YIELD_SPREAD_SQL = returns.yield_spread_sql(P.SPREAD_LONG_LEG, P.SPREAD_SHORT_LEG)
 ORDERED_RESULT_SQL = ordering.number_sorted_sql(ANNUAL_PRICE_VOLUME_SQL, "code, year")
 HEAD_TAIL_SQL = ordering.head_and_tail_sql(YIELD_SPREAD_SQL, "date", 5)

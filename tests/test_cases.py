@@ -280,3 +280,20 @@ def test_results_do_not_depend_on_partitioning(spark):
     one = sorted(map(tuple, returns.daily_returns(b.coalesce(1), BENCH).collect()))
     many = sorted(map(tuple, returns.daily_returns(b.repartition(7), BENCH).collect()))
     assert one == many
+
+
+def test_first_load_without_macro_data_skips_the_macro_table(spark, tmp_path):
+    from marketframe.plans.bootstrap import bootstrap_load
+    from marketframe.plans.store import Workspace
+    from marketframe.sources.tables import read_table
+    from tests.conftest import folder
+
+    path = folder("sf0.001")
+    tables = {n: read_table(spark, path, n) for n in ("bar_feed", "instrument_feed", "watchlist", "load_log")}
+    tables["macro_payloads"] = read_table(spark, path, "macro_payloads").where("false")
+    ws = Workspace(spark, str(tmp_path / "ws"))
+    metrics = {r["metric"]: r["value"] for r in bootstrap_load(
+        ws, tables, BENCH, 0.2, dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc), 2).collect()}
+    assert "macro_rows" not in metrics and metrics["stock_price_rows"] > 0
+    logged = [r["table_name"] for r in ws.spark.read.parquet(ws.path("update_log")).collect()]
+    assert "macro_data" not in logged[-2:] and logged[-2:] == ["stock_price", "stock_info"]

@@ -72,6 +72,8 @@ JOBS = [
     "csv_cache_sink",
     "bootstrap_load",
     "analysis_run",
+    "annual_beta",
+    "annual_max_drawdown",
 ]
 
 
