@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.operators.timeseries import bounded_forward_fill, month_end_resample
@@ -74,23 +74,45 @@ def macro_increment(usable: DataFrame, resume: DataFrame, limit: int) -> DataFra
     return monthly.where(F.col("value").isNotNull()).select("date", "series_id", "value")
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert(
+    stored: DataFrame,
+    incoming: DataFrame,
+    keys: Sequence[str],
+    bucket: Column | None = None,
+) -> DataFrame:
     """Insert or replace by ``keys``: every incoming row, plus the stored rows whose
     key has no incoming row. Incoming values replace stored ones, NULLs included.
 
     ``incoming`` must hold one row per key (the normalising operators ensure it);
     then the result has unique keys and upserting the same rows again changes
     nothing.
+
+    ``bucket`` is an optional coarse function of the keys, such as the year of
+    the date. Stored rows in buckets the incoming rows do not touch pass
+    through without a shuffle; only the touched buckets are joined with the
+    incoming keys. The touched-bucket list is broadcast: with a calendar
+    bucket its size is bounded by the calendar, not by the data.
     """
     cols = stored.columns
-    kept = stored.join(incoming.select(*keys), list(keys), "left_anti")
-    return kept.select(*cols).unionByName(incoming.select(*cols))
+    keys = list(keys)
+    if bucket is None:
+        kept = stored.join(incoming.select(*keys), keys, "left_anti")
+        return kept.select(*cols).unionByName(incoming.select(*cols))
+    touched = F.broadcast(incoming.select(bucket.alias("_bucket")).distinct())
+    tagged = stored.withColumn("_bucket", bucket)
+    untouched = tagged.join(touched, "_bucket", "left_anti")
+    candidates = tagged.join(touched, "_bucket", "left_semi")
+    kept = candidates.join(incoming.select(*keys), keys, "left_anti")
+    return (
+        untouched.select(*cols)
+        .unionByName(kept.select(*cols))
+        .unionByName(incoming.select(*cols))
+    )
 
 
-def keep_last(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """The row with the greatest ``order`` per ``keys``."""
-    w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+def calendar_year(date: str = "date") -> Column:
+    """The bucket of :func:`upsert` for tables keyed by a date: its year."""
+    return F.year(date)
 
 
 # Reference SQL (DuckDB) over the tables registered as views under their names;

@@ -20,7 +20,8 @@ from marketframe.plans import bootstrap as bootstrap_plan
 from marketframe.plans import exports
 from marketframe.plans import refresh as refresh_plan
 from marketframe.plans.quality import run_quality_report
-from marketframe.plans.store import Workspace, append_load_log, load_entries
+from marketframe import schemas
+from marketframe.plans.store import Workspace, append_load_log, declare_tables, load_entries
 from marketframe.schemas import STOCK_PRICE, STOCK_PRICE_COLUMNS
 from marketframe.session import new_workspace
 from marketframe.sources import csv_cache, payloads
@@ -355,17 +356,22 @@ def late_bars_ignored(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _upsert(spark: SparkSession, job: str, stored: DataFrame, incoming: DataFrame, keys):
+def _upsert(spark: SparkSession, job: str, stored: DataFrame, incoming: DataFrame, keys, bucket=None):
     ws = _workspace(spark, job)
     staged = ws.write("incoming", incoming)
-    return ws.write("table", incremental.upsert(stored, staged, keys))
+    return ws.write("table", incremental.upsert(stored, staged, keys, bucket))
 
 
 def upsert_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The price table after upserting all normalised landed bars."""
     incoming = normalize.normalize_prices(_t(spark, folder, "bar_feed"))
     return _upsert(
-        spark, "upsert_prices", _t(spark, folder, "price_store"), incoming, ["code", "date"]
+        spark,
+        "upsert_prices",
+        _t(spark, folder, "price_store"),
+        incoming,
+        ["code", "date"],
+        incremental.calendar_year(),
     ).select(*STOCK_PRICE_COLUMNS)
 
 
@@ -383,7 +389,12 @@ def upsert_macro(spark: SparkSession, folder: str) -> DataFrame:
     """The macro table after upserting the clean monthly panel."""
     incoming = bootstrap_plan.macro_panel_rows(_t(spark, folder, "macro_payloads"), P.FILL_LIMIT)
     return _upsert(
-        spark, "upsert_macro", _t(spark, folder, "macro_store"), incoming, ["date", "series_id"]
+        spark,
+        "upsert_macro",
+        _t(spark, folder, "macro_store"),
+        incoming,
+        ["date", "series_id"],
+        incremental.calendar_year(),
     )
 
 
@@ -445,6 +456,22 @@ def csv_cache_sink(spark: SparkSession, folder: str) -> DataFrame:
     return csv_cache.read_csv_typed(spark, path, STOCK_PRICE)
 
 
+def table_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """The five stored tables declared in a workspace (seeded from the folder's
+    stored tables, findings empty), scanned back typed; one row count per table."""
+    scans = declare_tables(
+        _workspace(spark, "table_roundtrip"),
+        {
+            "stock_price": (schemas.STOCK_PRICE, _t(spark, folder, "price_store")),
+            "stock_info": (schemas.STOCK_INFO, _t(spark, folder, "instrument_store")),
+            "macro_data": (schemas.MACRO_DATA, _t(spark, folder, "macro_store")),
+            "update_log": (schemas.UPDATE_LOG, _t(spark, folder, "load_log")),
+            "data_quality": (schemas.DATA_QUALITY, None),
+        },
+    )
+    return tables_source.count_rows(scans)
+
+
 def _all_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: _t(spark, folder, name) for name in PROJECT_TABLES}
 
@@ -663,6 +690,13 @@ SOURCE_FALLBACK_SQL = (
 )
 TABLE_COUNTS_SQL = tables_source.TABLE_COUNTS_SQL
 CSV_CACHE_SINK_SQL = "SELECT * FROM price_store"
+TABLE_ROUNDTRIP_SQL = """
+SELECT 'stock_price' AS table_name, count(*) AS n FROM price_store
+UNION ALL SELECT 'stock_info', count(*) FROM instrument_store
+UNION ALL SELECT 'macro_data', count(*) FROM macro_store
+UNION ALL SELECT 'update_log', count(*) FROM load_log
+UNION ALL SELECT 'data_quality', 0
+"""
 
 _BOOT_FINDINGS = quality.quality_findings_sql(
     P.BENCHMARK, P.ANOMALY_THRESHOLD, P.RUN_TIME, bars="prices"

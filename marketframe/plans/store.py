@@ -93,3 +93,24 @@ def append_load_log(
         "note",
     )
     return ws.write("update_log", rows, mode="append")
+
+
+def declare_tables(
+    ws: Workspace, tables: dict[str, tuple[T.StructType, DataFrame | None]]
+) -> dict[str, DataFrame]:
+    """Declares each table if absent and scans it with its schema.
+
+    ``tables`` maps a name to its schema and the rows to start it with (``None``
+    for an empty table). A table that already exists is left as it is. Each
+    table is registered as a temporary view under its name, and the scans are
+    returned by name.
+    """
+    scans = {}
+    for name, (schema, seed) in tables.items():
+        if not ws.exists(name):
+            rows = seed.select(*schema.fieldNames()) if seed is not None else None
+            ws.write(name, rows if rows is not None else ws.spark.createDataFrame([], schema))
+        scan = ws.spark.read.schema(schema).parquet(ws.path(name))
+        scan.createOrReplaceTempView(name)
+        scans[name] = scan
+    return scans

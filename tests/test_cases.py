@@ -297,3 +297,13 @@ def test_first_load_without_macro_data_skips_the_macro_table(spark, tmp_path):
     assert "macro_rows" not in metrics and metrics["stock_price_rows"] > 0
     logged = [r["table_name"] for r in ws.spark.read.parquet(ws.path("update_log")).collect()]
     assert "macro_data" not in logged[-2:] and logged[-2:] == ["stock_price", "stock_info"]
+
+
+def test_bucketed_upsert_equals_plain_upsert(spark):
+    stored, incoming = _c6(spark)
+    older = bars(spark, [("A", D(2019, 5, 6), 1.0, 1.0, 1.0, 7.0, 1.0)])
+    stored = stored.unionByName(older)
+    plain = incremental.upsert(stored, incoming, ["code", "date"])
+    bucketed = incremental.upsert(stored, incoming, ["code", "date"], incremental.calendar_year())
+    assert sorted(map(tuple, bucketed.collect())) == sorted(map(tuple, plain.collect()))
+    assert bucketed.count() == 6

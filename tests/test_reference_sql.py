@@ -74,6 +74,7 @@ JOBS = [
     "analysis_run",
     "annual_beta",
     "annual_max_drawdown",
+    "table_roundtrip",
 ]
 
 
