@@ -39,12 +39,17 @@ def late_bars(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     corrections of stored dates are not listed.
     """
     marks = latest_dates(stored)
-    return (
+    candidates = (
         incoming.select("code", "date")
         .join(marks, "code")
         .where(F.col("date") <= F.col("latest_date"))
-        .join(stored.select("code", "date"), ["code", "date"], "left_anti")
-        .select("code", "date", "latest_date")
+    )
+    # Only stored rows in the years the candidates fall in can match them; the
+    # year list is bounded by the calendar, so it is broadcast.
+    years = F.broadcast(candidates.select(F.year("date").alias("_year")).distinct())
+    nearby = stored.select("code", "date").join(years, F.year("date") == F.col("_year"), "left_semi")
+    return candidates.join(nearby, ["code", "date"], "left_anti").select(
+        "code", "date", "latest_date"
     )
 
 
