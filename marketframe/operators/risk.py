@@ -1,7 +1,8 @@
-"""Risk measures per instrument and calendar year: beta and maximum drawdown.
+"""Risk measures: annual beta and maximum drawdown, and rolling volatility.
 
-Both are computed inside ``(code, year)`` groups, so a long history is split
-by year and the aggregate that follows each window reuses its partitioning.
+The annual measures are computed inside ``(code, year)`` groups, so a long
+history is split by year and the aggregate that follows each window reuses its
+partitioning; the rolling measure windows fixed-size blocks of each history.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.periods import year_label
-from marketframe.operators.windows import previous_value
+from marketframe.operators.windows import previous_value, row_positions, trailing_blocks
 
 
 def _all_daily_returns(bars: DataFrame) -> DataFrame:
@@ -90,3 +91,52 @@ FROM (
 )
 GROUP BY code, year
 """
+
+
+def rolling_volatility(
+    bars: DataFrame,
+    benchmark: str,
+    window: int = 20,
+    periods_per_year: int = 252,
+    block_rows: int = 256,
+) -> DataFrame:
+    """Annualised volatility of each share's last ``window`` daily returns.
+
+    For every share bar with a known daily return: the sample standard deviation
+    of the code's last ``window`` known returns ending at that bar, times
+    ``sqrt(periods_per_year)``; NULL until ``window`` returns exist. Returns are
+    numbered per code with a two-level count and windowed inside blocks of
+    ``block_rows`` positions (each block also holding the previous block's
+    last ``window - 1`` returns), so no task holds a whole history.
+    """
+    rets = _all_daily_returns(bars).where((F.col("code") != benchmark) & F.col("ret").isNotNull())
+    numbered = row_positions(rets, ["code"], "date", F.trunc("date", "month"))
+    blocked = trailing_blocks(numbered, "_pos", window, block_rows)
+    frame = Window.partitionBy("code", "_block").orderBy("_pos").rowsBetween(-(window - 1), 0)
+    scale = float(periods_per_year) ** 0.5
+    windowed = blocked.select(
+        "code",
+        "date",
+        "_home",
+        F.count("ret").over(frame).alias("_n"),
+        F.stddev_samp("ret").over(frame).alias("_sd"),
+    )
+    return windowed.where("_home").select(
+        "code",
+        "date",
+        F.when(F.col("_n") == window, F.col("_sd") * scale).alias("volatility"),
+    )
+
+
+def rolling_volatility_sql(benchmark: str, window: int = 20, periods_per_year: int = 252) -> str:
+    return f"""
+WITH r AS (
+  SELECT code, date, (adj_close - lag(adj_close) OVER w) / NULLIF(lag(adj_close) OVER w, 0) AS ret
+  FROM price_store WHERE code <> '{benchmark}' WINDOW w AS (PARTITION BY code ORDER BY date)
+)
+SELECT code, date,
+       CASE WHEN count(ret) OVER t = {window}
+            THEN stddev_samp(ret) OVER t * sqrt({periods_per_year}) END AS volatility
+FROM r WHERE ret IS NOT NULL
+WINDOW t AS (PARTITION BY code ORDER BY date ROWS BETWEEN {window - 1} PRECEDING AND CURRENT ROW)
+"""

@@ -182,6 +182,11 @@ def annual_max_drawdown(spark: SparkSession, folder: str) -> DataFrame:
     return risk.annual_max_drawdown(_t(spark, folder, "price_store"))
 
 
+def rolling_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """Annualised volatility of each share's last 20 daily returns, per bar."""
+    return risk.rolling_volatility(_t(spark, folder, "price_store"), P.BENCHMARK)
+
+
 # Quality checks.
 
 
@@ -587,6 +592,7 @@ LISTING_AGE_SQL = returns.listing_age_sql(P.AS_OF)
 PERIOD_LABELS_SQL = returns.PERIOD_LABELS_SQL
 ANNUAL_BETA_SQL = risk.annual_beta_sql(P.BENCHMARK)
 ANNUAL_MAX_DRAWDOWN_SQL = risk.ANNUAL_MAX_DRAWDOWN_SQL
+ROLLING_VOLATILITY_SQL = risk.rolling_volatility_sql(P.BENCHMARK)
 YIELD_SPREAD_SQL = returns.yield_spread_sql(P.SPREAD_LONG_LEG, P.SPREAD_SHORT_LEG)
 ORDERED_RESULT_SQL = ordering.number_sorted_sql(ANNUAL_PRICE_VOLUME_SQL, "code, year")
 HEAD_TAIL_SQL = ordering.head_and_tail_sql(YIELD_SPREAD_SQL, "date", 5)

@@ -307,3 +307,29 @@ def test_bucketed_upsert_equals_plain_upsert(spark):
     bucketed = incremental.upsert(stored, incoming, ["code", "date"], incremental.calendar_year())
     assert sorted(map(tuple, bucketed.collect())) == sorted(map(tuple, plain.collect()))
     assert bucketed.count() == 6
+
+
+def test_rolling_volatility_blocks_match_one_plain_window(spark, tmp_path):
+    from pyspark.sql import Window
+
+    from marketframe.operators import risk
+
+    rows = []
+    for code, n in (("S", 90), ("T", 5)):
+        for i in range(n):
+            close = 100.0 + ((i * 37) % 11) - (5.0 if i % 13 == 0 else 0.0)
+            rows.append((code, D(2020, 1, 1) + dt.timedelta(days=i), 1.0, 1.0, 1.0, close, 1.0))
+    b = bars(spark, rows)
+    got = risk.rolling_volatility(b, BENCH, window=5, periods_per_year=4, block_rows=4)
+    rets = returns.daily_returns(b, BENCH).where("ret IS NOT NULL")
+    frame = Window.partitionBy("code").orderBy("date").rowsBetween(-4, 0)
+    plain = rets.select(
+        "code", "date",
+        F.when(F.count("ret").over(frame) == 5, F.stddev_samp("ret").over(frame) * 2.0).alias("v"),
+    )
+    a = {(r["code"], r["date"]): r["volatility"] for r in got.collect()}
+    e = {(r["code"], r["date"]): r["v"] for r in plain.collect()}
+    assert a.keys() == e.keys()
+    for k in e:
+        assert (a[k] is None and e[k] is None) or a[k] == pytest.approx(e[k])
+    assert all(v is None for (code, _), v in a.items() if code == "T")

@@ -75,6 +75,7 @@ JOBS = [
     "annual_beta",
     "annual_max_drawdown",
     "table_roundtrip",
+    "rolling_volatility",
 ]
 
 
