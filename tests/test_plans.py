@@ -60,3 +60,11 @@ def test_slice_filters_reach_the_scan(spark):
 def test_daily_return_reads_only_the_columns_it_needs(spark):
     text = plan(catalog.daily_return(spark, folder("sf0.001")))
     assert "ReadSchema: struct<code:string,date:date,adj_close:double>" in text
+
+
+@pytest.mark.parametrize("where", ["sf0.01", "odd"])
+def test_ordered_result_is_delivered_in_position_order(spark, where):
+    rows = catalog.ordered_result(spark, folder(where)).collect()
+    assert [r["position"] for r in rows] == list(range(1, len(rows) + 1))
+    keys = [(r["code"].encode("utf-8"), r["year"]) for r in rows]
+    assert keys == sorted(keys)
