@@ -21,10 +21,9 @@ def latest_dates(stored: DataFrame, key: str = "code", date: str = "date") -> Da
     return stored.groupBy(key).agg(F.max(date).alias("latest_date"))
 
 
-def new_bars_only(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """Incoming bars strictly after their code's latest stored date, and all bars of
-    codes never stored. Back-fills and corrections at or before the mark are dropped."""
-    marks = latest_dates(stored)
+def above_marks(incoming: DataFrame, marks: DataFrame) -> DataFrame:
+    """Incoming bars strictly after their code's mark in ``marks`` (``code,
+    latest_date``), and all bars of codes without a mark."""
     return (
         incoming.join(marks, "code", "left")
         .where(F.col("latest_date").isNull() | (F.col("date") > F.col("latest_date")))
@@ -32,6 +31,12 @@ def new_bars_only(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def new_bars_only(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Incoming bars strictly after their code's latest stored date, and all bars of
+    codes never stored. Back-fills and corrections at or before the mark are dropped."""
+    return above_marks(incoming, latest_dates(stored))
+
+
 def late_bars(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """Incoming back-fills that an incremental load drops.
 

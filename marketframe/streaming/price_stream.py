@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from marketframe.operators.fetchlog import choose_source, run_sources
-from marketframe.operators.incremental import latest_dates
+from marketframe.operators.incremental import above_marks, latest_dates
 from marketframe.operators.normalize import normalize_prices
 from marketframe.plans.refresh import API_NOTE, FALLBACK_NOTE, bars_added_by_runs
 from marketframe.plans.store import Workspace
@@ -102,9 +102,14 @@ def apply_batch(
     """
     sources = [r["source"] for r in run_sources(attempts, batch, benchmark).collect()]
     chosen = choose_source(batch, attempts, benchmark)
-    added = bars_added_by_runs(
-        normalize_prices(chosen, within=["run_id"]), marks_before(ws, batch_id)
-    )
+    run_bars = normalize_prices(chosen, within=["run_id"])
+    marks = marks_before(ws, batch_id)
+    # A batch normally holds one run; then the bars above the current marks are
+    # the increment, and the ordering of several runs is not needed.
+    if len(sources) == 1:
+        added = above_marks(run_bars, marks)
+    else:
+        added = bars_added_by_runs(run_bars, marks)
     part = str(batch_id)
     written = ws.write_part(ADDED, "batch", part, added.select(*STOCK_PRICE_COLUMNS, "run_id"))
     ws.write_part(
