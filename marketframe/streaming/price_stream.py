@@ -10,12 +10,12 @@ State lives in the workspace as tables, so nothing is kept in executor memory:
 
 - ``stream_base_marks``: the latest stored date per code when the stream first
   started (one aggregate over the stored table, computed once);
-- ``stream_marks/batch=<id>``: the latest date each batch added per code;
+- ``stream_marks/batch=<id>``: every code's mark after each batch;
 - ``stream_price_increments/batch=<id>``: the bars each batch added;
 - ``stream_update_log/batch=<id>``: each batch's load-log row.
 
-A batch reads only the marks of earlier batches (one small row per code and
-batch) and replaces its own partitions. A replayed batch, after a failure or a
+A batch reads only the previous batch's marks (one row per code) and replaces
+its own partitions. A replayed batch, after a failure or a
 restart between writing and committing, therefore rewrites the same rows and
 changes nothing. Progress is checkpointed per batch in the shared folder.
 """
@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,17 +59,29 @@ def ensure_base_marks(ws: Workspace, stored: DataFrame) -> None:
         ws.write(BASE_MARKS, latest_dates(stored))
 
 
+def _merge_marks(*frames: DataFrame) -> DataFrame:
+    merged = frames[0].select("code", "latest_date")
+    for frame in frames[1:]:
+        merged = merged.unionByName(frame.select("code", "latest_date"))
+    return merged.groupBy("code").agg(F.max("latest_date").alias("latest_date"))
+
+
 def marks_before(ws: Workspace, batch_id: int) -> DataFrame:
-    """``(code, latest_date)`` as of the start of ``batch_id``."""
+    """``(code, latest_date)`` as of the start of ``batch_id``.
+
+    Each batch stores the complete marks after it, so the previous batch's
+    partition alone is read, whatever the age of the stream. Without it (a
+    stream whose first batch is not 0) all earlier partitions are merged.
+    """
     base = ws.read(BASE_MARKS, MARK_SCHEMA)
-    earlier = _partitions_before(ws, MARKS, batch_id)
-    if earlier is None:
+    if batch_id == 0:
         return base
-    return (
-        base.unionByName(earlier.select("code", "latest_date"))
-        .groupBy("code")
-        .agg(F.max("latest_date").alias("latest_date"))
-    )
+    previous = f"{ws.path(MARKS)}/batch={batch_id - 1}"
+    try:
+        return ws.spark.read.schema(MARK_SCHEMA).parquet(previous)
+    except AnalysisException:
+        earlier = _partitions_before(ws, MARKS, batch_id)
+        return base if earlier is None else _merge_marks(base, earlier)
 
 
 def prices_before(ws: Workspace, stored: DataFrame, batch_id: int | None = None) -> DataFrame:
@@ -113,7 +126,7 @@ def apply_batch(
     part = str(batch_id)
     written = ws.write_part(ADDED, "batch", part, added.select(*STOCK_PRICE_COLUMNS, "run_id"))
     ws.write_part(
-        MARKS, "batch", part, written.groupBy("code").agg(F.max("date").alias("latest_date"))
+        MARKS, "batch", part, _merge_marks(marks, written.withColumnRenamed("date", "latest_date"))
     )
     fresh = bool(sources) and all(s == "api" for s in sources)
     stamp = F.lit(run_time) if run_time is not None else F.current_timestamp()
