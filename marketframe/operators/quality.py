@@ -88,7 +88,10 @@ def expected_trading_days(bars: DataFrame, benchmark: str) -> DataFrame:
             )
         ),
     )
-    calendar = trading_calendar(bars, benchmark).withColumn("_month", F.trunc("date", "month"))
+    # One row per benchmark trading day: bounded by the calendar, so broadcast.
+    calendar = F.broadcast(
+        trading_calendar(bars, benchmark).withColumn("_month", F.trunc("date", "month"))
+    )
     return (
         spans.join(calendar, "_month")
         .where(F.col("date").between(F.col("min_date"), F.col("max_date")))

@@ -84,8 +84,11 @@ def annual_excess_returns(bars: DataFrame, info: DataFrame, benchmark: str) -> D
     """
     annual = annual_returns(bars)
     shares = annual.where(F.col("code") != benchmark)
-    bench = annual.where(F.col("code") == benchmark).select(
-        "year", F.col("annual_return").alias("hs300_return")
+    # One row per year: bounded by the calendar, so broadcast.
+    bench = F.broadcast(
+        annual.where(F.col("code") == benchmark).select(
+            "year", F.col("annual_return").alias("hs300_return")
+        )
     )
     names = info.select("code", "name")
     return (

@@ -39,7 +39,10 @@ def annual_beta(bars: DataFrame, benchmark: str) -> DataFrame:
     per trading day, a size bounded by the calendar.
     """
     rets = _all_daily_returns(bars).where(F.col("ret").isNotNull())
-    bench = rets.where(F.col("code") == benchmark).select("date", F.col("ret").alias("_bench"))
+    # One row per benchmark trading day: bounded by the calendar, so broadcast.
+    bench = F.broadcast(
+        rets.where(F.col("code") == benchmark).select("date", F.col("ret").alias("_bench"))
+    )
     pairs = rets.where(F.col("code") != benchmark).join(bench, "date")
     return pairs.groupBy("code", year_label("date").alias("year")).agg(
         F.count(F.lit(1)).alias("n_obs"),

@@ -121,7 +121,7 @@ def monthly_panel(series: DataFrame, limit: int) -> DataFrame:
     dates = series.select("date").distinct()
     # The panel calendar holds one row per month end, so numbering it in one
     # ordered window is bounded by the calendar, not by the data.
-    calendar = dates.withColumn("_pos", F.row_number().over(Window.orderBy("date")))
+    calendar = F.broadcast(dates.withColumn("_pos", F.row_number().over(Window.orderBy("date"))))
     values = series.where(F.col("value").isNotNull()).join(calendar, "date")
     offers = values.select(
         "series_id",
