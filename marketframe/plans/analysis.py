@@ -16,7 +16,7 @@ from marketframe.operators.returns import (
     seasoned_industry_screen,
     yield_spread,
 )
-from marketframe.plans.store import Workspace
+from marketframe.plans.store import Workspace, write_all
 
 DETAIL_COLUMNS = ("date", "fedfunds", "dexchus", "rate_diff", "fx_change", "cycle_type", "group_key")
 
@@ -54,12 +54,12 @@ def analysis_results(
 def analysis_run(ws: Workspace, results: dict[str, DataFrame]) -> DataFrame:
     """Writes each result under ``analysis/<name>``, replacing earlier output, and
     returns ``(result, n)``. A result without rows is still written with its columns."""
-    counts = []
-    for name, df in results.items():
-        written = ws.write(f"analysis/{name}", df, mode="overwrite")
-        counts.append(
-            written.groupBy().agg(F.count(F.lit(1)).cast("bigint").alias("n")).select(
-                F.lit(name).alias("result"), "n"
-            )
-        )
+    written = write_all(ws, {f"analysis/{name}": df for name, df in results.items()})
+    counts = [
+        written[f"analysis/{name}"]
+        .groupBy()
+        .agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+        .select(F.lit(name).alias("result"), "n")
+        for name in results
+    ]
     return functools.reduce(DataFrame.unionByName, counts)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketframe.operators.normalize import normalize_instruments, normalize_prices
 from marketframe.operators.timeseries import month_end_resample, monthly_panel, usable_observations
 from marketframe.plans.quality import run_quality_report
-from marketframe.plans.store import Workspace, append_load_log, load_entries
+from marketframe.plans.store import Workspace, append_load_log, load_entries, write_all
 from marketframe.schemas import MACRO_DATA_COLUMNS, STOCK_INFO_COLUMNS, STOCK_PRICE_COLUMNS
 from marketframe.sources.payloads import payload_observations
 
@@ -59,17 +59,19 @@ def bootstrap_load(
     Rerunning on the same landings writes the same tables and metrics.
     """
     t = tables
-    prices = ws.write("stock_price", normalize_prices(t["bar_feed"]).select(*STOCK_PRICE_COLUMNS))
-    info = ws.write(
-        "stock_info",
-        normalize_instruments(t["instrument_feed"], t["watchlist"]).select(*STOCK_INFO_COLUMNS),
-    )
-    macro = ws.write(
-        "macro_data",
-        macro_panel_rows(t["macro_payloads"], limit, require_observations=False).select(
-            *MACRO_DATA_COLUMNS
-        ),
+    written = write_all(
+        ws,
+        {
+            "stock_price": normalize_prices(t["bar_feed"]).select(*STOCK_PRICE_COLUMNS),
+            "stock_info": normalize_instruments(t["instrument_feed"], t["watchlist"]).select(
+                *STOCK_INFO_COLUMNS
+            ),
+            "macro_data": macro_panel_rows(
+                t["macro_payloads"], limit, require_observations=False
+            ).select(*MACRO_DATA_COLUMNS),
+        },
     )
+    prices, info, macro = written["stock_price"], written["stock_info"], written["macro_data"]
     has_macro = not macro.isEmpty()
 
     loads = ([("macro_data", macro, MACRO_NOTE)] if has_macro else []) + [

@@ -8,6 +8,7 @@ with ids that continue the existing sequence.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,21 @@ class Workspace:
         return read_or_empty(self.spark, self.path(name), schema)
 
 
+def write_all(
+    ws: Workspace, tables: dict[str, DataFrame], mode: str = "overwrite", threads: int = 4
+) -> dict[str, DataFrame]:
+    """Writes independent tables as concurrent Spark jobs and returns them as written.
+
+    Each write is its own job, submitted from its own driver thread, so small
+    jobs that do not fill the executors overlap instead of queueing.
+    """
+    if not tables:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(threads, len(tables))) as pool:
+        futures = {name: pool.submit(ws.write, name, df, mode) for name, df in tables.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def load_entries(spark: SparkSession, loads: list[tuple[str, DataFrame, str]]) -> DataFrame:
     """``(table_name, inserted_rows, note, ord)`` for loads given as
     ``(table_name, rows_loaded, note)``; each count is a lazy global aggregate."""
