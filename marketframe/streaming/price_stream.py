@@ -34,7 +34,7 @@ from marketframe.operators.fetchlog import choose_source, run_sources
 from marketframe.operators.incremental import above_marks, latest_dates
 from marketframe.operators.normalize import normalize_prices
 from marketframe.plans.refresh import API_NOTE, FALLBACK_NOTE, bars_added_by_runs
-from marketframe.plans.store import Workspace
+from marketframe.plans.store import Workspace, write_all
 from marketframe.schemas import STOCK_PRICE_COLUMNS, UPDATE_LOG
 
 BASE_MARKS = "stream_base_marks"
@@ -125,9 +125,6 @@ def apply_batch(
         added = bars_added_by_runs(run_bars, marks)
     part = str(batch_id)
     written = ws.write_part(ADDED, "batch", part, added.select(*STOCK_PRICE_COLUMNS, "run_id"))
-    ws.write_part(
-        MARKS, "batch", part, _merge_marks(marks, written.withColumnRenamed("date", "latest_date"))
-    )
     fresh = bool(sources) and all(s == "api" for s in sources)
     stamp = F.lit(run_time) if run_time is not None else F.current_timestamp()
     row = written.groupBy().agg(F.count(F.lit(1)).cast("bigint").alias("inserted_rows")).select(
@@ -137,7 +134,16 @@ def apply_batch(
         "inserted_rows",
         F.lit(API_NOTE if fresh else FALLBACK_NOTE).alias("note"),
     )
-    ws.write_part(LOG, "batch", part, row)
+    # The new marks and the log row both follow from the written bars alone.
+    write_all(
+        ws,
+        {
+            f"{MARKS}/batch={part}": _merge_marks(
+                marks, written.withColumnRenamed("date", "latest_date")
+            ),
+            f"{LOG}/batch={part}": row,
+        },
+    )
 
 
 def start_price_stream(
