@@ -35,6 +35,10 @@ BAR_JOBS = [
     "source_fallback",
     "download_log",
     "select_slice",
+    "rolling_volatility",
+    "annual_beta",
+    "annual_max_drawdown",
+    "upsert_prices",
 ]
 
 
