@@ -493,6 +493,29 @@ def bootstrap_load(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def bootstrap(spark: SparkSession, folder: str) -> DataFrame:
+    """First load from the landings without quality checks; one row per metric."""
+    return bootstrap_plan.bootstrap_load(
+        _workspace(spark, "bootstrap"),
+        _all_tables(spark, folder),
+        P.BENCHMARK,
+        P.ANOMALY_THRESHOLD,
+        P.RUN_TIME,
+        P.FILL_LIMIT,
+        with_checks=False,
+    )
+
+
+def refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The load log after the daily refresh: the stored rows, then the macro load
+    and each run's price load and instrument refresh."""
+    ws = _workspace(spark, "refresh")
+    refresh_plan.daily_refresh(
+        ws, _all_tables(spark, folder), P.BENCHMARK, P.RUN_TIME, P.DEFAULT_RESUME_DATE, P.FILL_LIMIT
+    )
+    return ws.read("update_log", schemas.UPDATE_LOG)
+
+
 def incremental_macro(spark: SparkSession, folder: str) -> DataFrame:
     """The macro table after the incremental macro load."""
     return refresh_plan.incremental_macro(
@@ -690,6 +713,49 @@ FROM run_bars b JOIN marks m USING (code, run_id)
 WHERE m.mark IS NULL OR b.date > m.mark
 """
 
+_STAMP = f"TIMESTAMP '{P.RUN_TIME:%Y-%m-%d %H:%M:%S}'"
+REFRESH_SQL = f"""
+WITH run_bars AS ({_RUN_BARS}),
+run_max AS (SELECT code, run_id, max(date) AS d FROM run_bars GROUP BY code, run_id),
+marks AS (
+  SELECT code, run_id, greatest(
+    max(d) OVER (PARTITION BY code ORDER BY run_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+    (SELECT max(date) FROM price_store p WHERE p.code = run_max.code)) AS mark
+  FROM run_max
+),
+per_run AS (
+  SELECT b.run_id, count(*) AS n FROM run_bars b JOIN marks m USING (code, run_id)
+  WHERE m.mark IS NULL OR b.date > m.mark GROUP BY b.run_id
+),
+fresh AS (
+  SELECT DISTINCT run_id FROM fetch_attempts
+  WHERE code = '{P.BENCHMARK}' AND request = 'k_data' AND error_code = '0'
+),
+runs AS (
+  SELECT run_id, row_number() OVER (ORDER BY run_id) AS rk,
+         CASE WHEN run_id IN (SELECT run_id FROM fresh) THEN 'api' ELSE 'cache' END AS source
+  FROM (SELECT DISTINCT run_id FROM bar_feed)
+),
+new_rows AS (
+  SELECT 1 AS ord, 'macro_data' AS table_name,
+         (SELECT count(*) FROM ({_MACRO_INCREMENT})) AS inserted_rows,
+         '{refresh_plan.MACRO_NOTE}' AS note
+  UNION ALL
+  SELECT 2 * rk, 'stock_price', coalesce(per_run.n, 0),
+         CASE WHEN source = 'api' THEN '{refresh_plan.API_NOTE}' ELSE '{refresh_plan.FALLBACK_NOTE}' END
+  FROM runs LEFT JOIN per_run USING (run_id)
+  UNION ALL
+  SELECT 2 * rk + 1, 'stock_info', (SELECT count(*) FROM watchlist WHERE kind = 'share'),
+         CASE WHEN source = 'api' THEN '{refresh_plan.INFO_NOTE} via api'
+              ELSE '{refresh_plan.INFO_NOTE} from local cache' END
+  FROM runs
+)
+SELECT id, run_time, table_name, inserted_rows, note FROM load_log
+UNION ALL
+SELECT (SELECT coalesce(max(id), 0) FROM load_log) + ord, {_STAMP}, table_name,
+       CAST(inserted_rows AS BIGINT), note
+FROM new_rows
+"""
 DOWNLOAD_LOG_SQL = fetchlog.download_outcomes_sql(P.BENCHMARK)
 SOURCE_FALLBACK_SQL = (
     f"SELECT seq, run_id, source FROM ({fetchlog.choose_source_sql('bar_feed', P.BENCHMARK)})"
@@ -725,6 +791,13 @@ _ANALYSIS_RESULTS = {
     "regime_analysis": REGIME_ANALYSIS_SQL,
     "regime_summary": REGIME_SUMMARY_SQL,
 }
+BOOTSTRAP_SQL = f"""
+WITH prices AS ({NORMALIZE_PRICES_SQL})
+SELECT 'stock_price_rows' AS metric, count(*) AS value FROM prices
+UNION ALL SELECT 'stock_info_rows', count(*) FROM ({NORMALIZE_INSTRUMENTS_SQL})
+UNION ALL SELECT 'macro_rows', count(*) FROM ({_PANEL_ROWS}) HAVING count(*) > 0
+"""
+
 ANALYSIS_RUN_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS result, count(*) AS n FROM ({sql})" for name, sql in _ANALYSIS_RESULTS.items()
 )

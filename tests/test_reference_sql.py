@@ -76,6 +76,8 @@ JOBS = [
     "annual_max_drawdown",
     "table_roundtrip",
     "rolling_volatility",
+    "bootstrap",
+    "refresh",
 ]
 
 
