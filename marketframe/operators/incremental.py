@@ -58,17 +58,24 @@ def late_bars(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def resume_points(series: DataFrame, stored: DataFrame, default: _dt.date) -> DataFrame:
-    """Per series id in ``series``, the day after its latest stored date, else ``default``."""
+def resume_points(
+    series: DataFrame, stored: DataFrame, default: _dt.date, lookback_months: int = 0
+) -> DataFrame:
+    """Per series id in ``series``, the day after its latest stored date, else ``default``.
+
+    With ``lookback_months`` the resume point moves back to the first day of the
+    month that many months earlier, so the latest stored months are resampled and
+    filled again (restated) from the observations now landed.
+    """
     marks = latest_dates(stored, key="series_id")
+    after = F.date_add("latest_date", 1)
+    if lookback_months:
+        after = F.add_months(F.trunc(after, "month"), -lookback_months)
     return (
         series.select("series_id")
         .distinct()
         .join(marks, "series_id", "left")
-        .select(
-            "series_id",
-            F.coalesce(F.date_add("latest_date", 1), F.lit(default)).alias("resume_date"),
-        )
+        .select("series_id", F.coalesce(after, F.lit(default)).alias("resume_date"))
     )
 
 

@@ -333,3 +333,16 @@ def test_rolling_volatility_blocks_match_one_plain_window(spark, tmp_path):
     for k in e:
         assert (a[k] is None and e[k] is None) or a[k] == pytest.approx(e[k])
     assert all(v is None for (code, _), v in a.items() if code == "T")
+
+
+def test_macro_increment_can_restate_recent_months(spark):
+    stored = spark.createDataFrame([(D(2020, 1, 31), "S", 1.0)], MACRO_DATA)
+    obs = observations(spark, [("S", D(2020, 1, 30), 9.0), ("S", D(2020, 3, 10), 3.0)])
+    resume = incremental.resume_points(obs, stored, D(2000, 1, 1), lookback_months=1)
+    assert [r["resume_date"] for r in resume.collect()] == [D(2020, 1, 1)]
+    rows = incremental.macro_increment(timeseries.usable_observations(obs), resume, 2).collect()
+    assert sorted((r["date"], r["value"]) for r in rows) == [
+        (D(2020, 1, 31), 9.0),
+        (D(2020, 2, 29), 9.0),
+        (D(2020, 3, 31), 3.0),
+    ]
