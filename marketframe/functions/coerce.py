@@ -31,12 +31,14 @@ def _col(c: str | Column) -> Column:
 def parse_date(text: str | Column, formats=DATE_FORMATS) -> Column:
     """Date from text in the first of ``formats`` that matches the whole text.
 
-    Impossible calendar dates (``2021-02-30``, ``0000-00-00``), empty text,
-    words, padded text and NULL give NULL.
+    Impossible calendar dates (``2021-02-30``, ``0000-00-00``, any date in
+    year 0000, which the calendar does not have), empty text, words, padded
+    text and NULL give NULL.
     """
     c = _col(text)
+    real_year = F.substring(c, 1, 4) != "0000"
     return F.coalesce(
-        *[F.when(c.rlike(pattern), F.try_to_date(c, fmt)) for fmt, pattern in formats]
+        *[F.when(c.rlike(pattern) & real_year, F.try_to_date(c, fmt)) for fmt, pattern in formats]
     )
 
 
@@ -65,7 +67,8 @@ def duckdb_parse_date(expr: str) -> str:
         ("[0-9]{8}", "%Y%m%d"),
     )
     branches = " ".join(
-        f"WHEN regexp_full_match({expr}, '{rx}') THEN CAST(try_strptime({expr}, '{fmt}') AS DATE)"
+        f"WHEN regexp_full_match({expr}, '{rx}') AND substr({expr}, 1, 4) <> '0000' "
+        f"THEN CAST(try_strptime({expr}, '{fmt}') AS DATE)"
         for rx, fmt in layouts
     )
     return f"(CASE {branches} END)"
@@ -75,6 +78,7 @@ def duckdb_parse_iso_date(expr: str) -> str:
     """DuckDB SQL that parses strict ``yyyy-MM-dd`` text."""
     return (
         f"(CASE WHEN regexp_full_match({expr}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+        f"AND substr({expr}, 1, 4) <> '0000' "
         f"THEN CAST(try_strptime({expr}, '%Y-%m-%d') AS DATE) END)"
     )
 

@@ -34,11 +34,12 @@ def observations(spark, rows):
 def test_parsers_accept_only_whole_layouts(spark):
     df = spark.createDataFrame(
         [("2021-02-28",), ("2021/02/28",), ("20210228",), ("2021-02-30",), ("0000-00-00",),
-         ("",), (None,), ("2021-2-28",), (" 2021-02-28",), ("n/a",)],
+         ("",), (None,), ("2021-2-28",), (" 2021-02-28",), ("n/a",), ("0000-01-01",),
+         ("00000101",)],
         "t string",
     )
     got = [r[0] for r in df.select(parse_date("t")).collect()]
-    assert got == [D(2021, 2, 28)] * 3 + [None] * 7
+    assert got == [D(2021, 2, 28)] * 3 + [None] * 9
     nums = spark.createDataFrame(
         [("1.5",), ("-2",), (".5",), ("1e3",), ("",), ("--",), ("NaN",), ("N/A",), ("null",),
          ("1e400",), (" 1",), (None,)],
