@@ -8,6 +8,7 @@ import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from marketframe.functions.coerce import parse_date, parse_number
 
@@ -68,3 +69,45 @@ def test_date_parser_matches_plain_python(spark, texts):
     got = {r["i"]: r["d"] for r in df.select("i", parse_date("t").alias("d")).collect()}
     for i, text in enumerate(texts):
         assert got[i] == python_date(text), text
+
+
+row_key = st.tuples(st.sampled_from(["A", "B", "C"]), st.integers(1, 6))
+
+
+@settings(max_examples=5, deadline=None)
+@given(
+    st.dictionaries(row_key, st.one_of(st.none(), st.floats(-5, 5)), max_size=12),
+    st.dictionaries(row_key, st.one_of(st.none(), st.floats(-5, 5)), max_size=12),
+)
+def test_upsert_is_idempotent_and_keeps_keys_unique(spark, stored_rows, incoming_rows):
+    from marketframe.operators.incremental import calendar_year, upsert
+
+    schema = "code string, date date, close double"
+
+    def frame(rows):
+        return spark.createDataFrame(
+            [(c, dt.date(2019 + d % 2, d, 1), v) for (c, d), v in rows.items()], schema
+        )
+
+    stored, incoming = frame(stored_rows), frame(incoming_rows)
+    once = upsert(stored, incoming, ["code", "date"], calendar_year())
+    twice = upsert(once, incoming, ["code", "date"], calendar_year())
+    first = sorted(map(tuple, once.collect()))
+    assert first == sorted(map(tuple, twice.collect()))
+    keys = [(c, d) for c, d, _ in first]
+    assert len(keys) == len(set(keys)) == len(set(stored_rows) | set(incoming_rows))
+    expected = {**{(c, dt.date(2019 + d % 2, d, 1)): v for (c, d), v in stored_rows.items()},
+                **{(c, dt.date(2019 + d % 2, d, 1)): v for (c, d), v in incoming_rows.items()}}
+    assert {(c, d): v for c, d, v in first} == expected
+
+
+def test_normalisation_ignores_physical_row_order(spark):
+    import os
+
+    from marketframe.operators.normalize import normalize_prices
+    from marketframe.sources.tables import read_table
+
+    feed = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"), "bar_feed")
+    one = normalize_prices(feed.coalesce(1)).collect()
+    shuffled = normalize_prices(feed.repartition(7, "seq").sortWithinPartitions(F.rand(7))).collect()
+    assert sorted(map(tuple, one), key=repr) == sorted(map(tuple, shuffled), key=repr)
