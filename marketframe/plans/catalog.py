@@ -10,7 +10,6 @@ in a fresh workspace under the session's shared folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketframe import params as P
 from marketframe.operators import fetchlog, incremental, normalize, ordering, quality, regimes

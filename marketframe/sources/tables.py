@@ -15,8 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketframe.session import new_workspace, shared_folder
-
 # The landed feeds and the stored tables of earlier loads.
 LANDED_TABLES = (
     "bar_feed",
