@@ -1,7 +1,10 @@
 """The daily refresh as a Structured Streaming query.
 
-Landed runs of raw bars arrive as files in a landing folder, one file per run
-(a run lands atomically), and the stream reads one file per micro-batch. Each
+Landed runs of raw bars arrive in a landing folder as ``run_id=<id>`` partitions
+of any number of files. When a run has landed completely, a small manifest file
+naming its ``run_id`` is written to a manifest folder. The stream watches the
+manifests, one per micro-batch, and reads the runs they name from the landing
+folder, so a micro-batch is always one or more whole runs, however large. Each
 micro-batch is applied exactly like a run of the batch refresh: the run's rows
 come from the source it used, are normalised within the run, and only bars
 strictly after each code's current mark are added.
@@ -41,6 +44,7 @@ BASE_MARKS = "stream_base_marks"
 MARKS = "stream_marks"
 ADDED = "stream_price_increments"
 LOG = "stream_update_log"
+MANIFEST_SCHEMA = T.StructType([T.StructField("run_id", T.LongType())])
 MARK_SCHEMA = T.StructType(
     [T.StructField("code", T.StringType()), T.StructField("latest_date", T.DateType())]
 )
@@ -149,6 +153,7 @@ def apply_batch(
 def start_price_stream(
     spark: SparkSession,
     ws: Workspace,
+    manifests: str,
     landing: str,
     landed_schema: T.StructType,
     stored: DataFrame,
@@ -158,20 +163,33 @@ def start_price_stream(
     run_time: _dt.datetime | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Starts the stream over ``landing`` with its checkpoint in the workspace.
+    """Starts the stream over the run manifests with its checkpoint in the workspace.
 
-    ``landed_schema`` is the schema of the landed rows (``run_id`` may be a
-    partition folder). With ``available_now`` the query processes every landed
-    file, one per micro-batch, and stops; otherwise it keeps watching the folder.
+    ``manifests`` holds one small Parquet file (``run_id BIGINT``) per completely
+    landed run; ``landing`` holds the runs' rows as ``run_id=<id>`` partitions and
+    ``landed_schema`` is their schema, ``run_id`` included. With
+    ``available_now`` the query applies every run announced so far, one
+    manifest per micro-batch, and stops; otherwise it keeps watching.
     Restarting with the same workspace resumes after the last committed batch.
     """
     ensure_base_marks(ws, stored)
     first_log_id = log.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0] + 1
     source = (
-        spark.readStream.schema(landed_schema).option("maxFilesPerTrigger", 1).parquet(landing)
+        spark.readStream.schema(MANIFEST_SCHEMA).option("maxFilesPerTrigger", 1).parquet(manifests)
     )
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
+    def each_batch(announced: DataFrame, batch_id: int) -> None:
+        # One row per run in the batch: a handful of ids, read on the driver to
+        # prune the landing folder to those partitions.
+        run_ids = sorted({r["run_id"] for r in announced.collect()})
+        if not run_ids:
+            return
+        batch = (
+            spark.read.schema(landed_schema)
+            .option("basePath", landing)
+            .parquet(landing)
+            .where(F.col("run_id").isin(run_ids))
+        )
         apply_batch(ws, batch, batch_id, attempts, first_log_id, benchmark, run_time)
 
     writer = source.writeStream.foreachBatch(each_batch).option(
