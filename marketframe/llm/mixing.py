@@ -67,13 +67,15 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeats: int)
     return ranked.select("source", "source_size", F.least("_limit", share).alias("target"))
 
 
-def apportion(targets: DataFrame, blocks: int, shards: int) -> DataFrame:
+def apportion(targets: DataFrame, shards: int) -> DataFrame:
     """``targets`` with ``turn, shard``: one row per block a source wins, ``turn`` from 0.
 
+    ``targets`` has ``source, target`` and in each row ``blocks``, the number to win.
+
     A source can win no more than about its share, so only that many of its
     quotients are compared. Ties go to the source first by name.
     """
-    likely = F.ceil(F.col("target") / F.col("_total") * blocks).cast("int") + 2
+    likely = F.ceil(F.col("target") / F.col("_total") * F.col("blocks")).cast("int") + 2
     quotients = (
         targets.where("target > 0")
         .withColumn("_total", F.sum("target").over(Window.partitionBy()))
@@ -83,7 +85,7 @@ def apportion(targets: DataFrame, blocks: int, shards: int) -> DataFrame:
     order = Window.orderBy(F.desc("_quotient"), F.col("source").asc_nulls_last(), "turn")
     return (
         quotients.withColumn("_rank", F.row_number().over(order))
-        .where(F.col("_rank") <= blocks)
+        .where(F.col("_rank") <= F.col("blocks"))
         .withColumn("shard", ((F.col("_rank") - 1) % shards).cast("int"))
         .drop("_total", "_quotient", "_rank")
     )
@@ -125,12 +127,13 @@ def mix_sources(
     sized = keep(documents.select("doc_id", "source", count_words(F.col("text")).alias("size")), "mix-sizes")
     targets = source_targets(sized, weights, max_repeats)
     words = sized.groupBy().agg(F.sum("size").alias("_all"))
-    length = F.greatest(F.lit(1), F.ceil(F.col("_all") / blocks)).cast("long").alias("block_words")
+    length = F.greatest(F.lit(1), F.ceil(F.col("_all") / blocks)).cast("long")
+    block = words.select(length.alias("block_words"), F.round(F.col("_all") / length).cast("int").alias("blocks"))
 
     # Blocks of each source in a seeded order; the seat won in turn ``n`` takes the
     # block whose rank is ``n`` modulo the number of blocks. The last seat may exceed
     # the source's limit by part of a block, and is then left empty.
-    own = targets.crossJoin(F.broadcast(words.select(length))).withColumn(
+    own = targets.crossJoin(F.broadcast(block)).withColumn(
         "own_blocks", F.ceil(F.col("source_size") / F.col("block_words")).cast("int")
     )
     cut = own.where("own_blocks > 0").select(
@@ -140,7 +143,7 @@ def mix_sources(
     drawn = Window.partitionBy("_source").orderBy(F.xxhash64("_source", "_block", F.lit(seed)), "_block")
     cut = cut.withColumn("_drawn", F.row_number().over(drawn) - 1)
     seats = (
-        apportion(own, blocks, shards)
+        apportion(own, shards)
         .where(F.col("turn") < F.col("own_blocks") * max_repeats)
         .select("source", "shard", (F.col("turn") % F.col("own_blocks")).alias("rank"))
     )
@@ -151,7 +154,7 @@ def mix_sources(
         "mix-blocks",
     )
 
-    laid = _lay_out(sized.where("size > 0")).crossJoin(F.broadcast(words.select(length)))
+    laid = _lay_out(sized.where("size > 0")).crossJoin(F.broadcast(block))
     first = F.floor(F.col("first") / F.col("block_words")).cast("int")
     last = F.floor((F.col("first") + F.col("size") - 1) / F.col("block_words")).cast("int")
     parts = laid.withColumn("block", F.explode(F.sequence(first, last)))
