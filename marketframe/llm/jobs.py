@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import archives, mixing, sharding
+from marketframe.llm import archives, mixing, quality_model, repetition, sharding
 from marketframe.session import new_workspace
 from marketframe.sources.tables import read_table
 
@@ -51,3 +51,23 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.taken_words(sized, spans).select(
         "doc_id", "size", "source_size", "target", "taken"
     )
+
+
+def repetition_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's word, symbol and repetition counts, and whether it is kept."""
+    documents = read_table(spark, folder, "documents")
+    return repetition.apply_rules(documents, ["doc_id"])
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score; a third of the labelled ones are held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    scores = quality_model.score_documents(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), ~held_out
+    )
+    return scores.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
