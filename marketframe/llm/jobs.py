@@ -8,14 +8,27 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import archives, mixing, quality_model, repetition, sharding
+from marketframe.llm import (
+    archives,
+    language_model,
+    mixing,
+    packing,
+    quality_model,
+    repetition,
+    sharding,
+)
 from marketframe.session import new_workspace
 from marketframe.sources.tables import read_table
 
 
+def _remainder(divisor: int) -> Column:
+    """A document's CRC-32 modulo ``divisor``, by which documents are held out."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
 def deduplicated_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Crawled pages written as WARC archives with repeats as revisits, and read back."""
     pages = read_table(spark, folder, "pages")
@@ -61,7 +74,7 @@ def repetition_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality score; a third of the labelled ones are held out."""
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    held_out = _remainder(3) == 1
     scores = quality_model.score_documents(
         read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), ~held_out
     )
@@ -71,3 +84,27 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every tokenised document stands in the packed sequences."""
+    pieces = packing.tokenize_and_cut(read_table(spark, folder, "documents"))
+    checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack(checked).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability, learned from nine tenths of the documents."""
+    held_out = _remainder(10) == 0
+    scores = language_model.score_documents(read_table(spark, folder, "documents"), ~held_out)
+    return scores.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+    )
