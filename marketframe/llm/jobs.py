@@ -15,6 +15,7 @@ from marketframe.llm import (
     archives,
     language_model,
     mixing,
+    near_duplicates,
     packing,
     quality_model,
     repetition,
@@ -108,3 +109,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the number of its shingles and its class of near-duplicates."""
+    return near_duplicates.similar_components(read_table(spark, folder, "documents"))
