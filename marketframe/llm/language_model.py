@@ -32,9 +32,12 @@ from marketframe.llm.words import find_words, mix, slices
 ORDER = 2
 STRENGTH = 8.0
 FLOOR = 0.1
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 12 << 20
+# Hashes keep 56 bits: enough to tell n-grams apart, and an eighth less to move.
+_SPARE = np.uint64(8)
+_KEY_BITS = 56
 # The hash of the token that ends every text.
-END = np.uint64(0x0123456789ABCDEF)
+END = np.uint64(0x23456789ABCDEF)
 _BASE = np.uint64(0xD6E8FEB86659FD93)
 
 _COUNT_SCHEMA = "owner long, block long, keys binary, counts binary"
@@ -47,7 +50,7 @@ def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     found = find_words(texts, lower=True)
     first = found.first + np.arange(found.texts + 1)
     tokens = np.full(first[-1], END, np.uint64)
-    tokens[np.arange(len(found.starts)) + found.owners()] = found.hashes()
+    tokens[np.arange(len(found.starts)) + found.owners()] = found.hashes() >> _SPARE
     return tokens, first
 
 
@@ -59,24 +62,32 @@ def ngrams(tokens: np.ndarray, first: np.ndarray, order: int) -> list[np.ndarray
     for n in range(2, order + 1):
         earlier = np.zeros_like(rolled)
         earlier[1:] = rolled[:-1]
-        rolled = mix(earlier * _BASE + tokens + np.uint64(n))
+        rolled = mix(earlier * _BASE + tokens + np.uint64(n)) >> _SPARE
         rolled[place < n - 1] = 0
         out.append(rolled)
     return out
 
 
+def pack_numbers(values: np.ndarray) -> bytes:
+    """Byte plane by byte plane, since planes of small numbers compress to nothing."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack_numbers(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(packed, np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
+
+
 def pack_keys(keys: np.ndarray) -> bytes:
-    """Sorted keys as differences, byte plane by byte plane, which compress well."""
-    steps = np.diff(keys, prepend=np.uint64(0))
-    return steps.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Sorted keys as packed differences."""
+    return pack_numbers(np.diff(keys, prepend=np.uint64(0)))
 
 
 def unpack_keys(packed: bytes) -> np.ndarray:
-    steps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T)
-    return np.cumsum(steps.view("<u8").ravel(), dtype=np.uint64)
+    return np.cumsum(unpack_numbers(packed), dtype=np.uint64)
 
 
-def _text_slices(texts: pd.Series, max_bytes: int = 4 << 20) -> Iterator[tuple[int, pa.Array]]:
+def _text_slices(texts: pd.Series, max_bytes: int = 1 << 20) -> Iterator[tuple[int, pa.Array]]:
     upto = texts.str.len().fillna(0).cumsum().to_numpy()
     i = 0
     while i < len(texts):
@@ -178,7 +189,7 @@ def score_documents(
     size = documents.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
     blocks = math.ceil(size / block_bytes) or 1
     owners = max(blocks, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    firsts = np.array([owner * (1 << 64) // owners for owner in range(owners)], np.uint64)
+    firsts = np.array([(owner << _KEY_BITS) // owners for owner in range(owners)], np.uint64)
     learn_from = F.coalesce(learn_from, F.lit(False))
     tokens, distinct = count_vocabulary(documents.where(learn_from))
 
@@ -193,7 +204,7 @@ def score_documents(
         keys, counts = block_counts(group, order)
         cuts = np.append(np.searchsorted(keys, firsts), len(keys))
         rows = [
-            (owner, key[0], pack_keys(keys[a:b]), counts[a:b].astype("<i8").tobytes())
+            (owner, key[0], pack_keys(keys[a:b]), pack_numbers(counts[a:b]))
             for owner, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))
             if a < b
         ]
@@ -201,20 +212,20 @@ def score_documents(
 
     def answer(group: pd.DataFrame) -> pd.DataFrame:
         keys = [unpack_keys(packed) for packed in group["keys"]]
-        counts = [np.frombuffer(packed, "<i8") for packed in group["counts"]]
+        counts = [unpack_numbers(packed).astype(np.int64) for packed in group["counts"]]
         merged, totals = add_counts(keys, counts)
         rows = []
         for block, own, local in zip(group["block"], keys, counts, strict=True):
             everywhere = totals[np.searchsorted(merged, own)]
             news = everywhere != local
             if news.any():
-                rows.append((block, pack_keys(own[news]), everywhere[news].astype("<i8").tobytes()))
+                rows.append((block, pack_keys(own[news]), pack_numbers(everywhere[news])))
         return pd.DataFrame(rows, columns=["block", "keys", "counts"])
 
     def score(group: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         keys, counts = block_counts(group, order)
         for packed, values in zip(answers["keys"], answers["counts"], strict=True):
-            counts[np.searchsorted(keys, unpack_keys(packed))] = np.frombuffer(values, "<i8")
+            counts[np.searchsorted(keys, unpack_keys(packed))] = unpack_numbers(values)
         automaton = Automaton(keys, counts, tokens, distinct, strength)
         parts = []
         for start, texts in _text_slices(group["text"]):
