@@ -16,6 +16,7 @@ from marketframe.llm import (
     language_model,
     mixing,
     near_duplicates,
+    nearest,
     packing,
     quality_model,
     repetition,
@@ -114,3 +115,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the number of its shingles and its class of near-duplicates."""
     return near_duplicates.similar_components(read_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches of every hundredth embedding among all others."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return nearest.top_k(embeddings, F.col("vec_id") % 100 == 0, k=10)

@@ -13,8 +13,11 @@ number of sources and blocks; documents are only read, measured and joined.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -173,3 +176,48 @@ def taken_words(sized: DataFrame, spans: DataFrame) -> DataFrame:
     """``sized`` with ``taken``: the words the mix takes of each document, repeats counted."""
     taken = spans.groupBy("doc_id").agg(F.sum("length").alias("taken"))
     return sized.join(taken, "doc_id", "left").withColumn("taken", F.coalesce("taken", F.lit(0)))
+
+
+def covered_runs(words: int, spans: Sequence[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """``(start, end)`` of the runs of words that ``spans`` take, once per repeat.
+
+    Spans that touch become one run, so a document taken whole twice gives two runs.
+    """
+    steps = np.zeros(words + 1, np.int64)
+    for start, length in spans:
+        steps[start] += 1
+        steps[start + length] -= 1
+    depth = np.cumsum(steps)
+    for level in range(1, int(depth.max(initial=0)) + 1):
+        edges = np.flatnonzero(np.diff(np.concatenate([[False], depth >= level])))
+        yield from zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True)
+
+
+def mixed_texts(documents: DataFrame, spans: DataFrame) -> DataFrame:
+    """The columns of ``documents``, one row for each run of words the mix takes.
+
+    ``text`` holds the run, and the whole text where the run is all of it. Documents of
+    which nothing is taken are gone; other columns, whatever their names, stay as they
+    were.
+    """
+    taken = spans.groupBy(F.col("doc_id").alias("_taken")).agg(
+        F.collect_list(F.struct("start", "length")).alias("spans")
+    )
+    rows = documents.select("doc_id", F.struct("*").alias("row")).join(taken, F.col("doc_id") == F.col("_taken"))
+    word = re.compile(WORD_PATTERN)
+
+    @F.pandas_udf("array<string>")
+    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        out = []
+        for text, parts in zip(texts, spans, strict=True):
+            bounds = [m.span() for m in word.finditer(text)]
+            runs = covered_runs(len(bounds), [(p["start"], p["length"]) for p in parts])
+            out.append(
+                [text if b - a == len(bounds) else text[bounds[a][0] : bounds[b - 1][1]] for a, b in runs]
+            )
+        return pd.Series(out)
+
+    runs = rows.select("row", F.explode(cut("row.text", "spans")).alias("run"))
+    return runs.select(
+        *[F.col("run").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in documents.columns]
+    )

@@ -146,55 +146,52 @@ def _first_fit(capacity: int):
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, their place in a sequence.
 
-    ``pieces`` has ``doc_id, start, length`` with lengths from 1 to ``capacity``; other
-    columns are carried along. Pieces are numbered in their class through counts per
-    hash bucket, so no task holds a class. What does not fill a class's last sequence
-    is less than ``j`` pieces for class ``j``; these few thousand at most, whatever the
-    input, share sequences by first fit. Equal pieces are told apart by their numbers.
+    ``pieces`` has a ``length`` from 1 to ``capacity``; other columns, token ids among
+    them, are carried along and moved once. Pieces are numbered in their class through
+    counts per bucket, so no task holds a class. What does not fill a class's last
+    sequence is less than ``j`` pieces for class ``j``; these few thousand at most,
+    whatever the input, share sequences by first fit. Repeated pieces each have a place.
     """
-    share = F.floor(F.lit(capacity) / F.col("length")).cast("long")
-    classed = keep(
-        pieces.withColumn("share", share).withColumn(
-            "_bucket", F.pmod(F.xxhash64("doc_id", "start"), F.lit(_NUMBER_BUCKETS))
-        ),
-        "pieces",
+    kept = keep(pieces.withColumn("_piece", F.monotonically_increasing_id()), "pieces")
+    classed = kept.select(
+        "_piece",
+        F.col("length").alias("_length"),
+        F.floor(F.lit(capacity) / F.col("length")).cast("long").alias("share"),
+        F.pmod(F.xxhash64("_piece"), F.lit(_NUMBER_BUCKETS)).alias("bucket"),
     )
-    counts = classed.groupBy("share", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    counts = classed.groupBy("share", "bucket").agg(F.count(F.lit(1)).alias("n"))
     in_class = Window.partitionBy("share")
     offsets = counts.select(
         "share",
-        "_bucket",
-        (F.sum("_n").over(in_class.orderBy("_bucket")) - F.col("_n")).alias("_before"),
-        F.sum("_n").over(in_class).alias("_total"),
+        "bucket",
+        (F.sum("n").over(in_class.orderBy("bucket")) - F.col("n")).alias("before"),
+        F.sum("n").over(in_class).alias("total"),
     )
-    inside = F.row_number().over(Window.partitionBy("share", "_bucket").orderBy("doc_id", "start"))
+    inside = F.row_number().over(Window.partitionBy("share", "bucket").orderBy("_piece"))
     # At most one row per class and bucket, both fixed by the parameters.
     numbered = (
-        classed.withColumn("_inside", inside)
-        .join(F.broadcast(offsets), ["share", "_bucket"])
-        .withColumn("number", F.col("_before") + F.col("_inside") - 1)
-        .withColumn("_full", F.floor(F.col("_total") / F.col("share")) * F.col("share"))
-        .drop("_bucket", "_inside", "_before", "_total")
+        classed.withColumn("inside", inside)
+        .join(F.broadcast(offsets), ["share", "bucket"])
+        .withColumn("number", F.col("before") + F.col("inside") - 1)
+        .withColumn("full", F.floor(F.col("total") / F.col("share")) * F.col("share"))
+        .select("_piece", "_length", "share", "number", "full")
     )
     # A sequence id holds its number in the class above the class itself; sequences of
     # left-over pieces stand under class 0.
     width = capacity + 1
-    left = numbered.where("number >= _full")
+    left = numbered.where("number >= full")
     fitted = (
-        left.select(F.lit(0).alias("_all"), "share", "number", "length")
+        left.select(F.lit(0).alias("_all"), "share", "number", F.col("_length").alias("length"))
         .groupBy("_all")
         .applyInArrow(_first_fit(capacity), "share long, number long, bin long")
     )
-    filled = numbered.where("number < _full").withColumn(
+    filled = numbered.where("number < full").withColumn(
         "sequence_id", F.floor(F.col("number") / F.col("share")) * width + F.col("share")
     )
-    rest = left.join(F.broadcast(fitted), ["share", "number"]).withColumn(
-        "sequence_id", F.col("bin") * width
-    )
+    rest = left.join(F.broadcast(fitted), ["share", "number"]).withColumn("sequence_id", F.col("bin") * width)
     order = Window.partitionBy("sequence_id").orderBy("share", "number")
-    upto = F.sum("length").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    return (
-        filled.unionByName(rest.drop("bin"))
-        .withColumn("offset", upto - F.col("length"))
-        .drop("share", "number", "_full")
+    upto = F.sum("_length").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    placed = filled.unionByName(rest.drop("bin")).select(
+        "_piece", "sequence_id", (upto - F.col("_length")).alias("offset")
     )
+    return kept.join(placed, "_piece").drop("_piece")
