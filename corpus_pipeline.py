@@ -1,6 +1,67 @@
-"""Corpus preparation from raw documents to packed training sequences."""
-STAGES = []
+"""Corpus preparation: from raw documents to packed training sequences.
 
+Each stage takes the documents its predecessor kept and returns those it keeps, with
+the columns of ``documents``; the last one returns token sequences. :func:`run` writes
+every stage's result as Parquet in the shared folder, so a stage that fails can be
+run again from the one before it.
+"""
 
-def run(spark, sf_dir):
-    raise NotImplementedError
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketframe.llm import mixing, near_duplicates, packing, quality_model, repetition
+from marketframe.llm.tables import keep
+from marketframe.sources.tables import read_table
+
+
+def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drops documents that are too short or mostly repeat themselves.
+
+    Null and empty texts are dropped as too short.
+    """
+    rows = docs.select("text", F.struct("*").alias("row"))
+    return repetition.apply_rules(rows, ["row"]).where("kept").select("row.*")
+
+
+def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drops documents that the labelled ones show to be of low quality."""
+    labels = read_table(spark, sf_dir, "labels")
+    scores = quality_model.score_documents(docs, labels, F.lit(True))
+    return docs.join(scores.where("score < 0.5").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+
+
+def near_duplicate_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keeps the document with the smallest id of each class of near-duplicates."""
+    classes = near_duplicates.similar_components(docs)
+    copies = classes.where("component_id <> doc_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+
+
+def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Takes words of each source to its target: rows repeat or are cut as the mix says."""
+    _, spans = mixing.mix_sources(docs)
+    return mixing.mixed_texts(docs, spans)
+
+
+def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token ids of every piece of the documents, with its place in a sequence."""
+    return packing.pack(packing.tokenize_and_cut(docs))
+
+
+STAGES = [
+    ("quality rules", quality_rules),
+    ("quality classifier", quality_classifier),
+    ("near-duplicate removal", near_duplicate_removal),
+    ("source mix", source_mix),
+    ("packing", packed_sequences),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All stages in order over the ``documents`` of a table folder."""
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        docs = keep(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    return docs
