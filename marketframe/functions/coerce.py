@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 # Accepted date layouts, tried in this order: the Spark pattern and the regular
 # expression the whole text must match (four-digit year, two-digit month and day).
 DATE_FORMATS = (
-    ("yyyy-MM-dd", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-    ("yyyy/MM/dd", r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$"),
-    ("yyyyMMdd", r"^[0-9]{8}$"),
+    ("yyyy-MM-dd", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
+    ("yyyy/MM/dd", r"^[0-9]{4}/[0-9]{2}/[0-9]{2}\z"),
+    ("yyyyMMdd", r"^[0-9]{8}\z"),
 )
 
 # A plain decimal number with an optional sign, fraction and exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:

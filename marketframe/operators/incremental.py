@@ -107,15 +107,14 @@ def upsert(
     ``bucket`` is an optional coarse function of the keys, such as the year of
     the date. Stored rows in buckets the incoming rows do not touch pass
     through without a shuffle; only the touched buckets are joined with the
-    incoming keys. The touched-bucket list is broadcast: with a calendar
-    bucket its size is bounded by the calendar, not by the data.
+    incoming keys.
     """
     cols = stored.columns
     keys = list(keys)
     if bucket is None:
         kept = stored.join(incoming.select(*keys), keys, "left_anti")
         return kept.select(*cols).unionByName(incoming.select(*cols))
-    touched = F.broadcast(incoming.select(bucket.alias("_bucket")).distinct())
+    touched = incoming.select(bucket.alias("_bucket")).distinct()
     tagged = stored.withColumn("_bucket", bucket)
     untouched = tagged.join(touched, "_bucket", "left_anti")
     candidates = tagged.join(touched, "_bucket", "left_semi")

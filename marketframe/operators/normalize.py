@@ -102,25 +102,46 @@ def normalize_instruments(instrument_feed: DataFrame, watchlist: DataFrame) -> D
     NULL and a later record has values; watched codes without records keep NULLs
     and records of unwatched codes are dropped.
     """
-    first = instrument_feed.groupBy("code").agg(
-        F.min_by(
-            F.struct(
-                F.col("code_name").alias("name"),
-                "industry",
-                parse_date("ipoDate").alias("list_date"),
-                parse_number("latest_total_market_value").alias("market_cap"),
-            ),
-            "seq",
-        ).alias("rec")
-    )
     return (
         share_universe(watchlist)
-        .join(first, "code", "left")
-        .select("code", "rec.name", "rec.industry", "rec.list_date", "rec.market_cap")
+        .join(_first_records(instrument_feed, "code"), "code", "left")
+        .select("code", "rec.*")
         .select(*STOCK_INFO_COLUMNS)
     )
 
 
+def _first_records(instrument_feed: DataFrame, *keys: str) -> DataFrame:
+    """``rec``, the typed attributes of the first landed record per ``keys``."""
+    attributes = F.struct(
+        F.col("code_name").alias("name"),
+        "industry",
+        parse_date("ipoDate").alias("list_date"),
+        parse_number("latest_total_market_value").alias("market_cap"),
+    )
+    return instrument_feed.groupBy(*keys).agg(F.min_by(attributes, "seq").alias("rec"))
+
+
+def instruments_by_run(instrument_feed: DataFrame, watchlist: DataFrame, runs: DataFrame) -> DataFrame:
+    """What :func:`normalize_instruments` gives for each run alone, with its ``run_id``.
+
+    Every run submits a row per watched share, so the size of the result is that of
+    the loads it stands for.
+    """
+    ids = runs.agg(F.collect_set("run_id").alias("run_ids"))
+    wanted = share_universe(watchlist).join(F.broadcast(ids)).select("code", F.explode("run_ids").alias("run_id"))
+    return wanted.join(_first_records(instrument_feed, "run_id", "code"), ["run_id", "code"], "left").select(
+        "run_id", "code", "rec.*"
+    )
+
+
+def latest_instruments(submitted: DataFrame) -> DataFrame:
+    """Per code, the row of the last run that submitted it."""
+    latest = submitted.groupBy("code").agg(
+        F.max_by(F.struct(*[c for c in STOCK_INFO_COLUMNS if c != "code"]), "run_id").alias("rec")
+    )
+    return latest.select("code", "rec.*").select(*STOCK_INFO_COLUMNS)
+
+
 def attach_attributes(watchlist: DataFrame, instrument_store: DataFrame) -> DataFrame:
     """Stored attributes of every watched share; codes without attributes keep NULLs."""
     return (

@@ -8,14 +8,13 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.labels import contains_phrase
 from marketframe.functions.periods import age_days, iso_label, month_label, year_label
-from marketframe.operators.windows import previous_value
 
-# Daily returns are computed per code inside calendar-month buckets.
+# The column that keeps the month of each daily return.
 MONTH_BUCKET = "_month"
 
 
@@ -28,19 +27,17 @@ def daily_returns_with_bars(bars: DataFrame, benchmark: str) -> DataFrame:
 
     ``ret`` compares ``adj_close`` with the code's previous stored bar however
     far back; it is NULL on a code's first bar, for NULL prices and after a zero
-    close. The month bucket (``_month``) stays as a column.
+    close. The month (``_month``) stays as a column.
     """
-    shares = bars.where(F.col("code") != benchmark)
-    with_prev = previous_value(
-        shares,
-        keys=["code"],
-        order="date",
-        value="adj_close",
-        out="_prev",
-        bucket=F.trunc("date", "month"),
-        bucket_name=MONTH_BUCKET,
+    # A code has at most one bar per trading day, so its history is a small window.
+    earlier = F.lag("adj_close").over(Window.partitionBy("code").orderBy("date"))
+    return (
+        bars.where(F.col("code") != benchmark)
+        .withColumn("_prev", earlier)
+        .withColumn(MONTH_BUCKET, F.trunc("date", "month"))
+        .withColumn("ret", _ret("adj_close", "_prev"))
+        .drop("_prev")
     )
-    return with_prev.withColumn("ret", _ret("adj_close", "_prev")).drop("_prev")
 
 
 def daily_returns(bars: DataFrame, benchmark: str) -> DataFrame:

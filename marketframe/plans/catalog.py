@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketframe import params as P
 from marketframe.operators import fetchlog, incremental, normalize, ordering, quality, regimes
-from marketframe.operators import returns, risk, timeseries
+from marketframe.operators import returns, risk, studies, timeseries
 from marketframe.plans import analysis as analysis_plan
 from marketframe.plans import bootstrap as bootstrap_plan
 from marketframe.plans import exports
@@ -23,9 +23,9 @@ from marketframe import schemas
 from marketframe.plans.store import Workspace, append_load_log, declare_tables, load_entries
 from marketframe.schemas import STOCK_PRICE, STOCK_PRICE_COLUMNS
 from marketframe.session import new_workspace
-from marketframe.sources import csv_cache, payloads
+from marketframe.sources import csv_cache, payloads, resultsets
 from marketframe.sources import tables as tables_source
-from marketframe.sources.tables import PROJECT_TABLES, read_table
+from marketframe.sources.tables import PROJECT_TABLES, count_rows, read_table
 from marketframe.sources.tables import table_counts as count_tables
 
 
@@ -253,8 +253,17 @@ def quality_replace(spark: SparkSession, folder: str) -> DataFrame:
 # Macro series.
 
 
+def _set_aside_payloads(spark: SparkSession, folder: str, job: str) -> None:
+    rejected = payloads.rejected_payloads(_t(spark, folder, "macro_payloads"))
+    _workspace(spark, job).write("rejected_payloads", rejected)
+
+
 def observations_from_json(spark: SparkSession, folder: str) -> DataFrame:
-    """One typed row per observation of every landed payload."""
+    """One typed row per observation of every landed payload.
+
+    Payloads without an observations array are set aside in ``rejected_payloads``.
+    """
+    _set_aside_payloads(spark, folder, "observations_from_json")
     return payloads.observations_from_json(_t(spark, folder, "macro_payloads"))
 
 
@@ -275,6 +284,7 @@ def macro_align_wide(spark: SparkSession, folder: str) -> DataFrame:
 
 def macro_monthly_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Raw and clean month-end values of every series on the shared panel dates."""
+    _set_aside_payloads(spark, folder, "macro_monthly_panel")
     resampled = _resampled(spark, folder)
     if resampled.isEmpty():
         raise ValueError("no series has observations")
@@ -316,7 +326,13 @@ def regime_islands(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def regime_analysis(spark: SparkSession, folder: str) -> DataFrame:
-    """Paired months with changes, labels and run numbers."""
+    """Paired months with changes, labels and run numbers.
+
+    The runs and the summary are written as tables of their own.
+    """
+    ws = _workspace(spark, "regime_analysis")
+    runs = ws.write("regime_runs", regimes.regime_runs(_detail(spark, folder)))
+    ws.write("regime_summary", regimes.regime_summary(runs))
     return _detail(spark, folder).select(*analysis_plan.DETAIL_COLUMNS)
 
 
@@ -363,6 +379,7 @@ def late_bars_ignored(spark: SparkSession, folder: str) -> DataFrame:
 def _upsert(spark: SparkSession, job: str, stored: DataFrame, incoming: DataFrame, keys, bucket=None):
     ws = _workspace(spark, job)
     staged = ws.write("incoming", incoming)
+    ws.write("rows_submitted", count_rows({job: staged}))
     return ws.write("table", incremental.upsert(stored, staged, keys, bucket))
 
 
@@ -421,6 +438,48 @@ def update_log_append(spark: SparkSession, folder: str) -> DataFrame:
     return append_load_log(ws, _t(spark, folder, "load_log"), entries, P.RUN_TIME)
 
 
+# Studies over several stored tables.
+
+
+def watchlist_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily index of the watched shares beside the benchmark."""
+    return studies.watchlist_index(
+        _t(spark, folder, "price_store"),
+        _t(spark, folder, "watchlist"),
+        P.BENCHMARK,
+        P.ANOMALY_THRESHOLD,
+    )
+
+
+def industry_rate_cycles(spark: SparkSession, folder: str) -> DataFrame:
+    """Returns and volatility of each industry in months of rising, falling and flat rates."""
+    return studies.industry_rate_cycles(
+        _t(spark, folder, "price_store"),
+        _t(spark, folder, "instrument_store"),
+        _t(spark, folder, "macro_store"),
+        P.BENCHMARK,
+        P.POLICY_RATE,
+    )
+
+
+def curve_inversions(spark: SparkSession, folder: str) -> DataFrame:
+    """Spells of an inverted yield curve and the unemployment that followed."""
+    return studies.curve_inversions(
+        _t(spark, folder, "macro_store"), P.SPREAD_LONG_LEG, P.SPREAD_SHORT_LEG, "UNRATE"
+    )
+
+
+def restated_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored prices and month-end values that a full reload would change."""
+    measures = [c for c in STOCK_PRICE_COLUMNS if c not in ("code", "date")]
+    bars, macro = _t(spark, folder, "price_store"), _t(spark, folder, "macro_store")
+    return studies.restated_values(
+        bars, upsert_prices(spark, folder), "stock_price", "code", measures
+    ).union(
+        studies.restated_values(macro, upsert_macro(spark, folder), "macro_data", "series_id", ["value"])
+    )
+
+
 # The vendor request log.
 
 
@@ -437,8 +496,18 @@ def source_fallback(spark: SparkSession, folder: str) -> DataFrame:
     return chosen.select("seq", "run_id", "source")
 
 
+def resultset_to_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The bars of all successful vendor answers, one row per line, by field name."""
+    answers = _t(spark, folder, "vendor_results").where("request = 'k_data'")
+    return resultsets.resultset_rows(
+        answers.withColumnRenamed("code", "asked_code"),
+        ("date", "code", "open", "high", "low", "close", "volume"),
+        keep=["result_id", "run_id", "asked_code"],
+    )
+
+
 def instrument_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """One raw instrument row per run and code from the basic and industry lookups."""
+    """One raw instrument row per code from its first successful lookups."""
     return fetchlog.instrument_profile(
         _t(spark, folder, "instrument_feed"), _t(spark, folder, "fetch_attempts")
     )
@@ -512,7 +581,7 @@ def refresh(spark: SparkSession, folder: str) -> DataFrame:
     refresh_plan.daily_refresh(
         ws, _all_tables(spark, folder), P.BENCHMARK, P.RUN_TIME, P.DEFAULT_RESUME_DATE, P.FILL_LIMIT
     )
-    return ws.read("update_log", schemas.UPDATE_LOG)
+    return ws.read("update_log", schemas.UPDATE_LOG).select(*schemas.UPDATE_LOG.fieldNames())
 
 
 def incremental_macro(spark: SparkSession, folder: str) -> DataFrame:

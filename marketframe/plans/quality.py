@@ -10,6 +10,7 @@ from marketframe.operators.quality import FINDING_COLUMNS, findings_summary, qua
 from marketframe.plans.store import Workspace
 
 FINDINGS_TABLE = "data_quality"
+COUNTS_TABLE = "data_quality_counts"
 
 
 def run_quality_report(
@@ -21,9 +22,9 @@ def run_quality_report(
 ) -> tuple[DataFrame, DataFrame]:
     """Replaces the workspace's findings with this run's and counts them per check.
 
-    Returns the stored findings and the count per check. Reruns never accumulate
+    Returns the stored findings and the stored count per check. Reruns never accumulate
     findings: the table is overwritten as a whole.
     """
     findings = quality_findings(bars, benchmark, threshold, run_time).select(*FINDING_COLUMNS)
     stored = ws.write(FINDINGS_TABLE, findings, mode="overwrite")
-    return stored, findings_summary(stored)
+    return stored, ws.write(COUNTS_TABLE, findings_summary(stored))

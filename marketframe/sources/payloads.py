@@ -21,7 +21,8 @@ from marketframe.functions.coerce import (
 OBSERVATION = T.StructType(
     [T.StructField("date", T.StringType()), T.StructField("value", T.StringType())]
 )
-PAYLOAD = T.StructType([T.StructField("observations", T.ArrayType(OBSERVATION))])
+# Elements are kept as text at first, so that one that is no object costs only itself.
+PAYLOAD = T.StructType([T.StructField("observations", T.ArrayType(T.StringType()))])
 
 
 def _parsed(payloads: DataFrame) -> DataFrame:
@@ -41,8 +42,8 @@ def payload_observations(payloads: DataFrame) -> DataFrame:
         "payload_id",
         "series_id",
         "fetched_at",
-        F.posexplode("_obs").alias("pos", "_o"),
-    ).select(
+        F.posexplode("_obs").alias("pos", "_text"),
+    ).withColumn("_o", F.from_json("_text", OBSERVATION)).select(
         "payload_id",
         F.col("pos").cast("int").alias("pos"),
         "series_id",

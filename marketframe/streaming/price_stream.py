@@ -15,7 +15,7 @@ State lives in the workspace as tables, so nothing is kept in executor memory:
   started (one aggregate over the stored table, computed once);
 - ``stream_marks/batch=<id>``: every code's mark after each batch;
 - ``stream_price_increments/batch=<id>``: the bars each batch added;
-- ``stream_update_log/batch=<id>``: each batch's load-log row.
+- ``stream_update_log/batch=<id>``: each batch's load-log rows.
 
 A batch reads only the previous batch's marks (one row per code) and replaces
 its own partitions. A replayed batch, after a failure or a
@@ -28,13 +28,13 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from marketframe.operators.fetchlog import choose_source, run_sources
-from marketframe.operators.incremental import above_marks, latest_dates
+from marketframe.operators.incremental import latest_dates
 from marketframe.operators.normalize import normalize_prices
 from marketframe.plans.refresh import API_NOTE, FALLBACK_NOTE, bars_added_by_runs
 from marketframe.plans.store import Workspace, write_all
@@ -114,29 +114,25 @@ def apply_batch(
 ) -> None:
     """Applies one micro-batch of landed rows (one or more whole runs).
 
-    ``first_log_id`` is the id of the first batch's log row; batch ``n`` logs
-    with ``first_log_id + n``, so a replay writes the same row again.
+    ``first_log_id`` is the id of the stream's first log row. Each run is logged, with
+    ids that follow those of the earlier batches, so a replay writes the same rows.
     """
-    sources = [r["source"] for r in run_sources(attempts, batch, benchmark).collect()]
     chosen = choose_source(batch, attempts, benchmark)
     run_bars = normalize_prices(chosen, within=["run_id"])
     marks = marks_before(ws, batch_id)
-    # A batch normally holds one run; then the bars above the current marks are
-    # the increment, and the ordering of several runs is not needed.
-    if len(sources) == 1:
-        added = above_marks(run_bars, marks)
-    else:
-        added = bars_added_by_runs(run_bars, marks)
+    added = bars_added_by_runs(run_bars, marks)
     part = str(batch_id)
     written = ws.write_part(ADDED, "batch", part, added.select(*STOCK_PRICE_COLUMNS, "run_id"))
-    fresh = bool(sources) and all(s == "api" for s in sources)
+    logged = _partitions_before(ws, LOG, batch_id)
+    next_id = first_log_id + (logged.count() if logged is not None else 0)
     stamp = F.lit(run_time) if run_time is not None else F.current_timestamp()
-    row = written.groupBy().agg(F.count(F.lit(1)).cast("bigint").alias("inserted_rows")).select(
-        F.lit(first_log_id + batch_id).cast("bigint").alias("id"),
+    counts = written.groupBy("run_id").agg(F.count(F.lit(1)).alias("_n"))
+    row = run_sources(attempts, batch, benchmark).join(counts, "run_id", "left").select(
+        (F.row_number().over(Window.orderBy("run_id")) - 1 + next_id).cast("bigint").alias("id"),
         stamp.cast(T.TimestampType()).alias("run_time"),
         F.lit("stock_price").alias("table_name"),
-        "inserted_rows",
-        F.lit(API_NOTE if fresh else FALLBACK_NOTE).alias("note"),
+        F.coalesce("_n", F.lit(0)).cast("bigint").alias("inserted_rows"),
+        F.when(F.col("source") == "api", API_NOTE).otherwise(FALLBACK_NOTE).alias("note"),
     )
     # The new marks and the log row both follow from the written bars alone.
     write_all(
@@ -175,20 +171,23 @@ def start_price_stream(
     ensure_base_marks(ws, stored)
     first_log_id = log.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0] + 1
     source = (
-        spark.readStream.schema(MANIFEST_SCHEMA).option("maxFilesPerTrigger", 1).parquet(manifests)
+        spark.readStream.schema(MANIFEST_SCHEMA)
+        .option("maxFilesPerTrigger", 1)
+        # A manifest counts however much older than the newest one it is.
+        .option("maxFileAge", "36500d")
+        .parquet(manifests)
     )
 
     def each_batch(announced: DataFrame, batch_id: int) -> None:
-        # One row per run in the batch: a handful of ids, read on the driver to
-        # prune the landing folder to those partitions.
+        # One row per run in the batch: a handful of ids, which name the folders to
+        # read; the rest of the landing folder is not even listed.
         run_ids = sorted({r["run_id"] for r in announced.collect()})
         if not run_ids:
             return
         batch = (
             spark.read.schema(landed_schema)
             .option("basePath", landing)
-            .parquet(landing)
-            .where(F.col("run_id").isin(run_ids))
+            .parquet(*[f"{landing}/run_id={run_id}" for run_id in run_ids])
         )
         apply_batch(ws, batch, batch_id, attempts, first_log_id, benchmark, run_time)
 
