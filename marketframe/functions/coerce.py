@@ -86,6 +86,6 @@ def duckdb_parse_iso_date(expr: str) -> str:
 def duckdb_parse_number(expr: str) -> str:
     """DuckDB SQL that parses ``expr`` like :func:`parse_number`."""
     return (
-        f"(CASE WHEN regexp_full_match({expr}, '{NUMBER_PATTERN[1:-1]}') "
+        f"(CASE WHEN regexp_full_match({expr}, '{NUMBER_PATTERN[1:-2]}') "
         f"AND NOT isinf(TRY_CAST({expr} AS DOUBLE)) THEN TRY_CAST({expr} AS DOUBLE) END)"
     )
