@@ -3,9 +3,10 @@
 The mix is cut into equal blocks of words. Sources win blocks by their highest
 quotients ``target / (2 n + 1)``, which gives whole quotas that follow the targets;
 the seats are dealt to the output shards in the order they are won. Each source's
-documents, laid end to end, are cut into blocks of the same length, and a seeded
-order decides which of them fill its seats: every block once before any is
-repeated.
+documents, laid end to end in a seeded order, are cut into blocks of the same length,
+and its seats take these in turn from a seeded one on: every block once before any is
+repeated. What a source gives is then a random set of documents, all of them whole
+but for the two where the taking starts and ends.
 
 Everything runs on per-source and per-block tables whose sizes are set by the
 number of sources and blocks; documents are only read, measured and joined.
@@ -94,13 +95,14 @@ def apportion(targets: DataFrame, shards: int) -> DataFrame:
     )
 
 
-def _lay_out(sized: DataFrame) -> DataFrame:
+def _lay_out(sized: DataFrame, key: str, seed: int) -> DataFrame:
     """Adds ``first``: the words of the document's source that stand before it."""
-    bucketed = sized.withColumn("_bucket", F.pmod(F.xxhash64("doc_id"), F.lit(_BUCKETS)))
+    drawn = F.xxhash64("doc_id", F.lit(seed))
+    bucketed = sized.withColumn("_bucket", F.pmod(drawn, F.lit(_BUCKETS)))
     sums = bucketed.groupBy("source", "_bucket").agg(F.sum("size").alias("_words"))
     ahead = F.sum("_words").over(Window.partitionBy("source").orderBy("_bucket")) - F.col("_words")
     offsets = sums.select(F.col("source").alias("_source"), F.col("_bucket").alias("_b"), ahead.alias("_ahead"))
-    inside = Window.partitionBy("source", "_bucket").orderBy("doc_id", "size")
+    inside = Window.partitionBy("source", "_bucket").orderBy("doc_id", "size", key)
     inside = inside.rowsBetween(Window.unboundedPreceding, 0)
     same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("_bucket") == F.col("_b"))
     return (
@@ -118,6 +120,7 @@ def mix_sources(
     blocks: int = BLOCKS,
     shards: int = SHARDS,
     seed: int = 0,
+    key: str = "doc_id",
 ) -> tuple[DataFrame, DataFrame]:
     """``(sized, spans)``: every document's size and target, and what the mix takes.
 
@@ -125,39 +128,34 @@ def mix_sources(
     ``doc_id, start, length, shard``: the words ``start`` to ``start + length - 1`` of
     a document, one row for each time they are taken. A null text has no words and
     gives no spans; null is a source of its own; an empty table gives two empty ones.
-    Repeated ids should be told apart before, since spans name a document by its id.
+    Where ids repeat or are null, ``key`` names a column that tells the rows apart;
+    ``sized`` then has it too, and ``spans`` has it in place of ``doc_id``.
     """
-    sized = keep(documents.select("doc_id", "source", count_words(F.col("text")).alias("size")), "mix-sizes")
+    names = dict.fromkeys([key, "doc_id", "source"])
+    sized = keep(documents.select(*names, count_words(F.col("text")).alias("size")), "mix-sizes")
     targets = source_targets(sized, weights, max_repeats)
     words = sized.groupBy().agg(F.sum("size").alias("_all"))
     length = F.greatest(F.lit(1), F.ceil(F.col("_all") / blocks)).cast("long")
     block = words.select(length.alias("block_words"), F.round(F.col("_all") / length).cast("int").alias("blocks"))
 
-    # Blocks of each source in a seeded order; the seat won in turn ``n`` takes the
-    # block whose rank is ``n`` modulo the number of blocks. The last seat may exceed
-    # the source's limit by part of a block, and is then left empty.
+    # A source's turns go round its blocks. The last seat may exceed the source's limit
+    # by part of a block, and is then left empty.
     own = targets.crossJoin(F.broadcast(block)).withColumn(
         "own_blocks", F.ceil(F.col("source_size") / F.col("block_words")).cast("int")
     )
-    cut = own.where("own_blocks > 0").select(
-        F.col("source").alias("_source"),
-        F.explode(F.sequence(F.lit(0), F.col("own_blocks") - 1)).alias("_block"),
-    )
-    drawn = Window.partitionBy("_source").orderBy(F.xxhash64("_source", "_block", F.lit(seed)), "_block")
-    cut = cut.withColumn("_drawn", F.row_number().over(drawn) - 1)
-    seats = (
+    start = F.pmod(F.xxhash64("source", F.lit(seed)), F.col("own_blocks"))
+    chosen = keep(
         apportion(own, shards)
         .where(F.col("turn") < F.col("own_blocks") * max_repeats)
-        .select("source", "shard", (F.col("turn") % F.col("own_blocks")).alias("rank"))
-    )
-    chosen = keep(
-        seats.join(
-            cut, F.col("source").eqNullSafe(F.col("_source")) & (F.col("rank") == F.col("_drawn"))
-        ).select("_source", "_block", "shard"),
+        .select(
+            F.col("source").alias("_source"),
+            ((start + F.col("turn")) % F.col("own_blocks")).cast("int").alias("_block"),
+            "shard",
+        ),
         "mix-blocks",
     )
 
-    laid = _lay_out(sized.where("size > 0")).crossJoin(F.broadcast(block))
+    laid = _lay_out(sized.where("size > 0"), key, seed).crossJoin(F.broadcast(block))
     first = F.floor(F.col("first") / F.col("block_words")).cast("int")
     last = F.floor((F.col("first") + F.col("size") - 1) / F.col("block_words")).cast("int")
     parts = laid.withColumn("block", F.explode(F.sequence(first, last)))
@@ -165,17 +163,17 @@ def mix_sources(
     end = F.least(F.col("first") + F.col("size"), (F.col("block") + 1) * F.col("block_words"))
     spans = parts.join(
         chosen, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block"))
-    ).select("doc_id", (begin - F.col("first")).alias("start"), (end - begin).alias("length"), "shard")
+    ).select(key, (begin - F.col("first")).alias("start"), (end - begin).alias("length"), "shard")
 
     named = targets.withColumnRenamed("source", "_source")
     whole = sized.join(named, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     return whole, spans
 
 
-def taken_words(sized: DataFrame, spans: DataFrame) -> DataFrame:
+def taken_words(sized: DataFrame, spans: DataFrame, key: str = "doc_id") -> DataFrame:
     """``sized`` with ``taken``: the words the mix takes of each document, repeats counted."""
-    taken = spans.groupBy("doc_id").agg(F.sum("length").alias("taken"))
-    return sized.join(taken, "doc_id", "left").withColumn("taken", F.coalesce("taken", F.lit(0)))
+    taken = spans.groupBy(key).agg(F.sum("length").alias("taken"))
+    return sized.join(taken, key, "left").withColumn("taken", F.coalesce("taken", F.lit(0)))
 
 
 def covered_runs(words: int, spans: Sequence[tuple[int, int]]) -> Iterator[tuple[int, int]]:
@@ -193,17 +191,17 @@ def covered_runs(words: int, spans: Sequence[tuple[int, int]]) -> Iterator[tuple
         yield from zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True)
 
 
-def mixed_texts(documents: DataFrame, spans: DataFrame) -> DataFrame:
+def mixed_texts(documents: DataFrame, spans: DataFrame, key: str = "doc_id") -> DataFrame:
     """The columns of ``documents``, one row for each run of words the mix takes.
 
     ``text`` holds the run, and the whole text where the run is all of it. Documents of
     which nothing is taken are gone; other columns, whatever their names, stay as they
     were.
     """
-    taken = spans.groupBy(F.col("doc_id").alias("_taken")).agg(
+    taken = spans.groupBy(F.col(key).alias("_taken")).agg(
         F.collect_list(F.struct("start", "length")).alias("spans")
     )
-    rows = documents.select("doc_id", F.struct("*").alias("row")).join(taken, F.col("doc_id") == F.col("_taken"))
+    rows = documents.select(F.struct("*").alias("row")).join(taken, F.col(f"row.{key}") == F.col("_taken"))
     word = re.compile(WORD_PATTERN)
 
     @F.pandas_udf("array<string>")

@@ -134,7 +134,8 @@ def fit(labelled: DataFrame, shrinkage: float = SHRINKAGE) -> QualityModel:
     """The model from ``statistics`` and ``quality`` (1 or 0) of labelled documents.
 
     Rows with another or no label are left out. A class without rows takes the
-    moments of the other, so that scores follow from the classes' sizes alone.
+    moments of the other, so that scores follow from the classes' sizes alone. Without
+    any labelled row every score is one half.
     """
     size = len(STATISTICS)
     x = [F.col("statistics")[i] for i in range(size)]
@@ -154,7 +155,8 @@ def fit(labelled: DataFrame, shrinkage: float = SHRINKAGE) -> QualityModel:
             second[i, j] = second[j, i] = value
         moments[row["quality"]] = (row["n"], mean, second - np.outer(mean, mean))
     if not moments:
-        raise ValueError("no labelled documents to learn from")
+        unknown = ClassDensity(np.zeros(size), np.eye(size), 0.0)
+        return QualityModel(unknown, unknown)
     total = sum(n for n, _, _ in moments.values())
     shared = sum(n * np.diag(covariance) for n, _, covariance in moments.values()) / total
     either = next(iter(moments.values()))

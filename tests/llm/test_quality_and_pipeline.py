@@ -32,6 +32,9 @@ def test_odd_texts_have_scores(spark):
     assert {r.doc_id: r.score > 0.5 for r in scores if r.doc_id in (4, 5)} == {4: True, 5: False}
     one_class = quality_model.score_documents(documents, labels.where("quality = 1"), F.lit(True))
     assert all(r.score > 0.5 for r in one_class.collect())
+    unlabelled = quality_model.score_documents(documents, labels.limit(0), F.lit(True))
+    assert [r.score for r in unlabelled.collect()] == [0.5] * len(rows)
+    assert quality_model.score_documents(documents.limit(0), labels, F.lit(True)).count() == 0
 
 
 @pytest.fixture(scope="module")

@@ -95,6 +95,19 @@ def test_mix_follows_its_targets(spark):
     assert texts.columns == documents.columns
     words = texts.select("doc_id", mixing.count_words(F.col("text")).alias("n")).groupBy("doc_id").sum("n")
     assert {r[0]: r[1] for r in words.collect()} == {r.doc_id: r.taken for r in out if r.taken}
+    # At most two documents of each source are cut.
+    assert sum(r.size > 0 and r.taken % r.size > 0 for r in out) <= 2 * len(sizes)
+
+
+def test_rows_with_one_id_are_mixed_apart(spark):
+    rows = [(7, "a b c", "s", None, None), (7, "a b c", "s", None, None), (7, "d " * 50, "s", None, None)]
+    rows += [(None, "e f", "s", None, None), (None, None, "s", None, None)]
+    documents = spark.createDataFrame(rows, SCHEMA).withColumn("row", F.monotonically_increasing_id())
+    sized, spans = mixing.mix_sources(documents, key="row")
+    out = mixing.taken_words(sized, spans, key="row").collect()
+    assert sorted((r.size, r.taken) for r in out) == [(0, 0), (2, 2), (3, 3), (3, 3), (50, 50)]
+    texts = mixing.mixed_texts(documents, spans, key="row").collect()
+    assert sorted(r.text for r in texts) == sorted(r[1] for r in rows if r[1])
 
 
 def test_mix_of_nothing(spark):
