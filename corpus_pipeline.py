@@ -15,6 +15,9 @@ from marketframe.llm import mixing, near_duplicates, packing, quality_model, rep
 from marketframe.llm.tables import keep
 from marketframe.sources.tables import read_table
 
+# Tells rows apart in the source mix, since ids may repeat.
+ROW_NUMBER = "_row_number"
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that are too short or mostly repeat themselves.
@@ -33,16 +36,26 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each class of near-duplicates."""
-    classes = near_duplicates.similar_components(docs)
+    """Keeps the document with the smallest id of each class of near-duplicates.
+
+    Of rows that repeat an id and its text, one stays.
+    """
+    classes = keep(near_duplicates.similar_components(docs), "near-duplicate-classes")
     copies = classes.where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    repeated = classes.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id")
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes words of each source to its target: rows repeat or are cut as the mix says."""
-    _, spans = mixing.mix_sources(docs)
-    return mixing.mixed_texts(docs, spans)
+    """Takes words of each source to its target: documents go, stay or repeat.
+
+    One or two documents of a source may be cut where its share ends.
+    """
+    numbered = keep(docs.withColumn(ROW_NUMBER, F.monotonically_increasing_id()), "numbered-documents")
+    _, spans = mixing.mix_sources(numbered, key=ROW_NUMBER)
+    return mixing.mixed_texts(numbered, spans, key=ROW_NUMBER).select(*docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -64,3 +64,19 @@ def test_packed_ids_belong_to_the_mix(stages):
     most = packed.groupBy("sequence_id").agg(F.sum("length").alias("n"), F.max(F.col("offset") + F.col("length")).alias("end"))
     assert most.where("n > 2048 or n <> end").count() == 0
     assert packed.where(F.octet_length("ids") != 4 * F.col("length")).count() == 0
+
+
+def test_of_repeated_rows_one_stays(spark):
+    text = " ".join(f"word{i}" for i in range(30))
+    rows = [(1, text), (1, text), (1, "another text with the same id"), (2, text), (3, "a text of its own"), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.near_duplicate_removal(spark, docs, "").collect()
+    assert sorted(map(tuple, left)) == sorted([rows[0], *rows[2:3], *rows[4:]])
+
+
+def test_stages_pass_on_empty_tables(spark):
+    path = folder("odd")
+    docs = read_table(spark, path, "documents").limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = corpus_pipeline.keep(stage(spark, docs, path), "stage")
+        assert docs.count() == 0
