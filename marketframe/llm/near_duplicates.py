@@ -7,11 +7,14 @@ The join runs in four steps:
    are one from here on.
 2. Documents that share a band key may be similar. They are linked to the smallest
    one of the key, and the components of these links hold every similar pair.
-3. Inside a component, documents are ordered by set size and cut into tiles. A tile
+3. In a component larger than a tile, every document first meets a few pivots of
+   about its size. Their links join most of a large group of copies, and documents
+   that are joined need no comparison with each other.
+4. Inside a component, documents are ordered by set size and cut into tiles. A tile
    meets only tiles whose sizes can reach the similarity asked for. There, bitmaps
    of hashed shingles bound each overlap from above by counting bits, and only pairs
    within the bound have their sorted sets intersected.
-4. The links found this way give the final components.
+5. The links found this way give the final components.
 
 A pair at a similarity of 0.8 shares no band key with a probability below one in a
 hundred million; more similar pairs are safer still. All else is exact.
@@ -38,6 +41,8 @@ BANDS = 48
 ROWS = 5
 # Documents of a tile; two tiles and their sets are held at once.
 TILE = 1000
+# Documents of each size band of a large component that all of its like meet first.
+PIVOTS = 16
 
 _SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -169,50 +174,87 @@ def _candidates(described: DataFrame) -> DataFrame:
     return connected_components(met.select(F.col("doc_id").alias("a"), F.col("low").alias("b")))
 
 
-def _tiles(candidates: DataFrame, tile: int) -> DataFrame:
-    """``node, component, tile, first``: the tiles, or pairs of tiles, to compare.
+def _parts(large: DataFrame, tile: int, *keys: str) -> DataFrame:
+    """``keys, parts``: how many tiles the documents that share ``keys`` fill."""
+    return large.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / tile).cast("int").alias("parts"))
 
-    ``candidates`` has ``node, component, n_shingles``. Small components are gathered
-    in tiles by hash. A larger one is cut into size bands a quarter apart, so that
-    similar documents stand in the same or in neighbouring bands, and each band into
-    tiles by hash; ``first`` tells the documents of a pair's first tile.
-    """
-    members = candidates.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
-    counted = candidates.join(members, "component")
-    total = F.greatest(F.lit(1), F.ceil(F.lit(candidates.count() / tile)))
-    small = counted.where(F.col("members") <= tile).select(
+
+def _small_tiles(counted: DataFrame, tile: int) -> DataFrame:
+    """Components of at most ``tile`` documents, gathered in tiles by hash."""
+    total = F.greatest(F.lit(1), F.ceil(F.lit(counted.count() / tile)))
+    return counted.where(F.col("members") <= tile).select(
         "node",
         "component",
         F.concat(F.lit("s"), F.pmod(F.xxhash64("component"), total).cast("string")).alias("tile"),
         F.lit(True).alias("first"),
     )
 
-    band = F.floor(F.log(F.col("n_shingles").cast("double")) / F.log(F.lit(1.25))).cast("int")
-    large = counted.where(F.col("members") > tile).withColumn("band", band)
-    parts = large.groupBy("component", "band").agg(F.ceil(F.count(F.lit(1)) / tile).cast("int").alias("parts"))
-    beside = [
-        parts.select("component", (F.col("band") + step).alias("band"), F.lit(-step).alias("step"), "parts")
-        for step in (-1, 0, 1)
-    ]
-    beside = beside[0].union(beside[1]).union(beside[2])
-    own = parts.withColumnRenamed("parts", "own_parts")
+
+def _pivot_tiles(large: DataFrame, tile: int) -> DataFrame:
+    """Tiles of one size band's documents with the pivots of that band and the next ones.
+
+    ``large`` has ``node, component, band``. A band's pivots are the smallest ids of
+    its hash buckets. They come first in every tile, so only they are compared.
+    """
+    parts = _parts(large, tile, "component", "band")
+    name = F.concat_ws(".", F.lit("p"), "component", "band", "part").alias("tile")
+    members = large.join(parts, ["component", "band"]).withColumn(
+        "part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    )
+    bucket = F.pmod(F.xxhash64("node"), F.lit(PIVOTS)).alias("bucket")
+    pivots = (
+        large.groupBy("component", "band", bucket)
+        .agg(F.min("node").alias("node"))
+        .withColumn("band", F.explode(F.array(*[F.col("band") + step for step in (-1, 0, 1)])))
+        .join(parts, ["component", "band"])
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    )
+    return members.select("node", "component", name, F.lit(False).alias("first")).union(
+        pivots.select("node", "component", name, F.lit(True).alias("first"))
+    )
+
+
+def _mark_core(large: DataFrame, links: DataFrame) -> DataFrame:
+    """``large`` with ``core``: whether ``links`` join the document to the largest group
+    of its component."""
+    groups = connected_components(links).withColumnRenamed("component", "group")
+    grouped = large.join(groups, "node", "left")
+    sizes = grouped.where("group is not null").groupBy("component", "group").agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.groupBy("component").agg(F.max_by("group", F.struct("n", "group")).alias("largest"))
+    core = F.coalesce(F.col("group") == F.col("largest"), F.lit(False)).cast("int")
+    return grouped.join(largest, "component", "left").select("node", "component", "band", core.alias("core"))
+
+
+def _paired_tiles(large: DataFrame, tile: int) -> DataFrame:
+    """Pairs of tiles of large components; ``first`` tells a pair's first tile.
+
+    ``large`` has ``node, component, band, core``. Each band's documents are cut into
+    tiles by hash, those of the core apart, and meet the tiles of their own band and
+    the next ones. Two tiles of the core never meet, since links join them already.
+    """
+    parts = _parts(large, tile, "component", "band", "core")
+    beside = parts.select(
+        "component",
+        F.explode(F.array(*[F.lit(step) for step in (-1, 0, 1)])).alias("step"),
+        F.col("band").alias("other_band"),
+        F.col("core").alias("other_core"),
+        F.col("parts").alias("other_parts"),
+    ).withColumn("band", F.col("other_band") - F.col("step"))
     met = (
-        large.join(own, ["component", "band"])
-        .withColumn("mine", F.pmod(F.xxhash64("node"), F.col("own_parts")).cast("int"))
+        large.join(parts, ["component", "band", "core"])
+        .withColumn("mine", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
         .join(beside, ["component", "band"])
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .where(F.col("core") + F.col("other_core") < 2)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("other_parts") - 1)))
     )
-    here = F.struct(F.col("band").alias("b"), F.col("mine").alias("t"))
-    there = F.struct((F.col("band") + F.col("step")).alias("b"), F.col("other").alias("t"))
-    pair = [F.col("component"), F.least(here, there)["b"], F.least(here, there)["t"]]
-    pair += [F.greatest(here, there)["b"], F.greatest(here, there)["t"]]
-    return small.union(
-        met.select(
-            "node",
-            "component",
-            F.concat_ws(".", *[c.cast("string") for c in pair]).alias("tile"),
-            (here <= there).alias("first"),
-        )
+    here = F.struct(F.col("band").alias("b"), F.col("core").alias("c"), F.col("mine").alias("t"))
+    there = F.struct(F.col("other_band").alias("b"), F.col("other_core").alias("c"), F.col("other").alias("t"))
+    pair = [F.col("component"), *[end[k] for end in (F.least(here, there), F.greatest(here, there)) for k in "bct"]]
+    return met.select(
+        "node",
+        "component",
+        F.concat_ws(".", *[c.cast("string") for c in pair]).alias("tile"),
+        (here <= there).alias("first"),
     )
 
 
@@ -249,9 +291,21 @@ def similar_components(
     sole = described.join(copies, F.col("doc_id") == F.col("same"), "left_semi")
     candidates = keep(_candidates(sole), "candidates")
 
-    sized = candidates.join(described.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
-    links = _compare(documents, _tiles(sized, tile), shingle, percent)
-    joined = connected_components(links)
+    members = candidates.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
+    counted = candidates.join(members, "component")
+    # Size bands a quarter apart: similar documents stand in the same or in the next one.
+    band = F.floor(F.log(F.col("n_shingles").cast("double")) / F.log(F.lit(1.25))).cast("int")
+    large = keep(
+        counted.where(F.col("members") > tile)
+        .join(described.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
+        .select("node", "component", band.alias("band"))
+        .distinct(),
+        "large-components",
+    )
+    to_pivots = keep(_compare(documents, _pivot_tiles(large, tile), shingle, percent), "pivot-links")
+    marked = keep(_mark_core(large, to_pivots), "marked-components")
+    tiles = _small_tiles(counted, tile).union(_paired_tiles(marked, tile))
+    joined = connected_components(_compare(documents, tiles, shingle, percent).union(to_pivots))
     final = copies.join(joined, F.col("same") == F.col("node"), "left").select(
         "set_key", F.coalesce("component", "same").alias("component_id")
     )

@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marketframe.llm import near_duplicates as nd
 from marketframe.llm.components import connected_components
@@ -90,3 +91,17 @@ def test_components_of_a_long_chain(spark):
     chain = [(i, i + 1) for i in range(100, 160)] + [(5, 5), (7, 6), (6, 7), (6, 8)]
     found = dict(connected_components(spark.createDataFrame(chain, "a long, b long")).collect())
     assert found == {**{i: 100 for i in range(100, 161)}, 5: 5, 6: 6, 7: 6, 8: 6}
+
+
+def test_a_large_group_of_copies_needs_no_pairs_of_its_own(spark):
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(3000)]
+    base = rng.choices(words, k=200)
+    texts = [" ".join([*base[:i], "edit", *base[i + 1 :]]) for i in range(0, 200, 2)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    large = documents.select(F.col("doc_id").alias("node"), F.lit(0).alias("component"), F.lit(23).alias("band"))
+    links = nd._compare(documents, nd._pivot_tiles(large, 10), nd.SHINGLE, nd.PERCENT)
+    marked = nd._mark_core(large, links)
+    assert marked.where("core = 1").count() == len(texts)
+    assert nd._paired_tiles(marked, 10).count() == 0
+    assert {r.component_id for r in nd.similar_components(documents, tile=10).collect()} == {0}
