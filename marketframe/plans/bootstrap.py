@@ -12,7 +12,9 @@ from marketframe.operators.normalize import normalize_instruments, normalize_pri
 from marketframe.operators.timeseries import month_end_resample, monthly_panel, usable_observations
 from marketframe.plans.quality import run_quality_report
 from marketframe.plans.store import Workspace, append_load_log, load_entries, write_all
-from marketframe.schemas import MACRO_DATA_COLUMNS, STOCK_INFO_COLUMNS, STOCK_PRICE_COLUMNS
+from marketframe.schemas import MACRO_DATA_COLUMNS, STOCK_INFO_COLUMNS, STOCK_PRICE, STOCK_PRICE_COLUMNS
+from marketframe.sources.csv_cache import read_macro_cache
+from marketframe.sources.market_cache import read_market_cache
 from marketframe.sources.payloads import payload_observations
 
 MACRO_NOTE = "initial load"
@@ -46,19 +48,23 @@ def bootstrap_load(
     benchmark: str,
     threshold: float,
     run_time: _dt.datetime,
-    limit: int,
+    limit: int = 0,
     with_checks: bool = True,
 ) -> DataFrame:
     """Writes ``stock_price``, ``stock_info`` and ``macro_data`` from the landings.
 
-    ``tables`` holds ``bar_feed, instrument_feed, watchlist, macro_payloads`` and
-    ``load_log``. One log row is appended per loaded table (macro only when it has
+    ``tables`` holds ``bar_feed, instrument_feed, watchlist, load_log`` and either
+    ``macro_payloads`` or, with month-end values at hand, ``macro_data``. One log row is appended per loaded table (macro only when it has
     rows) and, with checks on, the stored findings are replaced. Returns one row
     per metric: the row counts of the written tables (``macro_rows`` absent when
     empty) and ``dq_<check>`` finding counts (absent for checks without findings).
     Rerunning on the same landings writes the same tables and metrics.
     """
     t = tables
+    if "macro_data" in t:
+        macro_rows = t["macro_data"]
+    else:
+        macro_rows = macro_panel_rows(t["macro_payloads"], limit, require_observations=False)
     written = write_all(
         ws,
         {
@@ -66,9 +72,7 @@ def bootstrap_load(
             "stock_info": normalize_instruments(t["instrument_feed"], t["watchlist"]).select(
                 *STOCK_INFO_COLUMNS
             ),
-            "macro_data": macro_panel_rows(
-                t["macro_payloads"], limit, require_observations=False
-            ).select(*MACRO_DATA_COLUMNS),
+            "macro_data": macro_rows.select(*MACRO_DATA_COLUMNS),
         },
     )
     prices, info, macro = written["stock_price"], written["stock_info"], written["macro_data"]
@@ -92,3 +96,36 @@ def bootstrap_load(
             )
         )
     return functools.reduce(DataFrame.unionByName, metrics)
+
+
+def load_from_cache(
+    ws: Workspace,
+    market_folder: str,
+    macro_path: str,
+    watchlist: DataFrame,
+    load_log: DataFrame,
+    benchmark: str,
+    threshold: float,
+    run_time: _dt.datetime,
+) -> DataFrame:
+    """The first load from cached CSV files alone; returns the written price table.
+
+    The index file's lines count as landed before those of the share file. An absent
+    macro file gives no macro rows and no log row for them.
+    """
+    cache = read_market_cache(ws.spark, market_folder)
+    landed = [
+        cache[name].withColumn("seq", F.struct(F.lit(place).alias("file"), "line"))
+        for place, name in enumerate(("index_bars", "share_bars"))
+    ]
+    unknown = F.lit(None).cast("string")
+    bars = landed[0].unionByName(landed[1]).withColumn("run_id", unknown).withColumn("origin", unknown)
+    tables = {
+        "bar_feed": bars,
+        "instrument_feed": cache["instruments"].withColumnRenamed("line", "seq"),
+        "watchlist": watchlist,
+        "load_log": load_log,
+        "macro_data": read_macro_cache(ws.spark, macro_path),
+    }
+    bootstrap_load(ws, tables, benchmark, threshold, run_time)
+    return ws.read("stock_price", STOCK_PRICE)

@@ -1,4 +1,4 @@
-"""Headered CSV caches: the price table, the wide macro panel and the market files.
+"""Headered CSV caches: the price table and the wide macro panel.
 
 CSV is the landing and fallback format of the pipeline. Values are written as
 Spark renders them (doubles round-trip exactly), dates as ``yyyy-MM-dd`` and
@@ -7,8 +7,6 @@ NULLs as empty fields; text keeps its spaces.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,21 +24,6 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# File names of the market cache: index bars, share bars, instrument records and
-# the download log.
-MARKET_CACHE_FILES = {
-    "index_bars": "hs300_index_daily.csv",
-    "share_bars": "stocks_daily_all.csv",
-    "instruments": "stock_basic_info.csv",
-    "download_log": "download_log.csv",
-}
-MARKET_CACHE_COLUMNS = {
-    "index_bars": ("date", "code", "open", "high", "low", "close", "volume"),
-    "share_bars": ("date", "code", "open", "high", "low", "close", "volume"),
-    "instruments": ("code", "code_name", "ipoDate", "industry", "latest_total_market_value"),
-    "download_log": ("code", "status", "attempts", "rows", "message"),
-}
-
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Writes ``df`` as headered CSV files under ``path``."""
@@ -62,17 +45,6 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
     )
 
 
-def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Reads headered CSV files as text columns, selected by header name."""
-    df = spark.read.options(**CSV_OPTIONS).csv(path)
-    if columns is None:
-        return df
-    present = set(df.columns)
-    return df.select(
-        *[F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in columns]
-    )
-
-
 def read_macro_cache(spark: SparkSession, path: str) -> DataFrame:
     """A cached wide macro CSV as long ``(date, series_id, value)`` rows.
 
@@ -93,17 +65,3 @@ def read_macro_cache(spark: SparkSession, path: str) -> DataFrame:
         *[parse_number(F.col(f"`{c}`")).alias(c) for c in wide.columns if c != "date"],
     )
     return unpivot_long(typed, "date")
-
-
-def write_market_cache(frames: dict[str, DataFrame], folder: str) -> None:
-    """Writes the market cache frames under their file names in ``folder``."""
-    for name, df in frames.items():
-        write_csv(df.select(*MARKET_CACHE_COLUMNS[name]), f"{folder}/{MARKET_CACHE_FILES[name]}")
-
-
-def read_market_cache(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The four market cache files as text columns selected by header name."""
-    return {
-        name: read_csv_text(spark, f"{folder}/{file}", MARKET_CACHE_COLUMNS[name])
-        for name, file in MARKET_CACHE_FILES.items()
-    }

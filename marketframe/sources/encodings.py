@@ -1,15 +1,12 @@
 """A folder of headered CSV files saved in different text encodings.
 
-Each file's encoding is chosen from its bytes: a UTF-8 byte-order mark, then
+Each file's encoding is chosen from its lines' bytes: a UTF-8 byte-order mark, then
 valid UTF-8 (both tested on the JVM), then a strict decode as GBK, GB18030 and
-finally Latin-1, which accepts any bytes. Only files that are not UTF-8 reach
-the Python decoder. Files are then read by Spark's CSV reader in groups of equal
-encoding and header, so within a group columns bind by position safely, and the
-groups are unioned by column name. Chinese text survives and no byte-order mark
-reaches a name or a value.
-
-The classification reads whole files (``binaryFile``); for very large files the
-caller should name the encoding and use :func:`read_csv_folder` directly.
+finally Latin-1, which accepts any bytes. Only the lines of files that are not UTF-8
+reach the Python decoder. No character of these encodings holds the byte of a line
+break, so lines can be judged apart and no file has to fit in memory. Files are then
+read by Spark's CSV reader in groups of equal encoding and header, so within a group
+columns bind by position safely, and the groups are unioned by column name.
 """
 
 from __future__ import annotations
@@ -23,7 +20,7 @@ from pyspark.sql import functions as F
 
 from marketframe.sources.csv_cache import CSV_OPTIONS
 
-BOM = b"\xef\xbb\xbf"
+BOM_BYTES = 3
 # Encodings tried in order for files that are not UTF-8.
 FALLBACK_ENCODINGS = ("gbk", "gb18030", "latin-1")
 # Spark's names for the encodings.
@@ -36,71 +33,97 @@ SPARK_CHARSETS = {
 }
 
 
-def _legacy_classifier(encodings: tuple[str, ...]):
-    """A Pandas UDF that strictly decodes file contents with each of ``encodings``
-    in turn and returns the first that succeeds with the file's first line.
+def _first_fitting(encodings: tuple[str, ...]):
+    """A Pandas UDF: the place in ``encodings`` of the first that decodes a line.
 
     It is built inside a function and uses only the standard library, so it is
     shipped to the Python workers by value.
     """
 
-    def classify(content: pd.Series) -> pd.DataFrame:
-        rows = []
-        for raw in content:
-            data = bytes(raw)
-            for encoding in encodings:
-                try:
-                    text = data.decode(encoding)
-                except UnicodeDecodeError:
-                    continue
-                rows.append((encoding, text.split("\n", 1)[0].rstrip("\r")))
-                break
-            else:
-                rows.append((None, None))
-        return pd.DataFrame(rows, columns=["encoding", "header"])
+    def fits(line: bytes) -> int:
+        for place, encoding in enumerate(encodings):
+            try:
+                bytes(line).decode(encoding)
+            except UnicodeDecodeError:
+                continue
+            return place
+        return len(encodings)
 
-    return F.pandas_udf(classify, "encoding string, header string")
+    def fitting(lines: pd.Series) -> pd.Series:
+        return lines.map(fits)
+
+    return F.pandas_udf(fitting, "int")
 
 
 def classify_files(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
-    """``(path, encoding, header)`` for every file under ``folder`` matching ``glob``."""
-    files = (
-        spark.read.format("binaryFile")
+    """``(path, encoding, header)`` of every file under ``folder`` matching ``glob``.
+
+    ``header`` is the first line's bytes. Files without any line are left out.
+    """
+    lines = (
+        spark.read.option("lineSep", "\n")
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "true")
-        .load(folder)
-        .select("path", "content")
+        .text(folder)
+        .select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_size").alias("size"),
+            F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("at"),
+            F.is_valid_utf8("value").alias("utf8"),
+            F.col("value").cast("binary").alias("line"),
+        )
+    )
+    files = lines.groupBy("path").agg(
+        F.bool_and("utf8").alias("utf8"),
+        F.min_by("line", "at").alias("header"),
+        (F.first("size") - F.sum(F.octet_length("line") + 1)).alias("unread"),
     )
-    has_bom = F.substring("content", 1, 3) == F.lit(bytearray(BOM))
-    utf8 = F.is_valid_utf8("content")
-    first_line = F.regexp_replace(
-        F.substring_index(F.decode("content", "UTF-8"), "\n", 1), r"(^\x{FEFF}|\r$)", ""
+    # The reader skips a byte-order mark, so its three bytes are in no line. A last line
+    # without a line break counts one byte too many.
+    has_bom = F.col("unread") >= BOM_BYTES - 1
+    legacy = files.where(~has_bom & ~F.col("utf8")).select("path")
+    # Each encoding reads all that those before it read, so the last one needed fits.
+    needed = (
+        lines.join(legacy, "path")
+        .select("path", _first_fitting(FALLBACK_ENCODINGS)("line").alias("place"))
+        .groupBy("path")
+        .agg(F.max("place").alias("place"))
     )
-    unicode_files = files.where(has_bom | utf8).select(
-        "path",
-        F.when(has_bom, "utf-8-sig").otherwise("utf-8").alias("encoding"),
-        first_line.alias("header"),
+    fallback = F.element_at(F.array(*map(F.lit, FALLBACK_ENCODINGS)), F.col("place") + 1)
+    return files.join(needed, "path", "left").select(
+        # The paths of file metadata are percent-encoded.
+        F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))).alias("path"),
+        F.when(has_bom, "utf-8-sig").when(F.col("utf8"), "utf-8").otherwise(fallback).alias("encoding"),
+        "header",
     )
-    legacy_files = files.where(~has_bom & ~utf8).select(
-        "path", _legacy_classifier(FALLBACK_ENCODINGS)("content").alias("_c")
-    ).select("path", "_c.encoding", "_c.header")
-    return unicode_files.unionByName(legacy_files)
 
 
 def read_csv_folder(
     spark: SparkSession, paths: Sequence[str], encoding: str, columns: Sequence[str]
 ) -> DataFrame:
-    """Headered CSV files of one encoding and one header, as text columns by name."""
+    """Headered CSV files of one encoding and one header, as text columns by name.
+
+    ``line`` orders the lines of a file, and files by their paths. A header without one
+    of ``columns`` is an error.
+    """
     df = (
         spark.read.options(**CSV_OPTIONS)
         .option("encoding", SPARK_CHARSETS[encoding])
         .csv(list(paths))
     )
-    df = df.toDF(*[c.lstrip("\ufeff") for c in df.columns])
-    present = set(df.columns)
+    named = {c.lstrip("\ufeff"): c for c in df.columns}
+    missing = [c for c in columns if c not in named]
+    if missing:
+        raise ValueError(f"{paths[0]} has no column {', '.join(missing)}")
+    line = F.struct(
+        F.col("_metadata.file_path"),
+        F.col("_metadata.file_block_start"),
+        F.monotonically_increasing_id().alias("number"),
+    )
     return df.select(
         F.lit(encoding).alias("encoding"),
-        *[F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in columns],
+        line.alias("line"),
+        *[F.col(f"`{named[c]}`").alias(c) for c in columns],
     )
 
 
@@ -109,9 +132,9 @@ def read_encoded_csvs(
 ) -> DataFrame:
     """All CSV files under ``folder``, each read in its own encoding.
 
-    Output: ``encoding`` plus ``columns`` as text, bound by header name.
-    Reading GBK needs ``spark.sql.legacy.javaCharsets``; it is switched on for
-    the session while the scans are planned and run.
+    Output: ``encoding``, ``line`` (see :func:`read_csv_folder`) and ``columns`` as
+    text, bound by header name. Reading GBK needs ``spark.sql.legacy.javaCharsets``,
+    which stays switched on for the session, since the result is read later.
     """
     groups = (
         classify_files(spark, folder, glob)

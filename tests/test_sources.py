@@ -43,7 +43,21 @@ def test_c8_each_file_is_read_in_its_own_encoding(spark):
     expected = sorted(tuple(None if v == "" else v for v in row) for row in ROWS)
     for rows in by_encoding.values():
         assert sorted(rows) == expected
-    assert all("\ufeff" not in (v or "") for r in out for v in r)
+    assert all("\ufeff" not in (r[c] or "") for r in out for c in COLUMNS)
+    with pytest.raises(ValueError, match="market_cap"):
+        encodings.read_encoded_csvs(spark, root, [*COLUMNS, "market_cap"])
+
+
+def test_encodings_of_files_and_the_order_of_their_lines(spark):
+    root = tempfile.mkdtemp(prefix="encoded +-")
+    # Texts made up for the test: one that only GB18030 holds, and one in Latin-1.
+    for name, text, encoding in (("a", "\U00020000", "gb18030"), ("b", "\xff\xff", "latin-1")):
+        _write(os.path.join(root, f"{name}.csv"), ["n", "text"], [[i, text] for i in range(50)], encoding)
+    out = encodings.read_encoded_csvs(spark, root, ["n", "text"])
+    assert {tuple(r) for r in out.select("encoding", "text").distinct().collect()} == {
+        ("gb18030", "\U00020000"), ("latin-1", "\xff\xff")
+    }
+    assert [int(r["n"]) for r in out.orderBy("line").collect()] == [*range(50), *range(50)]
 
 
 def test_payloads_without_observations_are_set_aside(spark):
