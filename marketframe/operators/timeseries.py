@@ -97,11 +97,19 @@ def unpivot_long(wide: DataFrame, id_column: str = "date") -> DataFrame:
             F.lit(None).cast("string").alias("series_id"),
             F.lit(None).cast("double").alias("value"),
         ).where(F.lit(False))
-    typed = wide.select(id_column, *[F.col(c).cast("double").alias(c) for c in series_columns])
+    # Columns are taken by position: names may hold dots or differ only in case.
+    places = [f"_{i}" for i in range(len(wide.columns))]
+    cells = [
+        F.struct(F.lit(name).alias("series_id"), F.col(place).cast("double").alias("value"))
+        for place, name in zip(places, wide.columns, strict=True)
+        if name != id_column
+    ]
+    date = F.col(places[wide.columns.index(id_column)]).alias("date")
     return (
-        typed.unpivot(id_column, series_columns, "series_id", "value")
+        wide.toDF(*places)
+        .select(date, F.explode(F.array(*cells)).alias("cell"))
+        .select("date", "cell.series_id", "cell.value")
         .where(F.col("value").isNotNull())
-        .select(F.col(id_column).alias("date"), "series_id", "value")
     )
 
 

@@ -60,8 +60,9 @@ def read_macro_cache(spark: SparkSession, path: str) -> DataFrame:
         raise
     if "date" not in wide.columns:
         raise ValueError(f"macro cache {path} has no date column")
-    typed = wide.select(
-        parse_date("date").alias("date"),
-        *[parse_number(F.col(f"`{c}`")).alias(c) for c in wide.columns if c != "date"],
-    )
+    names = wide.columns
+    places = [f"_{i}" for i in range(len(names))]
+    typed = wide.toDF(*places).select(
+        *[parse_date(p) if n == "date" else parse_number(p) for p, n in zip(places, names, strict=True)]
+    ).toDF(*names)
     return unpivot_long(typed, "date")

@@ -98,3 +98,12 @@ def test_macro_cache_needs_a_date_column_and_may_be_absent(spark):
 def test_unpivot_of_a_panel_without_series_is_empty(spark):
     wide = spark.createDataFrame([("2020-01-31",)], "date string")
     assert unpivot_long(wide, "date").count() == 0
+
+
+def test_series_names_may_hold_dots_or_differ_in_case(spark):
+    root = tempfile.mkdtemp(prefix="macro-cache-")
+    _write(os.path.join(root, "wide.csv"), ["date", "A.B", "gdp", "Gdp2"], [["2020-01-31", "1", "2", "3"]], "utf-8")
+    read = csv_cache.read_macro_cache(spark, os.path.join(root, "wide.csv"))
+    assert {r["series_id"]: r["value"] for r in read.collect()} == {"A.B": 1.0, "gdp": 2.0, "Gdp2": 3.0}
+    wide = spark.createDataFrame([("2020-01-31", 1.0, None, 3.0)], "date string, x double, X double, `x.y` double")
+    assert {tuple(r)[1:] for r in unpivot_long(wide).collect()} == {("x", 1.0), ("x.y", 3.0)}
