@@ -1,11 +1,13 @@
 """Mixing of sources to target weights by Sainte-Lague apportionment.
 
 The mix is cut into equal blocks of words. Sources win blocks by their highest
-quotients ``target / (2 n + 1)``, which gives whole quotas that follow the targets;
+quotients ``target / (2 n + 1)``, so that at any point their quotas follow the targets;
 the seats are dealt to the output shards in the order they are won. Each source's
 documents, laid end to end in a seeded order, are cut into blocks of the same length,
 and its seats take these in turn from a seeded one on: every block once before any is
-repeated. What a source gives is then a random set of documents, all of them whole
+repeated. A source's last seat takes only the part of its block that is missing to the
+target, so every source meets its target to the word, however small it is beside a
+block. What a source gives is then a random set of documents, all of them whole
 but for the two where the taking starts and ends.
 
 Everything runs on per-source and per-block tables whose sizes are set by the
@@ -71,28 +73,35 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeats: int)
     return ranked.select("source", "source_size", F.least("_limit", share).alias("target"))
 
 
-def apportion(targets: DataFrame, shards: int) -> DataFrame:
-    """``targets`` with ``turn, shard``: one row per block a source wins, ``turn`` from 0.
+def apportion(targets: DataFrame, max_repeats: int, shards: int) -> DataFrame:
+    """``source, block, words, shard``: one row per seat a source wins.
 
-    ``targets`` has ``source, target`` and in each row ``blocks``, the number to win.
+    The seat takes the first ``words`` words of the source's block ``block``.
+    ``targets`` has ``source, source_size, target`` and in each row ``block_words``, the
+    length of a block, and ``start``, the source's block to begin with.
 
-    A source can win no more than about its share, so only that many of its
-    quotients are compared. Ties go to the source first by name.
+    A source wins seats until they hold its target, rounded to whole words. Ties go to
+    the source first by name.
     """
-    likely = F.ceil(F.col("target") / F.col("_total") * F.col("blocks")).cast("int") + 2
-    quotients = (
-        targets.where("target > 0")
-        .withColumn("_total", F.sum("target").over(Window.partitionBy()))
-        .withColumn("turn", F.explode(F.sequence(F.lit(0), likely)))
-        .withColumn("_quotient", F.col("target") / (2 * F.col("turn") + 1))
+    own_blocks = F.ceil(F.col("source_size") / F.col("block_words"))
+    place = F.col("start") + F.col("turn")
+    # Each round of a source's blocks passes its last one, which may be short.
+    short = own_blocks * F.col("block_words") - F.col("source_size")
+    before = F.col("turn") * F.col("block_words") - F.floor(place / own_blocks) * short
+    block = place % own_blocks
+    length = F.least(F.col("block_words"), F.col("source_size") - block * F.col("block_words"))
+    # Short blocks cost at most one more seat a round.
+    likely = F.ceil(F.col("target") / F.col("block_words")) + max_repeats
+    seats = (
+        targets.withColumn("turn", F.explode(F.sequence(F.lit(0).cast("long"), likely)))
+        .withColumn("words", F.least(length, F.round("target").cast("long") - before))
+        .where("words > 0")
     )
-    order = Window.orderBy(F.desc("_quotient"), F.col("source").asc_nulls_last(), "turn")
-    return (
-        quotients.withColumn("_rank", F.row_number().over(order))
-        .where(F.col("_rank") <= F.col("blocks"))
-        .withColumn("shard", ((F.col("_rank") - 1) % shards).cast("int"))
-        .drop("_total", "_quotient", "_rank")
+    order = Window.orderBy(
+        F.desc(F.col("target") / (2 * F.col("turn") + 1)), F.col("source").asc_nulls_last(), "turn"
     )
+    shard = ((F.row_number().over(order) - 1) % shards).cast("int")
+    return seats.select("source", block.alias("block"), "words", shard.alias("shard"))
 
 
 def _lay_out(sized: DataFrame, key: str, seed: int) -> DataFrame:
@@ -134,36 +143,30 @@ def mix_sources(
     names = dict.fromkeys([key, "doc_id", "source"])
     sized = keep(documents.select(*names, count_words(F.col("text")).alias("size")), "mix-sizes")
     targets = source_targets(sized, weights, max_repeats)
-    words = sized.groupBy().agg(F.sum("size").alias("_all"))
-    length = F.greatest(F.lit(1), F.ceil(F.col("_all") / blocks)).cast("long")
-    block = words.select(length.alias("block_words"), F.round(F.col("_all") / length).cast("int").alias("blocks"))
-
-    # A source's turns go round its blocks. The last seat may exceed the source's limit
-    # by part of a block, and is then left empty.
-    own = targets.crossJoin(F.broadcast(block)).withColumn(
-        "own_blocks", F.ceil(F.col("source_size") / F.col("block_words")).cast("int")
-    )
-    start = F.pmod(F.xxhash64("source", F.lit(seed)), F.col("own_blocks"))
-    chosen = keep(
-        apportion(own, shards)
-        .where(F.col("turn") < F.col("own_blocks") * max_repeats)
-        .select(
-            F.col("source").alias("_source"),
-            ((start + F.col("turn")) % F.col("own_blocks")).cast("int").alias("_block"),
-            "shard",
-        ),
-        "mix-blocks",
+    length = F.greatest(F.lit(1), F.ceil(F.sum("size") / blocks)).cast("long")
+    block = sized.groupBy().agg(length.alias("block_words"))
+
+    own_blocks = F.ceil(F.col("source_size") / F.col("block_words"))
+    own = (
+        targets.where("target > 0")
+        .crossJoin(F.broadcast(block))
+        .withColumn("start", F.pmod(F.xxhash64("source", F.lit(seed)), own_blocks))
     )
+    seats = apportion(own, max_repeats, shards).withColumnsRenamed({"source": "_source", "block": "_block"})
+    chosen = keep(seats, "mix-blocks")
 
     laid = _lay_out(sized.where("size > 0"), key, seed).crossJoin(F.broadcast(block))
-    first = F.floor(F.col("first") / F.col("block_words")).cast("int")
-    last = F.floor((F.col("first") + F.col("size") - 1) / F.col("block_words")).cast("int")
+    first = F.floor(F.col("first") / F.col("block_words"))
+    last = F.floor((F.col("first") + F.col("size") - 1) / F.col("block_words"))
     parts = laid.withColumn("block", F.explode(F.sequence(first, last)))
-    begin = F.greatest(F.col("first"), F.col("block") * F.col("block_words"))
-    end = F.least(F.col("first") + F.col("size"), (F.col("block") + 1) * F.col("block_words"))
-    spans = parts.join(
-        chosen, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block"))
-    ).select(key, (begin - F.col("first")).alias("start"), (end - begin).alias("length"), "shard")
+    from_block = F.col("block") * F.col("block_words")
+    begin = F.greatest(F.col("first"), from_block)
+    end = F.least(F.col("first") + F.col("size"), from_block + F.col("words"))
+    spans = (
+        parts.join(chosen, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")))
+        .where(begin < end)
+        .select(key, (begin - F.col("first")).alias("start"), (end - begin).alias("length"), "shard")
+    )
 
     named = targets.withColumnRenamed("source", "_source")
     whole = sized.join(named, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")

@@ -99,6 +99,24 @@ def test_mix_follows_its_targets(spark):
     assert sum(r.size > 0 and r.taken % r.size > 0 for r in out) <= 2 * len(sizes)
 
 
+def test_sources_smaller_than_a_block_meet_their_targets(spark):
+    sizes = {"a": 60_000, "b": 7, "c": 130, "d": 1100, "e": 2500, None: 40}
+    rows = [(i, "word " * 10, "a", None, None) for i in range(6000)]
+    for source, size in list(sizes.items())[1:]:
+        rows += [(len(rows) + i, "word", source, None, None) for i in range(size)]
+    documents = spark.createDataFrame(rows, SCHEMA)
+    # Blocks of about a thousand words.
+    sized, spans = mixing.mix_sources(documents, blocks=64)
+    taken = mixing.taken_words(sized, spans)
+    found = {r[0]: r[1] for r in taken.groupBy("source").agg(F.sum("taken")).collect()}
+    target = plain_targets(sizes, mixing.WEIGHTS, 3)
+    assert target["b"] == 21
+    for source, wanted in target.items():
+        assert abs(found[source] - wanted) <= 0.5
+    assert taken.where("taken > 3 * size").count() == 0
+    assert {r.shard for r in spans.select("shard").distinct().collect()} == set(range(8))
+
+
 def test_rows_with_one_id_are_mixed_apart(spark):
     rows = [(7, "a b c", "s", None, None), (7, "a b c", "s", None, None), (7, "d " * 50, "s", None, None)]
     rows += [(None, "e f", "s", None, None), (None, None, "s", None, None)]
