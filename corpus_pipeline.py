@@ -49,13 +49,11 @@ def near_duplicate_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes words of each source to its target: documents go, stay or repeat.
-
-    One or two documents of a source may be cut where its share ends.
-    """
+    """Takes documents of each source to its target: whole ones go, stay or repeat."""
     numbered = keep(docs.withColumn(ROW_NUMBER, F.monotonically_increasing_id()), "numbered-documents")
-    _, spans = mixing.mix_sources(numbered, key=ROW_NUMBER)
-    return mixing.mixed_texts(numbered, spans, key=ROW_NUMBER).select(*docs.columns)
+    copies = mixing.whole_copies(*mixing.mix_sources(numbered, key=ROW_NUMBER), key=ROW_NUMBER)
+    turns = copies.select(ROW_NUMBER, F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    return numbered.join(turns, ROW_NUMBER).select(*docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -179,6 +179,34 @@ def taken_words(sized: DataFrame, spans: DataFrame, key: str = "doc_id") -> Data
     return sized.join(taken, key, "left").withColumn("taken", F.coalesce("taken", F.lit(0)))
 
 
+def whole_copies(sized: DataFrame, spans: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``key, copies``: how often each document is taken when none is cut.
+
+    The one or two documents of a source that ``spans`` cut are taken whole or left, by
+    whichever brings the source nearest to its target. A source of which anything is
+    taken keeps at least one document. Documents without copies are left out.
+    """
+    taken = taken_words(sized, spans, key).where("taken > 0")
+    taken = taken.select("source", key, "size", F.floor(F.col("taken") / F.col("size")).alias("copies"), "taken")
+    whole = F.col("copies") * F.col("size")
+    cut = F.when(F.col("taken") > whole, F.struct("size", F.col(key).alias("key")))
+    sources = taken.groupBy("source").agg(
+        F.sum(whole).alias("whole"), F.sum("taken").alias("taken"), F.array_sort(F.collect_list(cut)).alias("cut")
+    )
+
+    def words(documents: Column) -> Column:
+        return F.aggregate(documents, F.col("whole"), lambda n, document: n + document["size"])
+
+    choices = F.array(F.slice("cut", 1, 0), F.slice("cut", 1, 1), F.slice("cut", 2, 1), F.col("cut"))
+    ranked = F.transform(
+        F.filter(choices, lambda c: words(c) > 0),
+        lambda c: F.struct(F.abs(words(c) - F.col("taken")).alias("off"), c.alias("documents")),
+    )
+    added = sources.select(F.explode(F.array_min(ranked)["documents"]["key"]).alias(key), F.lit(1).alias("added"))
+    copies = F.col("copies") + F.coalesce("added", F.lit(0))
+    return taken.join(added, key, "left").select(key, copies.alias("copies")).where("copies > 0")
+
+
 def covered_runs(words: int, spans: Sequence[tuple[int, int]]) -> Iterator[tuple[int, int]]:
     """``(start, end)`` of the runs of words that ``spans`` take, once per repeat.
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from marketframe.llm import quality_model
+from marketframe.llm import mixing, quality_model
 from marketframe.llm.jobs import quality_scores
 from marketframe.sources.tables import read_table
 from tests.conftest import folder
@@ -74,6 +74,21 @@ def test_of_repeated_rows_one_stays(spark):
     assert sorted(map(tuple, left)) == sorted([rows[0], *rows[2:3], *rows[4:]])
 
 
+def test_the_mix_cuts_no_text(spark):
+    sizes = {"a": [400, 30, 20, 900], "b": [50] * 9, "c": [5000], "d": [3, 4]}
+    rows = [(i, f"{s}{i} " * n, s) for s, counts in sizes.items() for i, n in enumerate(counts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = [tuple(r) for r in corpus_pipeline.source_mix(spark, docs, "").collect()]
+    assert set(mixed) <= set(rows)
+    sized, _ = mixing.mix_sources(docs)
+    targets = {r.source: r.target for r in sized.select("source", "target").distinct().collect()}
+    for source, counts in sizes.items():
+        words = sum(len(text.split()) for _, text, s in mixed if s == source)
+        # A single document is never left out, and else the nearest choice is off by half of one at most.
+        assert words > 0
+        assert len(counts) == 1 or abs(words - targets[source]) <= max(counts) / 2 + 1
+
+
 def test_stages_pass_on_empty_tables(spark):
     path = folder("odd")
     docs = read_table(spark, path, "documents").limit(0)
