@@ -15,7 +15,7 @@ from marketframe.llm import mixing, near_duplicates, packing, quality_model, rep
 from marketframe.llm.tables import keep
 from marketframe.sources.tables import read_table
 
-# Tells rows apart in the source mix, since ids may repeat.
+# Tells rows apart, since ids may repeat or be null.
 ROW_NUMBER = "_row_number"
 
 
@@ -29,28 +29,43 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that the labelled ones show to be of low quality."""
-    labels = read_table(spark, sf_dir, "labels")
-    scores = quality_model.score_documents(docs, labels, F.lit(True))
-    return docs.join(scores.where("score < 0.5").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Drops documents that the labelled ones show to be of low quality.
+
+    Each row is judged by its own text, whatever its id.
+    """
+    model = quality_model.fit_texts(docs, read_table(spark, sf_dir, "labels"))
+    return docs.where(quality_model.text_score(F.col("text"), model) >= 0.5)
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    return keep(docs.withColumn(ROW_NUMBER, F.monotonically_increasing_id()), "numbered-documents")
 
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each class of near-duplicates.
 
+    Rows are compared by their texts alone, so ids may repeat or be null; null comes last.
     Of rows that repeat an id and its text, one stays.
     """
-    classes = keep(near_duplicates.similar_components(docs), "near-duplicate-classes")
-    copies = classes.where("component_id <> doc_id").select("doc_id")
-    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
-    repeated = classes.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id")
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
+    numbered = _numbered(docs)
+    texts = numbered.select(F.col(ROW_NUMBER).alias("doc_id"), "text")
+    classes = near_duplicates.similar_components(texts).select(F.col("doc_id").alias(ROW_NUMBER), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW_NUMBER)
+    # Texts without words are in no class with others and repeat only under the same id.
+    has_words = F.coalesce(F.col("text").rlike(mixing.WORD_PATTERN), F.lit(False))
+    first = (
+        numbered.select(ROW_NUMBER, "doc_id", F.when(~has_words, F.struct("doc_id", "text")).alias("blank"))
+        .join(classes, ROW_NUMBER)
+        .groupBy(F.when(F.col("blank").isNull(), F.col("component_id")), "blank")
+        .agg(F.min(order).alias("first"))
+    )
+    kept = first.select(F.col("first")[ROW_NUMBER].alias(ROW_NUMBER))
+    return numbered.join(kept, ROW_NUMBER, "left_semi").select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Takes documents of each source to its target: whole ones go, stay or repeat."""
-    numbered = keep(docs.withColumn(ROW_NUMBER, F.monotonically_increasing_id()), "numbered-documents")
+    numbered = _numbered(docs)
     copies = mixing.whole_copies(*mixing.mix_sources(numbered, key=ROW_NUMBER), key=ROW_NUMBER)
     turns = copies.select(ROW_NUMBER, F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
     return numbered.join(turns, ROW_NUMBER).select(*docs.columns)

@@ -171,6 +171,24 @@ def fit(labelled: DataFrame, shrinkage: float = SHRINKAGE) -> QualityModel:
     return QualityModel(density(0), density(1))
 
 
+def fit_texts(documents: DataFrame, labels: DataFrame) -> QualityModel:
+    """The model from the texts of ``documents`` that ``labels`` (``doc_id, quality``) name."""
+    labels = labels.select("doc_id", "quality")
+    return fit(describe(documents.join(labels, "doc_id", "left_semi")).join(labels, "doc_id"))
+
+
+def text_score(text: Column, model: QualityModel) -> Column:
+    """The score of a text itself, so that rows need no id; null counts as empty."""
+
+    @F.arrow_udf("double")
+    def scored(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
+        scores = [model.score(document_statistics(part.column("text"))) for part in slices([batch], "text")]
+        return pa.array(np.concatenate([np.empty(0), *scores]))
+
+    return scored(text)
+
+
 def score_documents(documents: DataFrame, labels: DataFrame, learn_from: Column) -> DataFrame:
     """``doc_id`` and ``score`` of every document, learned from ``labels``.
 

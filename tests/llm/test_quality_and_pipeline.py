@@ -74,6 +74,23 @@ def test_of_repeated_rows_one_stays(spark):
     assert sorted(map(tuple, left)) == sorted([rows[0], *rows[2:3], *rows[4:]])
 
 
+def test_rows_that_share_an_id_are_judged_apart(spark):
+    path = folder("sf0.01")
+    docs = read_table(spark, path, "documents")
+    scores = quality_scores(spark, path).join(docs, "doc_id").where("text is not null")
+    low, high = (scores.orderBy(order).select("text").first()[0] for order in (F.col("score"), F.desc("score")))
+    copy = " ".join(f"word{i}" for i in range(30))
+    columns = docs.select("doc_id", "text")
+    odd = spark.createDataFrame([(-1, low), (-1, high), (None, low), (None, high)], columns.schema)
+    left = corpus_pipeline.quality_classifier(spark, columns.unionByName(odd), path)
+    found = left.where("doc_id is null or doc_id = -1").collect()
+    assert sorted(map(tuple, found), key=str) == [(-1, high), (None, high)]
+
+    rows = [(1, copy), (2, copy), (2, "a text of its own"), (None, copy), (None, "one more text"), (3, " "), (3, " ")]
+    left = corpus_pipeline.near_duplicate_removal(spark, spark.createDataFrame(rows, columns.schema), "")
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([rows[0], rows[2], *rows[4:6]], key=str)
+
+
 def test_the_mix_cuts_no_text(spark):
     sizes = {"a": [400, 30, 20, 900], "b": [50] * 9, "c": [5000], "d": [3, 4]}
     rows = [(i, f"{s}{i} " * n, s) for s, counts in sizes.items() for i, n in enumerate(counts)]
