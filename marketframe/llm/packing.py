@@ -33,6 +33,8 @@ MAX_GAP = 0.02
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
+# The token the vocabulary adds to its ranks, numbered after them.
+ADDED_TOKEN = "<|endoftext|>"
 _NUMBER_BUCKETS = 256
 
 
@@ -42,18 +44,24 @@ def default_ranks() -> str:
 
 
 def load_encoding(ranks_path: str) -> tiktoken.Encoding:
-    """The encoding of a rank file; strings of special tokens are ordinary text."""
+    """The encoding of a rank file and :data:`ADDED_TOKEN`."""
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding(
-        os.path.basename(ranks_path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        os.path.basename(ranks_path),
+        pat_str=SPLIT_PATTERN,
+        mergeable_ranks=ranks,
+        special_tokens={ADDED_TOKEN: len(ranks)},
     )
 
 
 def encode_texts(batch: pa.RecordBatch, encoding: tiktoken.Encoding, end_id: int) -> Iterator[np.ndarray]:
-    """The ids of each text of a batch, ``end_id`` last; null counts as empty."""
+    """The ids of each text of a batch, ``end_id`` last; null counts as empty.
+
+    Where a text spells out the added token, it has that token's id.
+    """
     for text in batch.column("text"):
-        ids = encoding.encode_ordinary(text.as_py() or "")
+        ids = encoding.encode(text.as_py() or "", allowed_special="all")
         ids.append(end_id)
         yield np.array(ids, np.uint32)
 

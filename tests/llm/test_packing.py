@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from marketframe.llm import packing
@@ -12,11 +13,12 @@ from marketframe.llm import packing
 
 def test_ids_equal_those_of_the_json_vocabulary():
     full = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    full.encode_special_tokens = True
     encoding = packing.load_encoding(packing.default_ranks())
     texts = ["", " ", "it's  two\n\n lines \t", "Größe 東京 🙂  x", "<|endoftext|> !!??", "a" * 3000, "1234 5,6"]
-    for text in texts:
-        assert encoding.encode_ordinary(text) == full.encode(text, add_special_tokens=False).ids, text
+    texts += ["one <|endoftext|>  two<|endoftext|><|endoftext|>\n", "<|endoftext |> <|ENDOFTEXT|>"]
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    for text, ids in zip(texts, packing.encode_texts(batch, encoding, 1), strict=True):
+        assert ids.tolist() == [*full.encode(text, add_special_tokens=False).ids, 1], text
 
 
 def test_cuts_cover_a_document_and_leave_small_gaps():
