@@ -25,6 +25,8 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 RECORD_SCHEMA = """record_id long, record_type string, target_uri string, record_date string,
 payload_digest string, refers_to long, payload_bytes long, payload binary"""
 
+# Begins the name of a record that has an id.
+_NUMBERED = "urn:x-record:"
 # Parsed records are handed to Spark in batches of about this many payload bytes.
 _BATCH_BYTES = 16 << 20
 
@@ -50,8 +52,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     ``records`` has ``record_id long``, ``target_uri string`` and ``payload binary``;
     other columns are dropped. Of the records with equal payloads the one with the
     smallest id is the response and the others revisit it. A null payload counts as
-    empty; records that share the smallest id are all responses; an empty table
-    gives an empty table.
+    empty; records that share the smallest id are all responses; a null id comes after
+    all others, so records are responses too where no equal payload has an id; an empty
+    table gives an empty table.
 
     Only ids and digests are grouped, with partial minima before the shuffle. The
     join back is a plain equi-join, which adaptive execution splits when one
@@ -62,7 +65,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         "record_id", "target_uri", payload.alias("payload"), F.sha1(payload).alias("_sha1")
     )
     first = hashed.groupBy("_sha1").agg(F.min("record_id").alias("_first"))
-    is_revisit = F.col("record_id") != F.col("_first")
+    is_revisit = ~F.col("record_id").eqNullSafe(F.col("_first"))
     return hashed.join(first, "_sha1", "left").select(
         "record_id",
         "target_uri",
@@ -74,8 +77,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     )
 
 
-def _record_uri(record_id: Column) -> Column:
-    return F.concat(F.lit("<urn:x-record:"), record_id.cast("string"), F.lit(">"))
+def _record_urn(record_id: Column) -> Column:
+    return F.concat(F.lit(_NUMBERED), record_id.cast("string"))
 
 
 def _field(name: str, value: Column) -> Column:
@@ -88,10 +91,14 @@ def write_archives(resolved: DataFrame, path: str, written_at: dt.datetime) -> N
     A response holds the HTTP header and the payload; a revisit holds only the HTTP
     header, whose ``Content-Length`` still tells the payload's size. White space in
     a target address is percent-encoded, and a record without one is addressed by
-    its own id.
+    its own id. A record whose id is null is named by a random UUID, which reads back
+    as null.
     """
+    named = resolved.withColumn(
+        "_urn", F.coalesce(_record_urn(F.col("record_id")), F.concat(F.lit("urn:uuid:"), F.expr("uuid()")))
+    )
     is_revisit = F.col("record_type") == "revisit"
-    address = F.coalesce(F.col("target_uri"), F.concat(F.lit("urn:x-record:"), F.col("record_id").cast("string")))
+    address = F.coalesce("target_uri", "_urn")
     for character, code in ((" ", "%20"), ("\t", "%09"), ("\r", "%0D"), ("\n", "%0A")):
         address = F.replace(address, F.lit(character), F.lit(code))
     http = F.concat(
@@ -103,14 +110,14 @@ def write_archives(resolved: DataFrame, path: str, written_at: dt.datetime) -> N
     header = F.concat(
         F.lit("WARC/1.1\r\n"),
         _field("WARC-Type", F.col("record_type")),
-        _field("WARC-Record-ID", _record_uri(F.col("record_id"))),
+        _field("WARC-Record-ID", F.concat(F.lit("<"), F.col("_urn"), F.lit(">"))),
         _field("WARC-Date", F.lit(written_at.strftime("%Y-%m-%dT%H:%M:%SZ"))),
         _field("WARC-Target-URI", address),
         _field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("payload_digest"))),
         F.when(
             is_revisit,
             F.concat(
-                _field("WARC-Refers-To", _record_uri(F.col("refers_to"))),
+                _field("WARC-Refers-To", F.concat(F.lit("<"), _record_urn(F.col("refers_to")), F.lit(">"))),
                 _field("WARC-Profile", F.lit(REVISIT_PROFILE)),
             ),
         ).otherwise(""),
@@ -119,7 +126,7 @@ def write_archives(resolved: DataFrame, path: str, written_at: dt.datetime) -> N
         F.lit("\r\n"),
     )
     record = F.concat(F.encode(header, "UTF-8"), F.encode(http, "UTF-8"), body)
-    lines = resolved.select(record.cast("string").alias("value"))
+    lines = named.select(record.cast("string").alias("value"))
     lines.write.option("lineSep", RECORD_END).option("compression", "gzip").text(path)
 
 
@@ -129,7 +136,8 @@ def _fields(block: bytes) -> dict[str, str]:
 
 
 def _record_number(uri: str | None) -> int | None:
-    return int(uri.strip("<>").rpartition(":")[2]) if uri else None
+    urn = (uri or "").strip("<>")
+    return int(urn.removeprefix(_NUMBERED)) if urn.startswith(_NUMBERED) else None
 
 
 def parse_records(pieces: Iterator[bytes]) -> Iterator[tuple[bytes, bytes]]:

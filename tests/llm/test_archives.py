@@ -48,6 +48,22 @@ def test_archives_restore_every_record(spark):
         assert address is None or row.target_uri == f"http://x.test/a%20b%0D%0A{90 - number}"
 
 
+def test_records_without_an_id_are_kept(spark):
+    rows = [(None, None, b"a", None), (None, "http://x.test/", b"b", None), (None, None, b"b", None), (5, None, b"a", None)]
+    path = new_workspace(spark, "archives")
+    resolved = archives.resolve_revisits(spark.createDataFrame(rows, SCHEMA))
+    archives.write_archives(resolved, path, dt.datetime(2025, 1, 2))
+    found = archives.read_archives(spark, path).collect()
+    kinds = [(r.record_id, r.record_type, r.refers_to, r.payload and bytes(r.payload)) for r in found]
+    assert sorted(kinds, key=str) == [
+        (5, "response", None, b"a"),
+        (None, "response", None, b"b"),
+        (None, "response", None, b"b"),
+        (None, "revisit", 5, None),
+    ]
+    assert len({r.target_uri for r in found}) == 4
+
+
 def test_empty_table_and_repeated_ids(spark):
     records = spark.createDataFrame([(1, None, b"a", None), (1, None, b"a", None)], SCHEMA)
     kinds = [r.record_type for r in archives.resolve_revisits(records).collect()]
