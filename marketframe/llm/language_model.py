@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from marketframe.llm.words import find_words, mix, slices
 
-ORDER = 2
+ORDER = 3
 STRENGTH = 8.0
 FLOOR = 0.1
 BLOCK_BYTES = 12 << 20

@@ -75,3 +75,10 @@ def test_packed_keys_come_back():
     keys = np.sort(np.random.default_rng(1).integers(0, 2**63, 1000).astype(np.uint64) * np.uint64(2))
     assert (lm.unpack_keys(lm.pack_keys(keys)) == keys).all()
     assert len(lm.unpack_keys(lm.pack_keys(keys[:0]))) == 0
+
+
+def test_two_words_of_context_count(spark):
+    rows = [(i, "a b c" if i % 2 else "x b d") for i in range(40)] + [(40, "a b c"), (41, "a b d")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in lm.score_documents(documents, F.col("doc_id") < 40).collect()}
+    assert scores[40] > scores[41] + 0.1
