@@ -18,6 +18,7 @@ from marketframe.llm import (
     near_duplicates,
     nearest,
     packing,
+    periodic,
     quality_model,
     repetition,
     sharding,
@@ -26,6 +27,9 @@ from marketframe.session import new_workspace
 from marketframe.sources.tables import read_table
 
 
+LONGEST_RUN = "struct<length: bigint, before: bigint, short: bigint>"
+
+
 def _remainder(divisor: int) -> Column:
     """A document's CRC-32 modulo ``divisor``, by which documents are held out."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
@@ -122,3 +126,25 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches of every hundredth embedding among all others."""
     embeddings = read_table(spark, folder, "embeddings")
     return nearest.top_k(embeddings, F.col("vec_id") % 100 == 0, k=10)
+
+
+def periodic_run_digests(documents: DataFrame) -> DataFrame:
+    """Every document's number of periodic runs, its longest one, and checksums of all
+    runs and of the text without their repeats."""
+    found = periodic.periodic_runs(documents, ["doc_id"])
+    # The greatest length first, then the smallest start and period.
+    longest = F.array_max(
+        F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"]).cast(LONGEST_RUN))
+    )
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    listed = F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.before")).alias("start"),
+        "longest.length",
+        (-F.col("longest.short")).alias("period"),
+        F.expr("1000 * longest.length div -longest.short").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
