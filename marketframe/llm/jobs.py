@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketframe.llm import (
     archives,
+    chat,
     language_model,
     mixing,
     near_duplicates,
@@ -148,3 +149,23 @@ def periodic_run_digests(documents: DataFrame) -> DataFrame:
         F.sha2(listed, 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Every formatted conversation's turns and learned text, as sizes and checksums."""
+    formatted = chat.format_conversations(turns)
+    read = formatted.select(
+        "conv_id",
+        F.length("formatted").cast("long").alias("formatted_chars"),
+        chat.read_turns(F.col("formatted")).alias("turns"),
+        chat.masked_text(F.col("formatted"), F.col("loss_spans")).alias("learned"),
+    )
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
