@@ -16,7 +16,7 @@ from marketframe.operators import fetchlog, incremental, normalize, ordering, qu
 from marketframe.operators import returns, risk, studies, timeseries
 from marketframe.plans import analysis as analysis_plan
 from marketframe.plans import bootstrap as bootstrap_plan
-from marketframe.plans import exports
+from marketframe.plans import download, exports
 from marketframe.plans import refresh as refresh_plan
 from marketframe.plans.quality import run_quality_report
 from marketframe import schemas
@@ -497,13 +497,17 @@ def source_fallback(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resultset_to_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The bars of all successful vendor answers, one row per line, by field name."""
-    answers = _t(spark, folder, "vendor_results").where("request = 'k_data'")
-    return resultsets.resultset_rows(
-        answers.withColumnRenamed("code", "asked_code"),
-        ("date", "code", "open", "high", "low", "close", "volume"),
-        keep=["result_id", "run_id", "asked_code"],
+    """The rows of all successful vendor answers, each value under its field's name."""
+    return resultsets.resultset_rows(_t(spark, folder, "vendor_results"))
+
+
+def vendor_download(spark: SparkSession, folder: str) -> DataFrame:
+    """The market cache files written from the vendor's answers, read back."""
+    cache = new_workspace(spark, "vendor_download")
+    download.download_market(
+        _t(spark, folder, "vendor_results"), _t(spark, folder, "fetch_attempts"), P.BENCHMARK, cache
     )
+    return download.cached_records(spark, cache)
 
 
 def instrument_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -824,6 +828,7 @@ SELECT (SELECT coalesce(max(id), 0) FROM load_log) + ord, {_STAMP}, table_name,
        CAST(inserted_rows AS BIGINT), note
 FROM new_rows
 """
+RESULTSET_TO_ROWS_SQL = resultsets.RESULTSET_ROWS_SQL
 DOWNLOAD_LOG_SQL = fetchlog.download_outcomes_sql(P.BENCHMARK)
 SOURCE_FALLBACK_SQL = (
     f"SELECT seq, run_id, source FROM ({fetchlog.choose_source_sql('bar_feed', P.BENCHMARK)})"

@@ -2,7 +2,8 @@
 
 CSV is the landing and fallback format of the pipeline. Values are written as
 Spark renders them (doubles round-trip exactly), dates as ``yyyy-MM-dd`` and
-NULLs as empty fields; text keeps its spaces.
+NULLs as empty fields. Text keeps its spaces and line breaks; empty text is written
+as a pair of quotes, which tells it from NULL, and a quote inside a text is doubled.
 """
 
 from __future__ import annotations
@@ -20,10 +21,14 @@ CSV_OPTIONS = {
     "header": "true",
     "dateFormat": "yyyy-MM-dd",
     "nullValue": "",
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Stands for a quoted empty field while a file is read; no character has this code.
+_EMPTY = "\uffff"
+
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Writes ``df`` as headered CSV files under ``path``."""
@@ -31,18 +36,23 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Reads headered CSV files written with ``schema``.
+    """Reads headered CSV files written by :func:`write_csv` with ``schema``, exactly.
 
-    The header must name the schema's columns in order (checked by Spark), so a
+    A text may hold line breaks, so each file is read by one task. The header must name the schema's columns in order (checked by Spark), so a
     file whose columns were reordered fails instead of binding by position.
     """
-    return (
+    written = (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
+        .option("emptyValue", _EMPTY)
+        .option("multiLine", "true")
+        .option("lineSep", "\n")
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    texts = [f.name for f in schema if isinstance(f.dataType, T.StringType)]
+    return written.withColumns({c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)) for c in texts})
 
 
 def read_macro_cache(spark: SparkSession, path: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.sources.csv_cache import write_csv
@@ -24,9 +26,16 @@ MARKET_CACHE_COLUMNS = {
 
 
 def write_market_cache(frames: dict[str, DataFrame], folder: str) -> None:
-    """Writes the market cache frames under their file names in ``folder``."""
-    for name, df in frames.items():
-        write_csv(df.select(*MARKET_CACHE_COLUMNS[name]), f"{folder}/{MARKET_CACHE_FILES[name]}")
+    """Writes the market cache frames under their file names in ``folder``.
+
+    The files do not depend on each other, so their jobs run at the same time.
+    """
+
+    def write(name: str) -> None:
+        write_csv(frames[name].select(*MARKET_CACHE_COLUMNS[name]), f"{folder}/{MARKET_CACHE_FILES[name]}")
+
+    with ThreadPoolExecutor(len(frames)) as pool:
+        list(pool.map(write, frames))
 
 
 def read_market_cache(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -34,7 +43,10 @@ def read_market_cache(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
     ``line`` orders each file's lines. A file without one of its columns is an error.
     """
-    return {
-        name: read_encoded_csvs(spark, f"{folder}/{file}", MARKET_CACHE_COLUMNS[name]).drop("encoding")
-        for name, file in MARKET_CACHE_FILES.items()
-    }
+
+    def read(name: str) -> DataFrame:
+        path = f"{folder}/{MARKET_CACHE_FILES[name]}"
+        return read_encoded_csvs(spark, path, MARKET_CACHE_COLUMNS[name]).drop("encoding")
+
+    with ThreadPoolExecutor(len(MARKET_CACHE_FILES)) as pool:
+        return dict(zip(MARKET_CACHE_FILES, pool.map(read, MARKET_CACHE_FILES), strict=True))

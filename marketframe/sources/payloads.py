@@ -26,8 +26,11 @@ PAYLOAD = T.StructType([T.StructField("observations", T.ArrayType(T.StringType()
 
 
 def _parsed(payloads: DataFrame) -> DataFrame:
-    return payloads.withColumn(
-        "_obs", F.from_json("payload", PAYLOAD, {"mode": "PERMISSIVE"}).getField("observations")
+    # The parser stops at the end of the first object. As the only element of an array, a
+    # payload must be one object and nothing more.
+    elements = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), T.ArrayType(PAYLOAD), {"mode": "PERMISSIVE"})
+    return payloads.withColumn("_all", elements).withColumn(
+        "_obs", F.when(F.size("_all") == 1, F.col("_all")[0]["observations"])
     )
 
 

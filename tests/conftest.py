@@ -36,7 +36,7 @@ def duck(folder_path: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with every project table of ``folder_path`` as a view."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in PROJECT_TABLES:
+    for name in (*PROJECT_TABLES, "vendor_results"):
         path = os.path.join(folder_path, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con

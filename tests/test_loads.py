@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from marketframe import params as P
 from marketframe.operators import fetchlog, studies
 from marketframe.plans import catalog, refresh
+from marketframe.plans.download import cached_records, download_market
 from marketframe.plans.loads import LoadedTables
 from marketframe.plans.store import Workspace
 from marketframe.session import new_workspace
 from marketframe.sources import payloads
+from marketframe.sources.resultsets import resultset_rows
 from marketframe.sources.tables import PROJECT_TABLES, read_table
 from tests.conftest import folder, normalize_rows
 
@@ -140,10 +142,57 @@ def test_industries_by_rate_cycle_and_restated_values(spark):
     )
 
 
-def test_vendor_answers_become_rows(spark):
-    path = folder("sf0.001")
-    answers = read_table(spark, path, "vendor_results").where("request = 'k_data' and error_code = '0'")
-    lines = answers.agg(F.sum(F.size("rows"))).first()[0]
-    rows = catalog.resultset_to_rows(spark, path)
-    assert rows.count() == lines
-    assert rows.where("code is not null and date like '____-__-__'").count() == lines
+def made_up_answers(spark):
+    """Answers made up for the test: reordered and unknown fields, a broken one, a repeated one."""
+    bars = ["date", "code", "close"]
+    rows = [
+        (1, 1, P.BENCHMARK, "k_data", 1, "10002007", ["date"], [["2024-01-02"]]),
+        (2, 1, P.BENCHMARK, "k_data", 2, "0", bars, [["2024-01-02", P.BENCHMARK, "5"]]),
+        (3, 1, "a", "k_data", 1, "0", bars[::-1], [["7", "a", "2024-01-02"], ["", "a"]]),
+        (4, 1, "a", "basic", 1, "0", ["code", "code_name", "grade"], [["a", "First", "x"], ["a", "Second", "y"]]),
+        (5, 1, "a", "basic", 2, "0", ["code", "code_name"], [["a", "Resent"]]),
+        (6, 1, "a", "industry", 1, "0", ["industry", "code"], []),
+        (7, 1, "b", "industry", 1, "1", [], []),
+        (8, 2, "a", "k_data", 1, "0", bars, [["2024-01-03", "a", "8"]]),
+        (9, 2, "a", "industry", 1, "0", ["industry", "code"], [["J66", "a"]]),
+    ]
+    schema = (
+        "result_id long, run_id long, code string, request string, attempt int, error_code string, "
+        "fields array<string>, rows array<array<string>>"
+    )
+    return spark.createDataFrame(rows, schema)
+
+
+def test_vendor_answers_become_rows_by_field_name(spark):
+    rows = resultset_rows(made_up_answers(spark)).orderBy("result_id", "pos").collect()
+    got = [(r.result_id, r.pos, r.counts, r.date, r.close, r.code_name, r.industry, r.other_fields) for r in rows]
+    assert got == [
+        (2, 0, True, "2024-01-02", "5", None, None, None),
+        (3, 0, True, "2024-01-02", "7", None, None, None),
+        (3, 1, True, None, "", None, None, None),
+        (4, 0, True, None, None, "First", None, {"grade": "x"}),
+        (4, 1, True, None, None, "Second", None, {"grade": "y"}),
+        (5, 0, False, None, None, "Resent", None, None),
+        (8, 0, True, "2024-01-03", "8", None, None, None),
+        (9, 0, True, None, None, None, "J66", None),
+    ]
+
+
+def test_download_writes_files_that_a_first_load_reads(spark):
+    attempts = spark.createDataFrame(
+        [(1, "a", "k_data", 1, "0", "success", 2)],
+        "run_id long, code string, request string, attempt int, error_code string, error_msg string, n_rows long",
+    )
+    cache = new_workspace(spark, "download")
+    for _ in range(2):
+        download_market(made_up_answers(spark), attempts, P.BENCHMARK, cache)
+        rows = cached_records(spark, cache).orderBy("file", "pos").collect()
+        # The second run has no bars of the benchmark, so it failed.
+        assert [(r.file, r.pos, r.code, r.close or r.code_name or r.rows, r.industry) for r in rows] == [
+            ("download_log", 0, "a", "2", None),
+            ("index_bars", 0, P.BENCHMARK, "5", None),
+            ("instrument_info", 0, "a", "First", "J66"),
+            ("instrument_info", 1, "b", None, None),
+            ("share_bars", 0, "a", "7", None),
+            ("share_bars", 1, "a", None, None),
+        ]

@@ -43,6 +43,7 @@ JOBS = [
     "dq_summary",
     "quality_replace",
     "observations_from_json",
+    "resultset_to_rows",
     "month_end_resample",
     "bounded_forward_fill",
     "macro_align_wide",

@@ -67,6 +67,8 @@ def test_payloads_without_observations_are_set_aside(spark):
         (2, 1, "B", "2020-01-01", '{"observations": []}'),
         (3, 1, "C", "2020-01-01", '{"error_code": 400, "error_message": "Bad Request"}'),
         (4, 1, "D", "2020-01-01", "not json"),
+        (5, 1, "E", "2020-01-01", '{"observations": [{"date": "2020-01-02", "value": "3"}]} trailing'),
+        (6, 1, "F", "2020-01-01", '{"observations": []}, {"observations": []}'),
     ]
     df = spark.createDataFrame(
         [(a, b, c, d, None, e) for a, b, c, d, e in rows],
@@ -77,7 +79,18 @@ def test_payloads_without_observations_are_set_aside(spark):
     assert [(r["payload_id"], r["pos"], r["value"]) for r in obs] == [(1, 0, 1.5), (1, 1, None), (1, 2, 2.0)]
     assert obs[2]["date"] is None
     rejected = sorted(r["payload_id"] for r in payloads.rejected_payloads(df).collect())
-    assert rejected == [3, 4]
+    assert rejected == [3, 4, 5, 6]
+
+
+def test_csv_cache_keeps_texts_exactly(spark):
+    # Texts made up for the test.
+    texts = [None, "", " ", '"', '""', "a,b", "a\nb", "a\r\nb", "\n", "\\", 'end\\"', "null", "Größe"]
+    schema = "n int, code string, price double"
+    table = spark.createDataFrame([(i, t, None if i % 2 else 0.1) for i, t in enumerate(texts)], schema)
+    path = tempfile.mkdtemp(prefix="csv-cache-")
+    csv_cache.write_csv(table, path)
+    read = csv_cache.read_csv_typed(spark, path, table.schema)
+    assert [tuple(r) for r in read.orderBy("n").collect()] == [tuple(r) for r in table.orderBy("n").collect()]
 
 
 def test_macro_cache_needs_a_date_column_and_may_be_absent(spark):
