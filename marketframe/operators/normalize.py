@@ -134,6 +134,13 @@ def instruments_by_run(instrument_feed: DataFrame, watchlist: DataFrame, runs: D
     )
 
 
+def delivered_instruments(instrument_feed: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """The typed attributes of the watched shares that ``instrument_feed`` has records of,
+    each share's first record counting."""
+    delivered = share_universe(watchlist).distinct().join(_first_records(instrument_feed, "code"), "code")
+    return delivered.select("code", "rec.*").select(*STOCK_INFO_COLUMNS)
+
+
 def latest_instruments(submitted: DataFrame) -> DataFrame:
     """Per code, the row of the last run that submitted it."""
     latest = submitted.groupBy("code").agg(
