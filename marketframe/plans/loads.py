@@ -7,20 +7,29 @@ they were before the first load.
 
 Prices and the log grow by each load's rows. Instruments and macro values are written
 anew by the loads that change them, and the latest version counts.
+
+Many small loads leave many small files, so a table that grows can be merged: its rows up
+to a load are written once more, sorted and in few files, to ``<table>_merged/upto=<n>``,
+and a row in ``<table>_merges`` completes the merge. From then on reads take the merged
+rows and the loads after them. The loads' own files stay for reads that began before.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketframe.plans.store import Workspace, write_all
 from marketframe.schemas import UPDATE_LOG
+from marketframe.sources.tables import read_or_empty
 
 LOAD = "load"
 LOG = "update_log"
+MERGES = T.StructType([T.StructField("upto", T.IntegerType())])
 
 
 class LoadedTables:
@@ -44,12 +53,35 @@ class LoadedTables:
         """Where the load under way writes its rows of table ``name``."""
         return f"{name}/{LOAD}={self.last + 1}"
 
+    def merged_loads(self, name: str) -> int:
+        """The last load that merged rows of table ``name`` hold, -1 without any."""
+        merges = self.ws.read(f"{name}_merges", MERGES)
+        return merges.agg(F.coalesce(F.max("upto"), F.lit(-1))).first()[0]
+
     def grown(self, name: str) -> DataFrame:
         """The rows all complete loads added, with the number of their ``load``."""
-        rows = self.ws.spark.read.option("basePath", self.ws.path(name)).parquet(
-            f"{self.ws.path(name)}/{LOAD}=*"
-        )
-        return rows.where(F.col(LOAD) <= self.last)
+        merged = self.merged_loads(name)
+        path = self.ws.path(name)
+        later = f"{{{','.join(str(n) for n in range(merged + 1, self.last + 1))}}}"
+        read = self.ws.spark.read
+        if merged < 0:
+            return read.option("basePath", path).parquet(f"{path}/{LOAD}={later}")
+        rows = read.parquet(f"{path}_merged/upto={merged}")
+        schema = rows.schema
+        return rows.unionByName(read_or_empty(self.ws.spark, f"{path}/{LOAD}={later}", schema, path))
+
+    def merge(self, name: str, keys: Sequence[str]) -> None:
+        """Writes all rows of table ``name`` into few files, sorted by ``keys``.
+
+        A merge that broke off is not read and is done again by the next one.
+        """
+        if self.merged_loads(name) == self.last:
+            return
+        # Without a number of partitions, adaptive execution sizes them by their bytes.
+        rows = self.grown(name).repartitionByRange(*keys).sortWithinPartitions(*keys)
+        self.ws.write(f"{name}_merged/upto={self.last}", rows)
+        done = self.ws.spark.range(1).select(F.lit(self.last).cast("int").alias("upto"))
+        self.ws.write(f"{name}_merges/load={self.last}", done)
 
     def latest(self, name: str) -> DataFrame:
         """The version that the last load to change table ``name`` wrote."""

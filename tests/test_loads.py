@@ -13,7 +13,8 @@ from marketframe.operators import fetchlog, studies
 from marketframe.plans import catalog, refresh
 from marketframe.plans.download import cached_records, download_market
 from marketframe.plans.loads import LoadedTables
-from marketframe.plans.store import Workspace
+from marketframe.plans.store import Workspace, load_entries
+from marketframe.schemas import UPDATE_LOG
 from marketframe.session import new_workspace
 from marketframe.sources import payloads
 from marketframe.sources.resultsets import resultset_rows
@@ -142,6 +143,44 @@ def test_industries_by_rate_cycle_and_restated_values(spark):
     )
 
 
+def test_merged_loads_are_few_files_and_the_same_rows(spark, monkeypatch):
+    ws = Workspace(spark, new_workspace(spark, "merge"))
+    day = D(2024, 1, 1)
+    seed = bars(spark, [("a", day, 1.0), ("b", day, 2.0)])
+    log = spark.createDataFrame([], UPDATE_LOG)
+    loads = LoadedTables(ws, {"stock_price": seed, "update_log": log})
+
+    def add(count):
+        for _ in range(count):
+            rows = bars(spark, [("a", day + dt.timedelta(loads.last + 1), float(loads.last))]).coalesce(1)
+            ws.write(loads.part("stock_price"), rows)
+            loads.commit(load_entries(spark, [("stock_price", rows, "x")]), P.RUN_TIME)
+
+    def rows():
+        return normalize_rows(LoadedTables(ws, {}).grown("stock_price").collect())
+
+    add(12)
+    before, old_read = rows(), loads.grown("stock_price")
+    assert len(before) == 14 and len(old_read.inputFiles()) >= 13
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="lost"):
+        write = Workspace.write
+        patched.setattr(Workspace, "write", lambda self, name, df: write(self, name, df) if "_merges" not in name else lose())
+        loads.merge("stock_price", ["code", "date"])
+    assert rows() == before
+    for _ in range(2):
+        LoadedTables(ws, {}).merge("stock_price", ["code", "date"])
+        assert rows() == before == normalize_rows(old_read.collect())
+        assert len(loads.grown("stock_price").inputFiles()) == 1
+    add(2)
+    assert len(rows()) == 16
+    loads.merge("stock_price", ["code", "date"])
+    assert len(rows()) == 16 and len(loads.grown("stock_price").inputFiles()) == 1
+
+
+def lose():
+    raise OSError("lost")
+
+
 def made_up_answers(spark):
     """Answers made up for the test: reordered and unknown fields, a broken one, a repeated one."""
     bars = ["date", "code", "close"]
