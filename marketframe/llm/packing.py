@@ -13,6 +13,7 @@ before the rest is small.
 from __future__ import annotations
 
 import base64
+import functools
 import os
 from collections.abc import Iterator
 
@@ -21,6 +22,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from marketframe.llm.tables import keep
 from marketframe.llm.words import slices
@@ -44,24 +46,37 @@ def default_ranks() -> str:
 
 
 def load_encoding(ranks_path: str) -> tiktoken.Encoding:
-    """The encoding of a rank file and :data:`ADDED_TOKEN`."""
+    """The encoding of a rank file and :data:`ADDED_TOKEN`, named by the file's path."""
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding(
-        os.path.basename(ranks_path),
+        ranks_path,
         pat_str=SPLIT_PATTERN,
         mergeable_ranks=ranks,
         special_tokens={ADDED_TOKEN: len(ranks)},
     )
 
 
-def encode_texts(batch: pa.RecordBatch, encoding: tiktoken.Encoding, end_id: int) -> Iterator[np.ndarray]:
-    """The ids of each text of a batch, ``end_id`` last; null counts as empty.
+@functools.cache
+def _full_tokenizer(ranks_path: str) -> Tokenizer:
+    """The same vocabulary from the JSON file beside its rank file."""
+    return Tokenizer.from_file(os.path.splitext(ranks_path)[0] + ".json")
 
-    Where a text spells out the added token, it has that token's id.
-    """
+
+def encode(text: str, encoding: tiktoken.Encoding) -> list[int]:
+    """The ids of a text; where it spells out the added token, it has that token's id."""
+    try:
+        return encoding.encode(text, allowed_special="all")
+    except ValueError:
+        # A million white-space characters in a row are too many for its split rule. The full
+        # tokenizer gives the same ids several times slower.
+        return _full_tokenizer(encoding.name).encode(text, add_special_tokens=False).ids
+
+
+def encode_texts(batch: pa.RecordBatch, encoding: tiktoken.Encoding, end_id: int) -> Iterator[np.ndarray]:
+    """The ids of each text of a batch, ``end_id`` last; null counts as empty."""
     for text in batch.column("text"):
-        ids = encoding.encode(text.as_py() or "", allowed_special="all")
+        ids = encode(text.as_py() or "", encoding)
         ids.append(end_id)
         yield np.array(ids, np.uint32)
 

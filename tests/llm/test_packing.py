@@ -16,9 +16,10 @@ def test_ids_equal_those_of_the_json_vocabulary():
     encoding = packing.load_encoding(packing.default_ranks())
     texts = ["", " ", "it's  two\n\n lines \t", "Größe 東京 🙂  x", "<|endoftext|> !!??", "a" * 3000, "1234 5,6"]
     texts += ["one <|endoftext|>  two<|endoftext|><|endoftext|>\n", "<|endoftext |> <|ENDOFTEXT|>"]
+    texts += ["a" + " " * 1_200_000 + "b", "\n" * 2_000_000]
     batch = pa.RecordBatch.from_pydict({"text": texts})
     for text, ids in zip(texts, packing.encode_texts(batch, encoding, 1), strict=True):
-        assert ids.tolist() == [*full.encode(text, add_special_tokens=False).ids, 1], text
+        assert ids.tolist() == [*full.encode(text, add_special_tokens=False).ids, 1], text[:99]
 
 
 def test_cuts_cover_a_document_and_leave_small_gaps():
