@@ -173,8 +173,8 @@ def fit(labelled: DataFrame, shrinkage: float = SHRINKAGE) -> QualityModel:
 
 def fit_texts(documents: DataFrame, labels: DataFrame) -> QualityModel:
     """The model from the texts of ``documents`` that ``labels`` (``doc_id, quality``) name."""
-    labels = labels.select("doc_id", "quality")
-    return fit(describe(documents.join(labels, "doc_id", "left_semi")).join(labels, "doc_id"))
+    # Texts are measured where they are read, so only the statistics move.
+    return fit(describe(documents).join(labels.select("doc_id", "quality"), "doc_id"))
 
 
 def text_score(text: Column, model: QualityModel) -> Column:
