@@ -9,14 +9,14 @@ Three checks report findings ``(code, date, issue_value)``:
 The expected trading days are a range join of each share's span with the
 benchmark calendar. It is run as an equi-join on the calendar month followed by
 a range filter, so its cost follows the size of its output instead of codes
-times calendar days.
+times calendar days. Missing days do not need them: they lie between neighbouring bars.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.operators.returns import daily_returns_with_bars
@@ -100,11 +100,26 @@ def expected_trading_days(bars: DataFrame, benchmark: str) -> DataFrame:
 
 
 def missing_days(bars: DataFrame, benchmark: str) -> DataFrame:
-    """Expected trading days on which the share has no stored bar."""
+    """Trading days within a share's span on which it has no stored bar.
+
+    Each bar is compared with the one before it, and the trading days between the two are
+    the missing ones, so only gaps give rows.
+    """
+    before = F.lag("date").over(Window.partitionBy("code").orderBy("date"))
+    apart = (
+        bars.where(F.col("code") != benchmark)
+        .select("code", "date", before.alias("before"))
+        .where(F.date_diff("date", "before") > 1)
+    )
+    months = F.sequence(F.trunc("before", "month"), F.trunc("date", "month"), F.expr("INTERVAL 1 MONTH"))
+    # A row per month of trading days: bounded by the calendar, so broadcast.
+    calendar = trading_calendar(bars, benchmark).groupBy(F.trunc("date", "month").alias("month"))
+    calendar = F.broadcast(calendar.agg(F.collect_list("date").alias("days")))
+    between = F.filter("days", lambda day: (day > F.col("before")) & (day < F.col("date")))
     return (
-        expected_trading_days(bars, benchmark)
-        .join(bars.select("code", "date"), ["code", "date"], "left_anti")
-        .select("code", "date", F.lit(None).cast("double").alias("issue_value"))
+        apart.withColumn("month", F.explode(months))
+        .join(calendar, "month")
+        .select("code", F.explode(between).alias("date"), F.lit(None).cast("double").alias("issue_value"))
     )
 
 

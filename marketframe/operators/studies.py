@@ -17,8 +17,7 @@ from marketframe.operators.returns import daily_returns, monthly_return_volatili
 def _level(ret: str) -> Column:
     """The running product of ``1 + ret`` by date, NULL counting as no change."""
     upto = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    returns = F.collect_list(F.coalesce(F.col(ret), F.lit(0.0))).over(upto)
-    return F.aggregate(returns, F.lit(1.0), lambda level, r: level * (1 + r))
+    return F.product(1 + F.coalesce(F.col(ret), F.lit(0.0))).over(upto)
 
 
 def watchlist_index(bars: DataFrame, watchlist: DataFrame, benchmark: str, threshold: float) -> DataFrame:
@@ -115,15 +114,18 @@ def curve_inversions(macro: DataFrame, long_leg: str, short_leg: str, unemployme
 def restated_values(
     stored: DataFrame, reloaded: DataFrame, table: str, id_column: str, fields: Sequence[str]
 ) -> DataFrame:
-    """One row per stored key and measure whose value differs after a full reload."""
+    """One row per stored key and measure whose value differs in ``reloaded``.
 
-    def values(df: DataFrame, out: str) -> DataFrame:
-        measures = [F.struct(F.lit(f).alias("field"), F.col(f).alias(out)) for f in fields]
-        return df.select(id_column, "date", F.explode(F.array(*measures)).alias("m")).select(
-            F.col(id_column).alias("id"), "date", "m.*"
-        )
-
-    both = values(stored, "stored").join(values(reloaded, "reloaded"), ["id", "date", "field"])
-    return both.where(~F.col("stored").eqNullSafe(F.col("reloaded"))).select(
-        F.lit(table).alias("table_name"), "id", "date", "field", "stored", "reloaded"
+    ``reloaded`` holds the rows that a reload would write; stored keys without one stay as
+    they are. Rows meet once, and only measures that differ become rows of their own.
+    """
+    keys = [F.col(id_column).alias("id"), "date"]
+    both = stored.select(*keys, F.struct(*fields).alias("stored")).join(
+        reloaded.select(*keys, F.struct(*fields).alias("reloaded")), ["id", "date"]
     )
+    changes = [
+        F.struct(F.lit(f).alias("field"), F.col("stored")[f].alias("stored"), F.col("reloaded")[f].alias("reloaded"))
+        for f in fields
+    ]
+    differs = F.filter(F.array(*changes), lambda c: ~c["stored"].eqNullSafe(c["reloaded"]))
+    return both.select(F.lit(table).alias("table_name"), "id", "date", F.inline(differs))

@@ -472,12 +472,11 @@ def curve_inversions(spark: SparkSession, folder: str) -> DataFrame:
 def restated_values(spark: SparkSession, folder: str) -> DataFrame:
     """Stored prices and month-end values that a full reload would change."""
     measures = [c for c in STOCK_PRICE_COLUMNS if c not in ("code", "date")]
-    bars, macro = _t(spark, folder, "price_store"), _t(spark, folder, "macro_store")
-    return studies.restated_values(
-        bars, upsert_prices(spark, folder), "stock_price", "code", measures
-    ).union(
-        studies.restated_values(macro, upsert_macro(spark, folder), "macro_data", "series_id", ["value"])
-    )
+    bars = normalize.normalize_prices(_t(spark, folder, "bar_feed"))
+    months = bootstrap_plan.macro_panel_rows(_t(spark, folder, "macro_payloads"), P.FILL_LIMIT)
+    prices = studies.restated_values(_t(spark, folder, "price_store"), bars, "stock_price", "code", measures)
+    macro = studies.restated_values(_t(spark, folder, "macro_store"), months, "macro_data", "series_id", ["value"])
+    return prices.union(macro)
 
 
 # The vendor request log.
