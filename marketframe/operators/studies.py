@@ -1,5 +1,6 @@
 """Studies that combine the stored tables: a watchlist index, industries under rate
-cycles, inversions of the yield curve, and values that a full reload would restate."""
+cycles, inversions of the yield curve, macro series that lead the market, and values that
+a full reload would restate."""
 
 from __future__ import annotations
 
@@ -111,6 +112,33 @@ def curve_inversions(macro: DataFrame, long_leg: str, short_leg: str, unemployme
     )
 
 
+def macro_lead_lag(macro: DataFrame, bars: DataFrame, benchmark: str, longest: int) -> DataFrame:
+    """Correlation of each series' monthly change with the benchmark's return 0 to
+    ``longest`` months later, over the ``n_months`` for which both are known.
+
+    A month's value is its last one; changes and returns refer to the last month with one,
+    however far back.
+    """
+    month = F.trunc("date", "month")
+    before = F.lag("value").over(Window.partitionBy("series_id").orderBy("month"))
+    values = macro.groupBy("series_id", month.alias("month")).agg(F.max_by("value", "date").alias("value"))
+    changes = values.select("series_id", "month", (F.col("value") - before).alias("change")).where("change is not null")
+
+    closes = bars.where(F.col("code") == benchmark).groupBy(month.alias("month"))
+    closes = closes.agg(F.max_by("adj_close", "date").alias("close"))
+    moved = F.try_divide("close", F.lag("close").over(Window.orderBy("month"))) - 1
+    # A row per calendar month, so one ordered window and a broadcast will do.
+    returns = closes.select("month", moved.alias("ret")).where("ret is not null")
+
+    lags = F.explode(F.sequence(F.lit(0), F.lit(longest))).alias("lag")
+    pairs = changes.select("series_id", "month", "change", lags)
+    pairs = pairs.withColumn("month", F.add_months("month", F.col("lag"))).join(F.broadcast(returns), "month")
+    varies = (F.min("change") < F.max("change")) & (F.min("ret") < F.max("ret"))
+    return pairs.groupBy("series_id", "lag").agg(
+        F.count(F.lit(1)).alias("n_months"), F.when(varies, F.corr("change", "ret")).alias("correlation")
+    )
+
+
 def restated_values(
     stored: DataFrame, reloaded: DataFrame, table: str, id_column: str, fields: Sequence[str]
 ) -> DataFrame:
@@ -129,3 +157,25 @@ def restated_values(
     ]
     differs = F.filter(F.array(*changes), lambda c: ~c["stored"].eqNullSafe(c["reloaded"]))
     return both.select(F.lit(table).alias("table_name"), "id", "date", F.inline(differs))
+
+
+def macro_lead_lag_sql(benchmark: str, longest: int) -> str:
+    """Reference SQL (DuckDB) of :func:`macro_lead_lag`, over the tables as views."""
+    return f"""
+WITH v AS (
+  SELECT series_id, date_trunc('month', date) AS month, arg_max_null(value, date) AS value
+  FROM macro_store GROUP BY ALL
+), changes AS (
+  SELECT series_id, month, value - lag(value) OVER (PARTITION BY series_id ORDER BY month) AS change FROM v
+), c AS (
+  SELECT date_trunc('month', date) AS month, arg_max_null(adj_close, date) AS close
+  FROM price_store WHERE code = '{benchmark}' GROUP BY ALL
+), returns AS (
+  SELECT month, close / nullif(lag(close) OVER (ORDER BY month), 0) - 1 AS ret FROM c
+)
+SELECT series_id, CAST(lag AS INTEGER) AS lag, count(*) AS n_months,
+       CASE WHEN min(change) < max(change) AND min(ret) < max(ret) THEN corr(change, ret) END AS correlation
+FROM changes, range({longest + 1}) r(lag) JOIN returns ON true
+WHERE returns.month = changes.month + to_months(CAST(lag AS INTEGER)) AND change IS NOT NULL AND ret IS NOT NULL
+GROUP BY series_id, lag
+"""

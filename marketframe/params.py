@@ -44,3 +44,5 @@ ANOMALY_THRESHOLD = 0.2
 # Inclusive date range of the sample slice.
 SLICE_START = _dt.date(2020, 1, 1)
 SLICE_END = _dt.date(2020, 12, 31)
+# Months by which a macro series may lead the market in the lead-lag study.
+LONGEST_LAG = 18

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketframe import params as P
-from marketframe.operators import fetchlog, incremental, normalize, ordering, quality, regimes
-from marketframe.operators import returns, risk, studies, timeseries
+from marketframe.operators import fetchlog, incremental, monitoring, normalize, ordering, price_changes
+from marketframe.operators import quality, regimes, returns, risk, studies, timeseries
 from marketframe.plans import analysis as analysis_plan
 from marketframe.plans import bootstrap as bootstrap_plan
 from marketframe.plans import download, exports
@@ -479,6 +479,34 @@ def restated_values(spark: SparkSession, folder: str) -> DataFrame:
     return prices.union(macro)
 
 
+def macro_lead_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of each macro series' change with the benchmark's return up to 18 months later."""
+    return studies.macro_lead_lag(
+        _t(spark, folder, "macro_store"), _t(spark, folder, "price_store"), P.BENCHMARK, P.LONGEST_LAG
+    )
+
+
+def adjusted_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """The price table with splits evened out and mistyped closes removed."""
+    return price_changes.adjusted_prices(_t(spark, folder, "price_store"), P.BENCHMARK)
+
+
+def price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every landed bar and the runs between which it held."""
+    return price_changes.price_history(_t(spark, folder, "bar_feed"))
+
+
+def trading_halts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of trading days on which a share did not trade, and its move after them."""
+    return price_changes.trading_halts(_t(spark, folder, "price_store"), P.BENCHMARK)
+
+
+def watchlist_status(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each watched share is behind the market, and how its downloads went."""
+    names = ("watchlist", "price_store", "instrument_store", "fetch_attempts")
+    return monitoring.watchlist_status(*(_t(spark, folder, name) for name in names), P.BENCHMARK)
+
+
 # The vendor request log.
 
 
@@ -832,6 +860,16 @@ DOWNLOAD_LOG_SQL = fetchlog.download_outcomes_sql(P.BENCHMARK)
 SOURCE_FALLBACK_SQL = (
     f"SELECT seq, run_id, source FROM ({fetchlog.choose_source_sql('bar_feed', P.BENCHMARK)})"
 )
+MACRO_LEAD_LAG_SQL = studies.macro_lead_lag_sql(P.BENCHMARK, P.LONGEST_LAG)
+ADJUSTED_PRICES_SQL = price_changes.adjusted_prices_sql(P.BENCHMARK)
+TRADING_HALTS_SQL = price_changes.trading_halts_sql(P.BENCHMARK, DQ_MISSING_DAYS_SQL, DQ_ZERO_VOLUME_SQL)
+WATCHLIST_STATUS_SQL = monitoring.watchlist_status_sql(P.BENCHMARK, DOWNLOAD_LOG_SQL)
+PRICE_HISTORY_SQL = price_changes.price_history_sql(
+    f"""SELECT * FROM (
+      SELECT *, row_number() OVER (PARTITION BY run_id, code, date ORDER BY seq DESC) AS rn
+      FROM ({_N.PARSED_BARS_SQL}) WHERE code IS NOT NULL AND date IS NOT NULL
+    ) WHERE rn = 1"""
+)
 TABLE_COUNTS_SQL = tables_source.TABLE_COUNTS_SQL
 CSV_CACHE_SINK_SQL = "SELECT * FROM price_store"
 TABLE_ROUNDTRIP_SQL = """

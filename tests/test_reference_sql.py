@@ -79,6 +79,11 @@ JOBS = [
     "rolling_volatility",
     "bootstrap",
     "refresh",
+    "adjusted_prices",
+    "price_history",
+    "trading_halts",
+    "watchlist_status",
+    "macro_lead_lag",
 ]
 
 
