@@ -46,3 +46,5 @@ SLICE_START = _dt.date(2020, 1, 1)
 SLICE_END = _dt.date(2020, 12, 31)
 # Months by which a macro series may lead the market in the lead-lag study.
 LONGEST_LAG = 18
+# Buckets of the clustered price table.
+PRICE_BUCKETS = 16

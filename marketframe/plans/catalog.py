@@ -20,7 +20,7 @@ from marketframe.plans import download, exports
 from marketframe.plans import refresh as refresh_plan
 from marketframe.plans.quality import run_quality_report
 from marketframe import schemas
-from marketframe.plans.store import Workspace, append_load_log, declare_tables, load_entries
+from marketframe.plans.store import Workspace, append_load_log, declare_tables, load_entries, write_clustered
 from marketframe.schemas import STOCK_PRICE, STOCK_PRICE_COLUMNS
 from marketframe.session import new_workspace
 from marketframe.sources import csv_cache, payloads, resultsets
@@ -132,6 +132,13 @@ def daily_return(spark: SparkSession, folder: str) -> DataFrame:
     return returns.daily_returns(_t(spark, folder, "price_store"), P.BENCHMARK)
 
 
+def clustered_daily_return(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily returns over the price table stored in buckets by code, which needs no shuffle."""
+    ws = _workspace(spark, "clustered_daily_return")
+    bars = write_clustered(ws, "stock_price", _t(spark, folder, "price_store"), "code", "date", P.PRICE_BUCKETS)
+    return returns.daily_returns(bars, P.BENCHMARK)
+
+
 def annual_return(spark: SparkSession, folder: str) -> DataFrame:
     """Calendar-year return of every code, the benchmark included."""
     return returns.annual_returns(_t(spark, folder, "price_store"))
@@ -708,6 +715,7 @@ SEASONED_INDUSTRY_SCREEN_SQL = returns.seasoned_industry_screen_sql(
 )
 MONTHLY_RETURN_VOLATILITY_SQL = returns.monthly_return_volatility_sql(P.BENCHMARK)
 DAILY_RETURN_SQL = returns.daily_return_sql(P.BENCHMARK)
+CLUSTERED_DAILY_RETURN_SQL = DAILY_RETURN_SQL
 ANNUAL_RETURN_SQL = returns.ANNUAL_RETURN_SQL
 ANNUAL_EXCESS_RETURN_SQL = returns.annual_excess_return_sql(P.BENCHMARK)
 LISTING_AGE_SQL = returns.listing_age_sql(P.AS_OF)

@@ -8,6 +8,7 @@ with ids that continue the existing sequence.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
@@ -69,6 +70,20 @@ def write_all(
         return {name: future.result() for name, future in futures.items()}
 
 
+def write_clustered(ws: Workspace, name: str, df: DataFrame, key: str, order: str, buckets: int) -> DataFrame:
+    """Writes ``df`` in ``buckets`` by ``key``, each sorted by ``key`` and ``order``.
+
+    Windows, joins and aggregates by ``key`` over the returned table need no shuffle. The
+    session's catalogue keeps the layout under a name of its own. Choose ``buckets`` so that
+    a bucket fits a task; a key's rows all share one.
+    """
+    table = f"{name}_{uuid.uuid4().hex}"
+    # One file per bucket: each task holds whole buckets.
+    dealt = df.repartition(buckets, key)
+    dealt.write.bucketBy(buckets, key).sortBy(key, order).option("path", ws.path(name)).saveAsTable(table)
+    return ws.spark.table(table)
+
+
 def load_entries(spark: SparkSession, loads: list[tuple[str, DataFrame, str]]) -> DataFrame:
     """``(table_name, inserted_rows, note, ord)`` for loads given as
     ``(table_name, rows_loaded, note)``; each count is a lazy global aggregate."""

@@ -66,6 +66,11 @@ def test_daily_return_reads_only_the_columns_it_needs(spark):
     assert "ReadSchema: struct<code:string,date:date,adj_close:double>" in text
 
 
+def test_returns_over_the_clustered_table_need_no_shuffle(spark):
+    text = plan(catalog.clustered_daily_return(spark, folder("sf0.001")))
+    assert "Bucketed: true" in text and "Exchange" not in text
+
+
 @pytest.mark.parametrize("where", ["sf0.01", "odd"])
 def test_ordered_result_is_delivered_in_position_order(spark, where):
     rows = catalog.ordered_result(spark, folder(where)).collect()

@@ -84,6 +84,7 @@ JOBS = [
     "trading_halts",
     "watchlist_status",
     "macro_lead_lag",
+    "clustered_daily_return",
 ]
 
 
