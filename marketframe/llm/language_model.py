@@ -5,21 +5,22 @@ smoothing towards the shorter history:
 
     P(w | h) = (count(h w) + strength * P(w | shorter h)) / (count(h) + strength)
 
-As an automaton, a history is a state, a counted n-gram an arc, and a history
+As an automaton, a counted history is a state, a counted n-gram an arc, and a history
 without the wanted arc has a failure arc of weight ``strength / (count + strength)``
-to the next shorter history.
+to the next shorter history. A text is read once from left to right: the state goes
+along, and the weights of the arcs taken add up to its log probability.
 
 The corpus has too many n-grams for one machine, but a block of documents meets few
 of them. Blocks send the counts of their n-grams, as sorted arrays, to the tasks that
 own a range of hashes; these add them up and return to each block the counts that
 differ from its own. A block then holds exactly the part of the automaton that its
-documents can reach, however large the corpus, and scores them in one pass.
+documents can reach, however large the corpus.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,10 +30,12 @@ from pyspark.sql import functions as F
 
 from marketframe.llm.words import find_words, mix, slices
 
-ORDER = 3
+ORDER = 2
 STRENGTH = 8.0
 FLOOR = 0.1
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
+# Tokens that a text is read for in one go.
+SEGMENT = 1024
 # Hashes keep 56 bits: enough to tell n-grams apart, and an eighth less to move.
 _SPARE = np.uint64(8)
 _KEY_BITS = 56
@@ -40,6 +43,7 @@ _KEY_BITS = 56
 END = np.uint64(0x23456789ABCDEF)
 _BASE = np.uint64(0xD6E8FEB86659FD93)
 
+Counts = Callable[[np.ndarray], np.ndarray]
 _COUNT_SCHEMA = "owner long, block long, keys binary, counts binary"
 _ANSWER_SCHEMA = "block long, keys binary, counts binary"
 
@@ -125,38 +129,100 @@ def add_counts(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.nda
 
 
 class Automaton:
-    """The states and arcs that a block's documents can reach."""
+    """The backoff automaton of some texts' n-grams.
 
-    def __init__(self, keys, counts, tokens: int, distinct: int, strength: float = STRENGTH):
-        self.keys, self.counts, self.strength = keys, counts, strength
-        self.total = tokens + FLOOR * (distinct + 1)
-
-    def count(self, hashes: np.ndarray) -> np.ndarray:
-        # Looked up in sorted order, which the cache favours.
-        found, place = np.unique(hashes, return_inverse=True)
-        return self.counts[np.searchsorted(self.keys, found)][place]
-
-    def traverse(self, tokens: np.ndarray, first: np.ndarray, order: int) -> tuple[np.ndarray, ...]:
-        """``(known, base, score)`` of each text: tokens the model has seen, and the log10
-        probabilities of the text under single tokens and under the automaton.
+    States are the counted histories, numbered from 1; state 0 has no history. An arc leads
+    from a state with a token to the state that remembers most of both, and carries the
+    token's log10 probability. A state without an arc for a token has a failure arc, which
+    reads nothing, to the next shorter history.
+    """
 
-        The state after a token is fixed by the last ``order - 1`` tokens, so the pass
-        runs over all places of all texts at once, from the shortest history up.
+    def __init__(self, grams: list[np.ndarray], count: Counts, total: float, strength: float):
+        """``grams`` holds the hashes that :func:`ngrams` gives for the texts."""
+        distinct, place, self.tokens = np.unique(grams[0], return_index=True, return_inverse=True)
+        self.words = len(distinct)
+        counts, ids = count(distinct), self.tokens
+        chances = (counts + FLOOR) / total
+        self.seen, self.first_chance = counts > 0, np.log10(chances)
+
+        # The state that remembers each gram of the present length, or the most of it.
+        states = np.cumsum(self.seen) * (self.seen & (len(grams) > 1))
+        self.first_state = states
+        self.failure, self.failure_chance = [np.zeros(1, np.int64)], [np.zeros(1)]
+        arcs, targets, arc_chances = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
+        size = 1
+        shorter = np.zeros(self.words, np.int64)
+        for n, hashes in enumerate(grams[1:], 2):
+            held = counts > 0
+            self.failure.append(shorter[held])
+            self.failure_chance.append(np.log10(strength / (counts[held] + strength)))
+            size += int(held.sum())
+            # Each n-gram is described by one place where it stands.
+            inside = np.flatnonzero(hashes)
+            distinct, at, own = np.unique(hashes[inside], return_index=True, return_inverse=True)
+            at = inside[at]
+            history, suffix, token = ids[at - 1], ids[at], self.tokens[at]
+            own_counts = count(distinct)
+            own_chances = (own_counts + strength * chances[suffix]) / (counts[history] + strength)
+            counted = own_counts > 0
+            if n < len(grams):
+                target = np.where(counted, size + np.cumsum(counted) - 1, states[suffix])
+            else:
+                target = states[suffix]
+            arcs.append(states[history][counted] * self.words + token[counted])
+            targets.append(target[counted])
+            arc_chances.append(np.log10(own_chances[counted]))
+            shorter, states, counts, chances = states[suffix], target, own_counts, own_chances
+            ids = np.zeros(len(hashes), np.int64)
+            ids[inside] = own
+        self.failure, self.failure_chance = np.concatenate(self.failure), np.concatenate(self.failure_chance)
+        order = np.argsort(np.concatenate(arcs))
+        self.arcs = np.append(np.concatenate(arcs)[order], np.iinfo(np.int64).max)
+        self.targets, self.chances = np.concatenate(targets)[order], np.concatenate(arc_chances)[order]
+
+    def step(self, state: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The states after reading one token each, and the tokens' log10 probabilities."""
+        score, after = np.zeros(len(state)), np.zeros_like(state)
+        reading = np.arange(len(state))
+        while len(reading):
+            at, word = state[reading], token[reading]
+            wanted = at * self.words + word
+            arc = np.searchsorted(self.arcs, wanted)
+            found = (at > 0) & (self.arcs[arc] == wanted)
+            there, arc = reading[found], arc[found]
+            score[there] += self.chances[arc]
+            after[there] = self.targets[arc]
+            bare = at == 0
+            there, word = reading[bare], word[bare]
+            score[there] += self.first_chance[word]
+            after[there] = self.first_state[word]
+            reading = reading[~found & ~bare]
+            score[reading] += self.failure_chance[state[reading]]
+            state[reading] = self.failure[state[reading]]
+        return after, score
+
+    def traverse(self, first: np.ndarray, order: int, segment: int = SEGMENT) -> np.ndarray:
+        """The log10 probability of each text, read from left to right.
+
+        All texts advance together, a token at a time. Long ones are read in segments, each
+        from ``order - 1`` tokens earlier on, which is all that a state remembers.
         """
-        grams = ngrams(tokens, first, order)
-        seen = state = self.count(tokens)
-        chance = (seen + FLOOR) / self.total
-        base = np.log10(chance)
-        for hashes in grams[1:]:
-            # Where the longer n-gram lies in the text, its history ends one token before.
-            places = np.flatnonzero(hashes)
-            arc = np.zeros_like(state)
-            arc[places] = self.count(hashes[places])
-            history = state[places - 1]
-            chance[places] = (arc[places] + self.strength * chance[places]) / (history + self.strength)
-            state = arc
-        sums = [seen > 0, base, np.log10(chance)]
-        return tuple(np.add.reduceat(values, first[:-1], dtype=np.float64) for values in sums)
+        sizes = np.diff(first)
+        parts = -(-sizes // segment)
+        text = np.repeat(np.arange(len(sizes)), parts)
+        number = np.arange(len(text)) - np.repeat(np.cumsum(parts) - parts, parts)
+        begin = first[text] + number * segment
+        end = np.minimum(begin + segment, first[text + 1])
+        at = np.maximum(begin - (order - 1), first[text])
+        longest_first = np.argsort(at - end, kind="stable")
+        text, begin, end, at = (a[longest_first] for a in (text, begin, end, at))
+        length = end - at
+        state, score = np.zeros(len(text), np.int64), np.zeros(len(text))
+        for i in range(int(length.max(initial=0))):
+            reading = int(np.searchsorted(-length, -i))
+            state[:reading], read = self.step(state[:reading], self.tokens[at[:reading] + i])
+            score[:reading] += np.where(at[:reading] + i >= begin[:reading], read, 0.0)
+        return np.bincount(text, score, len(sizes))
 
 
 def count_vocabulary(documents: DataFrame) -> tuple[int, int]:
@@ -226,20 +292,23 @@ def score_documents(
         keys, counts = block_counts(group, order)
         for packed, values in zip(answers["keys"], answers["counts"], strict=True):
             counts[np.searchsorted(keys, unpack_keys(packed))] = unpack_numbers(values)
-        automaton = Automaton(keys, counts, tokens, distinct, strength)
+
+        def look_up(hashes: np.ndarray) -> np.ndarray:
+            return counts[np.searchsorted(keys, hashes)]
+
         parts = []
-        for start, texts in _text_slices(group["text"]):
+        for start, texts in _text_slices(group["text"], 4 << 20):
             hashes, first = token_hashes(texts)
-            known, base, total = automaton.traverse(hashes, first, order)
+            automaton = Automaton(ngrams(hashes, first, order), look_up, tokens + FLOOR * (distinct + 1), strength)
             parts.append(
                 pd.DataFrame(
                     {
                         "doc_id": group["doc_id"].iloc[start : start + len(texts)].to_numpy(),
                         "n_tokens": np.diff(first),
-                        "n_known": known.astype(np.int64),
+                        "n_known": np.add.reduceat(automaton.seen[automaton.tokens], first[:-1], dtype=np.int64),
                         "train_tokens": tokens,
-                        "base_score": base,
-                        "score": total,
+                        "base_score": np.add.reduceat(automaton.first_chance[automaton.tokens], first[:-1]),
+                        "score": automaton.traverse(first, order),
                     }
                 )
             )

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,5 +81,21 @@ def test_packed_keys_come_back():
 def test_two_words_of_context_count(spark):
     rows = [(i, "a b c" if i % 2 else "x b d") for i in range(40)] + [(40, "a b c"), (41, "a b d")]
     documents = spark.createDataFrame(rows, "doc_id long, text string")
-    scores = {r.doc_id: r.score for r in lm.score_documents(documents, F.col("doc_id") < 40).collect()}
+    scored = lm.score_documents(documents, F.col("doc_id") < 40, order=3)
+    scores = {r.doc_id: r.score for r in scored.collect()}
     assert scores[40] > scores[41] + 0.1
+
+
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_segments_do_not_change_a_score(order):
+    rng = random.Random(order)
+    texts = [" ".join(rng.choices("abcd", k=k)) for k in (0, 1, 2, 3, 50, 200)] + ["x a b x x a"]
+    hashes, first = lm.token_hashes(pa.array(texts))
+    grams = lm.ngrams(hashes, first, order)
+    counts = Counter(h for g in grams for h in g[: first[5]].tolist() if h)
+    look_up = np.vectorize(lambda h: counts[int(h)], otypes=[np.int64])
+    automaton = lm.Automaton(grams, look_up, 500.0, 2.0)
+    whole = automaton.traverse(first, order, 10_000)
+    for segment in (1, 2, 7, 64):
+        assert np.allclose(automaton.traverse(first, order, segment), whole)
+    assert (automaton.failure < np.arange(len(automaton.failure)) + (np.arange(len(automaton.failure)) == 0)).all()
