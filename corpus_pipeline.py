@@ -8,7 +8,8 @@ run again from the one before it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketframe.llm import mixing, near_duplicates, packing, quality_model, repetition
@@ -38,7 +39,22 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    return keep(docs.withColumn(ROW_NUMBER, F.monotonically_increasing_id()), "numbered-documents")
+    """``docs`` with a number for each row, the same whenever its files are read.
+
+    Rows are numbered by file and place, so no text is copied for it. Documents that come
+    from no Parquet file are written to one first.
+    """
+    place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place")]
+    try:
+        placed = docs.select("*", *place)
+    except AnalysisException:
+        placed = keep(docs, "documents").select("*", *place)
+    # A row per file, of which the driver holds a list in any case. A file has fewer than
+    # 2**40 rows.
+    files = placed.select("_file").distinct()
+    files = files.withColumn("_number", F.row_number().over(Window.orderBy("_file")).cast("long"))
+    number = F.shiftleft("_number", 40) + F.col("_place")
+    return placed.join(F.broadcast(files), "_file").select(*docs.columns, number.alias(ROW_NUMBER))
 
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
