@@ -66,11 +66,12 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's size, its source's target, and the words the mix takes of it."""
+    """Every document's size, its source's target, the words the mix takes of it, and the
+    output shards they go to."""
     documents = read_table(spark, folder, "documents").withColumn("row", F.monotonically_increasing_id())
     sized, spans = mixing.mix_sources(documents, key="row")
     return mixing.taken_words(sized, spans, key="row").select(
-        "doc_id", "size", "source_size", "target", "taken"
+        "doc_id", "size", "source_size", "target", "taken", "shards"
     )
 
 

@@ -1,14 +1,16 @@
 """Mixing of sources to target weights by Sainte-Lague apportionment.
 
 The mix is cut into equal blocks of words. Sources win blocks by their highest
-quotients ``target / (2 n + 1)``, so that at any point their quotas follow the targets;
-the seats are dealt to the output shards in the order they are won. Each source's
-documents, laid end to end in a seeded order, are cut into blocks of the same length,
-and its seats take these in turn from a seeded one on: every block once before any is
-repeated. A source's last seat takes only the part of its block that is missing to the
-target, so every source meets its target to the word, however small it is beside a
-block. What a source gives is then a random set of documents, all of them whole
-but for the two where the taking starts and ends.
+quotients ``target / (2 n + 1)``, which gives each source a whole number of blocks.
+The order in which blocks are won keeps every stretch of it in proportion, so each
+output shard gets the blocks of one stretch: its own quotas follow the targets too.
+
+A source's documents are laid end to end in a seeded order and closed to a ring. Its
+blocks follow each other on the ring from a seeded place on, so all of it is taken once
+before any is repeated. What the whole blocks leave to the target is one last span, so
+every source meets its target to the word, however small it is beside a block. What a
+source gives is then a random set of documents, all of them whole but for the two where
+the taking starts and ends.
 
 Everything runs on per-source and per-block tables whose sizes are set by the
 number of sources and blocks; documents are only read, measured and joined.
@@ -16,11 +18,8 @@ number of sources and blocks; documents are only read, measured and joined.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,35 +72,28 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeats: int)
     return ranked.select("source", "source_size", F.least("_limit", share).alias("target"))
 
 
-def apportion(targets: DataFrame, max_repeats: int, shards: int) -> DataFrame:
-    """``source, block, words, shard``: one row per seat a source wins.
-
-    The seat takes the first ``words`` words of the source's block ``block``.
-    ``targets`` has ``source, source_size, target`` and in each row ``block_words``, the
-    length of a block, and ``start``, the source's block to begin with.
+def apportion(targets: DataFrame, shards: int) -> DataFrame:
+    """``source, seat, shard``: one row per block that a source wins, numbered from 0.
 
-    A source wins seats until they hold its target, rounded to whole words. Ties go to
-    the source first by name.
+    ``targets`` has ``source``, ``words``, its target in whole words, and in each row
+    ``block_words``, the length of a block. As many blocks are given as fit in all targets
+    together, each to the source with the highest quotient ``words / (2 seats + 1)``, ties
+    to the first by name. No source is offered a block that would lie wholly beyond its
+    target. Shards take equal stretches of the blocks in the order they are won.
     """
-    own_blocks = F.ceil(F.col("source_size") / F.col("block_words"))
-    place = F.col("start") + F.col("turn")
-    # Each round of a source's blocks passes its last one, which may be short.
-    short = own_blocks * F.col("block_words") - F.col("source_size")
-    before = F.col("turn") * F.col("block_words") - F.floor(place / own_blocks) * short
-    block = place % own_blocks
-    length = F.least(F.col("block_words"), F.col("source_size") - block * F.col("block_words"))
-    # Short blocks cost at most one more seat a round.
-    likely = F.ceil(F.col("target") / F.col("block_words")) + max_repeats
+    begun = F.ceil(F.col("words") / F.col("block_words"))
+    fitting = F.floor(F.sum("words").over(Window.partitionBy()) / F.col("block_words"))
     seats = (
-        targets.withColumn("turn", F.explode(F.sequence(F.lit(0).cast("long"), likely)))
-        .withColumn("words", F.least(length, F.round("target").cast("long") - before))
-        .where("words > 0")
+        targets.where("words > 0")
+        .withColumn("house", F.greatest(F.lit(1), fitting))
+        .withColumn("seat", F.explode(F.sequence(F.lit(0).cast("long"), begun - 1)))
     )
     order = Window.orderBy(
-        F.desc(F.col("target") / (2 * F.col("turn") + 1)), F.col("source").asc_nulls_last(), "turn"
+        F.desc(F.col("words") / (2 * F.col("seat") + 1)), F.col("source").asc_nulls_last(), "seat"
     )
-    shard = ((F.row_number().over(order) - 1) % shards).cast("int")
-    return seats.select("source", block.alias("block"), "words", shard.alias("shard"))
+    won = seats.withColumn("place", F.row_number().over(order) - 1).where("place < house")
+    shard = F.floor(F.col("place") * shards / F.col("house")).cast("int")
+    return won.select("source", "seat", shard.alias("shard"))
 
 
 def _lay_out(sized: DataFrame, key: str, seed: int) -> DataFrame:
@@ -142,41 +134,57 @@ def mix_sources(
     """
     names = dict.fromkeys([key, "doc_id", "source"])
     sized = keep(documents.select(*names, count_words(F.col("text")).alias("size")), "mix-sizes")
-    targets = source_targets(sized, weights, max_repeats)
     length = F.greatest(F.lit(1), F.ceil(F.sum("size") / blocks)).cast("long")
-    block = sized.groupBy().agg(length.alias("block_words"))
-
-    own_blocks = F.ceil(F.col("source_size") / F.col("block_words"))
-    own = (
-        targets.where("target > 0")
-        .crossJoin(F.broadcast(block))
-        .withColumn("start", F.pmod(F.xxhash64("source", F.lit(seed)), own_blocks))
+    drawn = F.xxhash64("source", F.lit(seed))
+    targets = source_targets(sized, weights, max_repeats).crossJoin(
+        F.broadcast(sized.groupBy().agg(length.alias("block_words")))
     )
-    seats = apportion(own, max_repeats, shards).withColumnsRenamed({"source": "_source", "block": "_block"})
-    chosen = keep(seats, "mix-blocks")
-
-    laid = _lay_out(sized.where("size > 0"), key, seed).crossJoin(F.broadcast(block))
-    first = F.floor(F.col("first") / F.col("block_words"))
-    last = F.floor((F.col("first") + F.col("size") - 1) / F.col("block_words"))
-    parts = laid.withColumn("block", F.explode(F.sequence(first, last)))
-    from_block = F.col("block") * F.col("block_words")
-    begin = F.greatest(F.col("first"), from_block)
-    end = F.least(F.col("first") + F.col("size"), from_block + F.col("words"))
-    spans = (
-        parts.join(chosen, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")))
-        .where(begin < end)
-        .select(key, (begin - F.col("first")).alias("start"), (end - begin).alias("length"), "shard")
+    targets = keep(
+        targets.withColumn("words", F.round("target").cast("long"))
+        .withColumn("from", F.when(F.col("source_size") > 0, F.pmod(drawn, F.col("source_size"))))
+        .withColumn("last_shard", F.pmod(drawn, F.lit(shards)).cast("int")),
+        "mix-targets",
     )
-
     named = targets.withColumnRenamed("source", "_source")
-    whole = sized.join(named, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    of_source = F.col("source").eqNullSafe(F.col("_source"))
+
+    # ``at`` is where a document stands in what its source gives, once for each time
+    # around the ring.
+    laid = (
+        _lay_out(sized.where("size > 0"), key, seed)
+        .join(named, of_source)
+        .drop("_source")
+        .withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(max_repeats))))
+        .withColumn("at", F.col("first") + F.col("turn") * F.col("source_size") - F.col("from"))
+        .withColumn("begin", F.greatest(F.lit(0), "at"))
+        .withColumn("end", F.least(F.col("at") + F.col("size"), "words"))
+        .where("begin < end")
+    )
+    parts = laid.withColumn(
+        "place", F.explode(F.expr("sequence(begin div block_words, (end - 1) div block_words)"))
+    )
+    seats = apportion(targets, shards).withColumnRenamed("source", "_source")
+    begin = F.greatest("begin", F.col("place") * F.col("block_words"))
+    end = F.least("end", (F.col("place") + 1) * F.col("block_words"))
+    spans = parts.join(seats, of_source & (F.col("place") == F.col("seat")), "left").select(
+        key,
+        (begin - F.col("at")).alias("start"),
+        (end - begin).alias("length"),
+        F.coalesce("shard", "last_shard").alias("shard"),
+    )
+    whole = sized.join(named.select("_source", "source_size", "target"), of_source).drop("_source")
     return whole, spans
 
 
 def taken_words(sized: DataFrame, spans: DataFrame, key: str = "doc_id") -> DataFrame:
-    """``sized`` with ``taken``: the words the mix takes of each document, repeats counted."""
-    taken = spans.groupBy(key).agg(F.sum("length").alias("taken"))
-    return sized.join(taken, key, "left").withColumn("taken", F.coalesce("taken", F.lit(0)))
+    """``sized`` with ``taken``, the words the mix takes of each document, repeats counted,
+    and ``shards``, the output shards they go to, in order."""
+    taken = spans.groupBy(key).agg(
+        F.sum("length").alias("taken"), F.array_sort(F.collect_set("shard")).alias("shards")
+    )
+    return sized.join(taken, key, "left").withColumns(
+        {"taken": F.coalesce("taken", F.lit(0)), "shards": F.coalesce("shards", F.array().cast("array<int>"))}
+    )
 
 
 def whole_copies(sized: DataFrame, spans: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -205,48 +213,3 @@ def whole_copies(sized: DataFrame, spans: DataFrame, key: str = "doc_id") -> Dat
     added = sources.select(F.explode(F.array_min(ranked)["documents"]["key"]).alias(key), F.lit(1).alias("added"))
     copies = F.col("copies") + F.coalesce("added", F.lit(0))
     return taken.join(added, key, "left").select(key, copies.alias("copies")).where("copies > 0")
-
-
-def covered_runs(words: int, spans: Sequence[tuple[int, int]]) -> Iterator[tuple[int, int]]:
-    """``(start, end)`` of the runs of words that ``spans`` take, once per repeat.
-
-    Spans that touch become one run, so a document taken whole twice gives two runs.
-    """
-    steps = np.zeros(words + 1, np.int64)
-    for start, length in spans:
-        steps[start] += 1
-        steps[start + length] -= 1
-    depth = np.cumsum(steps)
-    for level in range(1, int(depth.max(initial=0)) + 1):
-        edges = np.flatnonzero(np.diff(np.concatenate([[False], depth >= level])))
-        yield from zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True)
-
-
-def mixed_texts(documents: DataFrame, spans: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The columns of ``documents``, one row for each run of words the mix takes.
-
-    ``text`` holds the run, and the whole text where the run is all of it. Documents of
-    which nothing is taken are gone; other columns, whatever their names, stay as they
-    were.
-    """
-    taken = spans.groupBy(F.col(key).alias("_taken")).agg(
-        F.collect_list(F.struct("start", "length")).alias("spans")
-    )
-    rows = documents.select(F.struct("*").alias("row")).join(taken, F.col(f"row.{key}") == F.col("_taken"))
-    word = re.compile(WORD_PATTERN)
-
-    @F.pandas_udf("array<string>")
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        out = []
-        for text, parts in zip(texts, spans, strict=True):
-            bounds = [m.span() for m in word.finditer(text)]
-            runs = covered_runs(len(bounds), [(p["start"], p["length"]) for p in parts])
-            out.append(
-                [text if b - a == len(bounds) else text[bounds[a][0] : bounds[b - 1][1]] for a, b in runs]
-            )
-        return pd.Series(out)
-
-    runs = rows.select("row", F.explode(cut("row.text", "spans")).alias("run"))
-    return runs.select(
-        *[F.col("run").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in documents.columns]
-    )

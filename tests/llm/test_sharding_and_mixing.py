@@ -5,6 +5,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from dataclasses import replace
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,10 +92,8 @@ def test_mix_follows_its_targets(spark):
     again = mixing.taken_words(*mixing.mix_sources(documents)).collect()
     assert sorted(again) == sorted(out)
 
-    texts = mixing.mixed_texts(documents, spans)
-    assert texts.columns == documents.columns
-    words = texts.select("doc_id", mixing.count_words(F.col("text")).alias("n")).groupBy("doc_id").sum("n")
-    assert {r[0]: r[1] for r in words.collect()} == {r.doc_id: r.taken for r in out if r.taken}
+    size_of = {r.doc_id: r.size for r in out}
+    assert all(r.start >= 0 and 0 < r.length <= size_of[r.doc_id] - r.start for r in spans.collect())
     # At most two documents of each source are cut.
     assert sum(r.size > 0 and r.taken % r.size > 0 for r in out) <= 2 * len(sizes)
 
@@ -124,8 +123,6 @@ def test_rows_with_one_id_are_mixed_apart(spark):
     sized, spans = mixing.mix_sources(documents, key="row")
     out = mixing.taken_words(sized, spans, key="row").collect()
     assert sorted((r.size, r.taken) for r in out) == [(0, 0), (2, 2), (3, 3), (3, 3), (50, 50)]
-    texts = mixing.mixed_texts(documents, spans, key="row").collect()
-    assert sorted(r.text for r in texts) == sorted(r[1] for r in rows if r[1])
 
 
 def test_mix_of_nothing(spark):
@@ -136,6 +133,24 @@ def test_mix_of_nothing(spark):
         assert spans.count() == 0
 
 
-def test_runs_repeat_and_join():
-    assert list(mixing.covered_runs(5, [(0, 2), (2, 3), (1, 1)])) == [(0, 5), (1, 2)]
-    assert list(mixing.covered_runs(5, [])) == []
+def plain_seats(words: dict, block: int, shards: int) -> Counter:
+    """Blocks per source and shard, given out one by one to the highest quotient."""
+    house = max(1, sum(words.values()) // block)
+    seats = Counter()
+    quotas = Counter()
+    for place in range(house):
+        open_ = [n for n in words if seats[n] * block < words[n]]
+        best = min(open_, key=lambda n: (-Fraction(words[n], 2 * seats[n] + 1), n is None, n or ""))
+        quotas[best, place * shards // house] += 1
+        seats[best] += 1
+    return quotas
+
+
+@pytest.mark.parametrize("block", [1, 7, 100, 5000])
+def test_quotas_equal_plain_apportionment(spark, block):
+    words = {"a": 911, "b": 911, None: 340, "c": 77, "d": 3, "e": 0, "f": 49}
+    rows = [(source, count, block) for source, count in words.items()]
+    targets = spark.createDataFrame(rows, "source string, words long, block_words long")
+    won = mixing.apportion(targets, 8)
+    found = {(r.source, r.shard): r["count"] for r in won.groupBy("source", "shard").count().collect()}
+    assert found == plain_seats({n: w for n, w in words.items() if w}, block, 8)
