@@ -4,27 +4,33 @@ Vectors are rounded to integers, so that scores and ties are exact. Lifted by on
 coordinate to a common length, a vector with a larger inner product with a query is
 a nearer one, which makes the search metric.
 
-Rows are dealt to blocks. A block's M-tree keeps pages of vectors: a node knows its
-routing vector, its covering radius and the distance to its parent's routing vector.
+Rows are dealt to blocks. A block's M-tree keeps pages of vectors below two levels of
+nodes: a node knows its routing vector, its covering radius and the distance to its
+parent's routing vector.
 A search visits nodes best first and stops when no remaining node can hold a better
 row than the k-th found; the stored distances rule out nodes and rows by the triangle
-inequality before their own distance is computed. Queries meet every block, in
-blocks of their own, and the blocks' best rows are merged per query.
+inequality before their own distance is computed. Every row is sent once, to its block, whose tree is
+built once; all queries then stream past it, and the blocks' best rows are merged per
+query.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SCALE = 1024
 ROWS_PER_BLOCK = 20_000
-QUERIES_PER_BLOCK = 2_000
 PAGE = 256
+FANOUT = 16
+# No score of vectors up to this squared length leaves 64 bits.
+LONGEST = 2.0**62
 # Slack for rounding in distances; scores themselves are whole numbers.
 _SLACK = 1e-6
 
@@ -32,7 +38,7 @@ _SLACK = 1e-6
 class MTree:
     """An M-tree of two levels of pages over integer vectors, for inner products."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, length: float, page: int = PAGE):
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, length: float, page: int = PAGE, fanout: int = FANOUT):
         """``length`` is at least the Euclidean length of every vector."""
         order = np.argsort(ids, kind="stable")
         self.ids, self.vectors = ids[order], vectors[order]
@@ -40,8 +46,8 @@ class MTree:
         lifted = self._lift(self.vectors)
         leaves = _split(lifted, page)
         routes = np.array([lifted[leaf].mean(axis=0) for leaf in leaves])
-        self.root, self.nodes = [], []
-        for members in _split(routes, page):
+        centres, reaches, self.nodes = [], [], []
+        for members in _split(routes, fanout):
             centre = routes[members].mean(axis=0)
             children = []
             for leaf in members:
@@ -50,9 +56,11 @@ class MTree:
                 children.append((routes[leaf], to_route.max(), leaves[leaf][near], to_route[near]))
             to_centre = _distances(routes[members], centre)
             radius = max(d + child[1] for d, child in zip(to_centre, children, strict=True))
-            self.root.append((centre, radius))
+            centres.append(centre)
+            reaches.append(radius)
             radii = np.array([child[1] for child in children])
             self.nodes.append((routes[members], radii, to_centre, children))
+        self.centres, self.reaches = np.array(centres), np.array(reaches)
 
     def _lift(self, vectors: np.ndarray) -> np.ndarray:
         real = vectors.astype(np.float64)
@@ -66,10 +74,9 @@ class MTree:
         best: list[tuple[int, int]] = []
         reach = np.inf
 
-        queue = []
-        for i, (centre, radius) in enumerate(self.root):
-            distance = float(_distances(centre[None], at)[0])
-            queue.append((max(0.0, distance - radius), i, -1, distance))
+        distances = _distances(self.centres, at)
+        bounds = np.maximum(distances - self.reaches, 0)
+        queue = [(b, i, -1, d) for i, (b, d) in enumerate(zip(bounds.tolist(), distances.tolist(), strict=True))]
         heapq.heapify(queue)
         while queue:
             bound, node, leaf, distance = heapq.heappop(queue)
@@ -133,55 +140,56 @@ def whole_vectors(embeddings: DataFrame, scale: int = SCALE) -> DataFrame:
     )
 
 
+def _search_block(length: float, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The best rows of one block for each query: first come its rows, then the queries."""
+    held, tree = [], None
+    for batch in batches:
+        ids = batch.column("vec_id").to_numpy()
+        vectors = batch.column("vector").flatten().to_numpy().reshape(len(ids), -1)
+        rows = len(ids) - batch.column("asks").true_count
+        if rows:
+            held.append((ids[:rows], vectors[:rows]))
+        if rows == len(ids) or not held:
+            continue
+        if tree is None:
+            tree = MTree(*map(np.concatenate, zip(*held, strict=True)), length)
+        found = [
+            (query, row, score)
+            for query, vector in zip(ids[rows:].tolist(), vectors[rows:], strict=True)
+            for score, row in tree.search(query, vector, k)
+        ]
+        columns = np.array(found, np.int64).reshape(-1, 3).T
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "vec_id", "score"])
+
+
 def top_k(
-    embeddings: DataFrame,
-    is_query: Column,
-    k: int = 10,
-    rows_per_block: int = ROWS_PER_BLOCK,
-    queries_per_block: int = QUERIES_PER_BLOCK,
+    embeddings: DataFrame, is_query: Column, k: int = 10, rows_per_block: int = ROWS_PER_BLOCK
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` rows with the largest inner product
     with each query, the query's own row left out.
 
     ``is_query`` picks the queries by ``vec_id``. Ties go to the smaller ``vec_id``. A
     table with fewer rows gives them all; without queries or rows there is no result.
-    Vectors should have one length in common; ids are unique.
+    A vector shorter than others counts as if it ended in zeros. Vectors so long that
+    their scores could leave 64 bits take no part. Ids are unique.
     """
-    rows = whole_vectors(embeddings)
-    counts = rows.agg(
-        F.count(F.lit(1)),
-        F.count_if(is_query),
-        F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x)),
-    ).first()
-    blocks = -(-counts[0] // rows_per_block) or 1
-    query_blocks = -(-counts[1] // queries_per_block) or 1
-    length = float(np.sqrt(counts[2] or 0.0)) * (1 + 1e-12) + 1e-9
-
-    def number(count: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
-
+    squared = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
+    rows = whole_vectors(embeddings).withColumn("squared", squared).where(F.col("squared") < LONGEST)
+    count, longest, width = rows.agg(F.count(F.lit(1)), F.max("squared"), F.max(F.size("vector"))).first()
+    blocks = -(-count // rows_per_block) or 1
+    length = float(np.sqrt(longest or 0.0)) * (1 + 1e-12) + 1e-9
+
+    missing = F.array_repeat(F.lit(0).cast("long"), F.lit(width or 0) - F.size("vector"))
+    even = rows.select("vec_id", F.concat("vector", missing).alias("vector"))
+    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
     every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    other = F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))
-    data = rows.withColumn("block", number(blocks)).withColumn("queries", other)
-    asked = rows.where(is_query).withColumn("queries", number(query_blocks)).withColumn("block", every)
-
-    def search(data: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        columns = ["query_id", "vec_id", "score"]
-        if not len(data) or not len(asked):
-            return pd.DataFrame(columns=columns, dtype="int64")
-        tree = MTree(data["vec_id"].to_numpy(), np.stack(data["vector"].to_numpy()), length)
-        found = [
-            (query, row, score)
-            for query, vector in zip(asked["vec_id"], asked["vector"], strict=True)
-            for score, row in tree.search(query, vector, k)
-        ]
-        return pd.DataFrame(found, columns=columns, dtype="int64")
-
-    keys = ["block", "queries"]
+    data = even.select("*", F.lit(False).alias("asks"), block.alias("block"))
+    asked = even.where(is_query).select("*", F.lit(True).alias("asks"), every.alias("block"))
     found = (
-        data.groupBy(*keys)
-        .cogroup(asked.groupBy(*keys))
-        .applyInPandas(search, "query_id long, vec_id long, score long")
+        data.union(asked)
+        .repartitionById(blocks, "block")
+        .sortWithinPartitions("asks")
+        .mapInArrow(partial(_search_block, length, k), "query_id long, vec_id long, score long")
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -21,9 +21,7 @@ def test_search_equals_all_pairs(spark, rows_per_block):
     rows = [(i, v.tolist(), 0) for i, v in enumerate(vectors)]
     rows += [(2000, None, 0), (2100, [float("nan")] * 16, 0), (2200, [None] * 16, 0), (2300, [float("inf")] * 16, 0)]
     embeddings = spark.createDataFrame(rows, "vec_id long, embedding array<double>, score int")
-    found = nearest.top_k(
-        embeddings, F.col("vec_id") % 100 == 0, 10, rows_per_block=rows_per_block, queries_per_block=7
-    ).collect()
+    found = nearest.top_k(embeddings, F.col("vec_id") % 100 == 0, 10, rows_per_block=rows_per_block).collect()
     whole = np.floor(vectors * 1024).astype(np.int64)
     expected = []
     for query in range(0, 1500, 100):
@@ -40,6 +38,14 @@ def test_few_rows_and_none(spark):
     assert nearest.top_k(rows.limit(0), F.col("vec_id") % 100 == 0).count() == 0
 
 
+def test_vectors_of_unequal_and_huge_length(spark):
+    rows = [(0, [1.0, 2.0]), (1, [3.0]), (2, [1.0, 1.0, 5.0]), (3, [1e300, 0.0]), (4, [])]
+    embeddings = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest.top_k(embeddings, F.col("vec_id") == 0).collect()
+    # Scores are in units of 1/1024 squared.
+    assert sorted((r.rank, r.vec_id, r.score >> 20) for r in found) == [(1, 1, 3), (2, 2, 3)]
+
+
 @pytest.mark.parametrize("end_of_last", [True, False])
 def test_documents_run_through_files(spark, tmp_path, end_of_last):
     rng = np.random.default_rng(6)
