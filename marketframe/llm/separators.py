@@ -37,7 +37,8 @@ def count_tokens(spark: SparkSession, path: str, end_id: int, width: str = "<u2"
     numbers the documents from 0 through all files, ``start`` is the first token's
     position in this order, and ``tokens`` counts the end id too. ``file`` is the one
     the document ends in. What follows the last end of all is a document with a null
-    ``file``. Files without an end, and empty ones, only pass on what they hold.
+    ``file``. Files without an end, and empty ones, only pass on what they hold. Bytes at
+    the end of a file that make no whole id are passed over.
 
     A file is held by one task at a time, so files should be of a moderate size.
     """
@@ -46,7 +47,8 @@ def count_tokens(spark: SparkSession, path: str, end_id: int, width: str = "<u2"
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch.column(0), batch.column(1), strict=True):
-                tokens = np.frombuffer(content.as_buffer(), width)
+                data = content.as_buffer()
+                tokens = np.frombuffer(data, width, count=len(data) // np.dtype(width).itemsize)
                 ends = find_ends(tokens, end_id).astype(np.int64)
                 columns = [
                     pa.array([name.as_py()]),

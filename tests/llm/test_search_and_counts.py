@@ -63,3 +63,14 @@ def test_documents_run_through_files(spark, tmp_path, end_of_last):
     assert [r.document for r in found] == list(range(len(lengths)))
     assert (found[-1].file is None) != end_of_last
     assert os.path.basename(found[0].file) == "part-1"
+
+
+def test_half_an_id_and_no_tokens(spark, tmp_path):
+    # Made-up files: one broken off inside an id, one empty, one whole.
+    (tmp_path / "part-0").write_bytes(np.array([5, 9, 6], "<u2").tobytes() + b"\x07")
+    (tmp_path / "part-1").write_bytes(b"")
+    found = separators.count_tokens(spark, str(tmp_path), 9).orderBy("document").collect()
+    assert [(r.document, r.start, r.tokens) for r in found] == [(0, 0, 2), (1, 2, 1)]
+    (tmp_path / "part-2").write_bytes(np.array([8, 9], "<u2").tobytes())
+    found = separators.count_tokens(spark, str(tmp_path), 9).orderBy("document").collect()
+    assert [(r.document, r.start, r.tokens) for r in found] == [(0, 0, 2), (1, 2, 3)]
