@@ -134,8 +134,11 @@ def macro_lead_lag(macro: DataFrame, bars: DataFrame, benchmark: str, longest: i
     pairs = changes.select("series_id", "month", "change", lags)
     pairs = pairs.withColumn("month", F.add_months("month", F.col("lag"))).join(F.broadcast(returns), "month")
     varies = (F.min("change") < F.max("change")) & (F.min("ret") < F.max("ret"))
+    # corr() itself fails on pairs whose changes or returns are all equal.
+    spread = F.stddev_pop("change") * F.stddev_pop("ret")
+    correlation = F.when(varies, F.try_divide(F.covar_pop("change", "ret"), spread))
     return pairs.groupBy("series_id", "lag").agg(
-        F.count(F.lit(1)).alias("n_months"), F.when(varies, F.corr("change", "ret")).alias("correlation")
+        F.count(F.lit(1)).alias("n_months"), correlation.alias("correlation")
     )
 
 
