@@ -3,7 +3,8 @@
 Every load writes partitions of its own, ``<table>/load=<n>``, and its load-log rows
 last. A load counts once its log rows are written: until then its partitions are not
 read, and running it again after a failure replaces them. Load 0 holds the tables as
-they were before the first load.
+they were before the first load. Loads that are written together have their log rows in
+the last one's partition, in one file, so they count together.
 
 Prices and the log grow by each load's rows. Instruments and macro values are written
 anew by the loads that change them, and the latest version counts.
@@ -53,6 +54,20 @@ class LoadedTables:
         """Where the load under way writes its rows of table ``name``."""
         return f"{name}/{LOAD}={self.last + 1}"
 
+    def write_parts(self, name: str, rows: DataFrame, ord: str) -> DataFrame:
+        """Writes the next loads of table ``name`` together: ``ord`` (1, 2, ...) tells a row's load.
+
+        Returns the number of rows ``n`` of each ``ord`` that has any.
+        """
+        path = self.ws.path(name)
+        # Loads that broke off may have left rows under the same numbers.
+        left = self.ws.spark.read.parquet(path).where(F.col(LOAD) > self.last).select(LOAD).distinct().collect()
+        write_all(self.ws, {f"{name}/{LOAD}={r[LOAD]}": rows.drop(ord).limit(0) for r in left})
+        dealt = rows.withColumn(LOAD, (F.col(ord) + self.last).cast("int")).drop(ord).repartition(LOAD)
+        dealt.write.mode("append").partitionBy(LOAD).parquet(path)
+        written = self.ws.spark.read.parquet(path).where(F.col(LOAD) > self.last)
+        return written.groupBy((F.col(LOAD) - self.last).cast("bigint").alias(ord)).agg(F.count(F.lit(1)).alias("n"))
+
     def merged_loads(self, name: str) -> int:
         """The last load that merged rows of table ``name`` hold, -1 without any."""
         merges = self.ws.read(f"{name}_merges", MERGES)
@@ -89,8 +104,8 @@ class LoadedTables:
         version = next(part for part in written if self.ws.exists(part))
         return self.ws.spark.read.parquet(self.ws.path(version))
 
-    def commit(self, entries: DataFrame, run_time: _dt.datetime) -> None:
-        """Writes the load's log rows, which completes it.
+    def commit(self, entries: DataFrame, run_time: _dt.datetime, n_loads: int = 1) -> None:
+        """Writes the log rows of the next ``n_loads`` loads, which completes them.
 
         ``entries`` has ``table_name, inserted_rows, note`` and ``ord`` (1, 2, ...); ids
         continue the log's.
@@ -103,5 +118,5 @@ class LoadedTables:
             F.col("inserted_rows").cast("bigint").alias("inserted_rows"),
             "note",
         )
-        self.ws.write(self.part(LOG), rows)
-        self.last += 1
+        self.ws.write(f"{LOG}/{LOAD}={self.last + n_loads}", rows.coalesce(1))
+        self.last += n_loads

@@ -235,3 +235,33 @@ def test_download_writes_files_that_a_first_load_reads(spark):
             ("share_bars", 0, "a", "7", None),
             ("share_bars", 1, "a", None, None),
         ]
+
+
+def test_runs_stored_together_are_loads_of_their_own(spark, workspace):
+    tables = [read_table(spark, folder("sf0.001"), n) for n in ("bar_feed", "fetch_attempts", "price_store", "load_log")]
+    jobs = spark.sparkContext.statusTracker()
+    seen = []
+    for copies in (1, 20):
+        # Later runs made up for the test: they deliver again what the first ones did.
+        again = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
+        feed, attempts = (
+            df.withColumn("copy", again).withColumn("run_id", F.col("run_id") + F.col("copy") * 1_000_000).drop("copy")
+            for df in tables[:2]
+        )
+        ws = Workspace(spark, f"{workspace.root}/{copies}")
+        # A load that broke off left a bar behind.
+        LoadedTables(ws, {"stock_price": tables[2], "update_log": tables[3]})
+        ws.write("stock_price/load=2", tables[2].limit(1))
+        spark.sparkContext.setJobGroup(f"{ws.root}", "loads")
+        loads = refresh.load_each_run(ws, feed, attempts, *tables[2:], P.BENCHMARK, P.RUN_TIME)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        seen.append(len(jobs.getJobIdsForGroup(ws.root)))
+        runs = feed.select("run_id").distinct().count()
+        assert loads.last == LoadedTables(ws, {}).last == runs
+        log = loads.grown("update_log").where("load > 0").orderBy("id").collect()
+        added = {r["load"]: r["count"] for r in loads.grown("stock_price").groupBy("load").count().collect()}
+        assert [r["inserted_rows"] for r in log] == [added.get(n, 0) for n in range(1, runs + 1)]
+        rows = loads.grown("stock_price")
+        assert rows.count() == rows.select("code", "date").distinct().count()
+    # Twenty times the runs take about as many jobs.
+    assert seen[1] < 2 * seen[0]
