@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketframe.functions.coerce import (
     duckdb_parse_date,
@@ -77,9 +78,13 @@ def normalize_prices(feed: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     those columns is normalised on its own and the columns are kept.
     """
     bars = _keyed(typed_bars(feed))
-    latest = bars.groupBy(*within, "code", "date").agg(
-        *[F.max_by(c, "seq").alias(c) for c in PRICE_MEASURES]
-    )
+    keyed = bars.groupBy(*within, "code", "date")
+    if isinstance(feed.schema["seq"].dataType, T.StructType):
+        # A landing order of several parts is long: one copy a row, not one a measure.
+        latest = keyed.agg(F.max_by(F.struct(*PRICE_MEASURES), "seq").alias("_last"))
+        latest = latest.select(*within, "code", "date", "_last.*")
+    else:
+        latest = keyed.agg(*[F.max_by(c, "seq").alias(c) for c in PRICE_MEASURES])
     return latest.withColumn("adj_close", F.col("close")).select(*within, *STOCK_PRICE_COLUMNS)
 
 

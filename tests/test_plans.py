@@ -5,11 +5,15 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from marketframe.operators import normalize
 from marketframe.plans import catalog
-from tests.conftest import folder
+from marketframe.sources.tables import read_table
+from tests.conftest import folder, normalize_rows
 
 
 def plan(df) -> str:
@@ -77,3 +81,12 @@ def test_ordered_result_is_delivered_in_position_order(spark, where):
     assert [r["position"] for r in rows] == list(range(1, len(rows) + 1))
     keys = [(r["code"].encode("utf-8"), r["year"]) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_a_long_landing_order_is_kept_once_a_row(spark):
+    feed = read_table(spark, folder("sf0.001"), "bar_feed")
+    parts = feed.withColumn("seq", F.struct(F.lit("file").alias("file"), "seq"))
+    found = normalize.normalize_prices(parts)
+    functions = re.search(r"Functions \[(\d+)\]: \[partial_max_by", plan(found))
+    assert functions.group(1) == "1"
+    assert normalize_rows(found.collect()) == normalize_rows(normalize.normalize_prices(feed).collect())
