@@ -40,13 +40,15 @@ def price_anomalies(bars: DataFrame, benchmark: str, threshold: float) -> DataFr
     low/close is known and differs (three-valued logic), so one-price bars and
     bars whose unknown prices could hide one are left out.
     """
-    r = daily_returns_with_bars(bars, benchmark)
     differs = (
         (F.col("open") != F.col("high"))
         | (F.col("high") != F.col("low"))
         | (F.col("low") != F.col("close"))
     )
-    return r.where(F.col("ret").isNotNull() & (F.abs("ret") > threshold) & differs).select(
+    # Compared before the bars are sorted by code, so the sort holds no prices but one.
+    slim = bars.select("code", "date", "adj_close", differs.alias("differs"))
+    r = daily_returns_with_bars(slim, benchmark)
+    return r.where(F.col("ret").isNotNull() & (F.abs("ret") > threshold) & F.col("differs")).select(
         "code", "date", F.col("ret").alias("issue_value")
     )
 

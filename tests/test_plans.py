@@ -10,7 +10,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from marketframe.operators import normalize
+from marketframe import params as P
+from marketframe.operators import normalize, quality
 from marketframe.plans import catalog
 from marketframe.sources.tables import read_table
 from tests.conftest import folder, normalize_rows
@@ -83,6 +84,13 @@ def test_ordered_result_is_delivered_in_position_order(spark, where):
     assert keys == sorted(keys)
 
 
+def test_price_anomalies_sort_one_price_of_each_bar(spark):
+    bars = read_table(spark, folder("sf0.001"), "price_store")
+    shown = plan(quality.price_anomalies(bars, P.BENCHMARK, P.ANOMALY_THRESHOLD))
+    sorted_rows = re.search(r"\) Window\nInput \[\d+\]: \[(.*)\]", shown).group(1)
+    assert set(re.findall(r"(\w+)#", sorted_rows)) == {"code", "date", "adj_close", "differs"}
+
+
 def test_a_long_landing_order_is_kept_once_a_row(spark):
     feed = read_table(spark, folder("sf0.001"), "bar_feed")
     parts = feed.withColumn("seq", F.struct(F.lit("file").alias("file"), "seq"))
