@@ -98,3 +98,21 @@ def test_a_long_landing_order_is_kept_once_a_row(spark):
     functions = re.search(r"Functions \[(\d+)\]: \[partial_max_by", plan(found))
     assert functions.group(1) == "1"
     assert normalize_rows(found.collect()) == normalize_rows(normalize.normalize_prices(feed).collect())
+
+
+def test_a_run_parses_prices_only_of_bars_that_are_new(spark, monkeypatch):
+    from marketframe.plans.store import Workspace
+    from marketframe.session import new_workspace
+    from marketframe.streaming import live_refresh
+    from tests.test_refresh import landed_run, live_tables
+
+    seen = []
+    normalize = live_refresh.normalize_prices
+    monkeypatch.setattr(live_refresh, "normalize_prices", lambda feed, **kw: seen.append(feed.count()) or normalize(feed, **kw))
+    ws = Workspace(spark, new_workspace(spark, "live"))
+    for run_id in (1, 3):
+        run = {n: df for n, df in landed_run(spark, run_id).items() if n in ("bar_feed", "fetch_attempts")}
+        live_tables(spark, ws).apply_run(run_id, run)
+    live_tables(spark, ws).apply_run(4, {n: df.withColumn("run_id", F.lit(4).cast("long")) for n, df in run.items()})
+    # The last run, made up for the test, repeats the bars of the one before it.
+    assert seen == [2, 3, 0]
