@@ -30,10 +30,21 @@ CHECK_DETAILS = {
     ZERO_VOLUME: "Volume equals 0, likely suspension or data issue",
     MISSING_DAY: "Missing trading day compared with HS300 calendar",
 }
+# A code has one bar a trading day, so partitions by code can be held near this size.
+BARS_PER_TASK = 500_000
 FINDING_COLUMNS = ("check_name", "code", "date", "issue_value", "detail", "created_at")
 
 
-def price_anomalies(bars: DataFrame, benchmark: str, threshold: float) -> DataFrame:
+def _dealt(bars: DataFrame, tasks: int | None) -> DataFrame:
+    """``bars`` with the bars of each code together, in ``tasks`` partitions if given.
+
+    Spark joins partitions by their compressed size. A few columns of bars compress so well
+    that a task would sort many millions of them.
+    """
+    return bars.repartition(tasks, "code") if tasks else bars
+
+
+def price_anomalies(bars: DataFrame, benchmark: str, threshold: float, tasks: int | None = None) -> DataFrame:
     """Share bars whose absolute daily return is strictly above ``threshold``.
 
     A bar is flagged only when at least one of the pairs open/high, high/low,
@@ -47,7 +58,7 @@ def price_anomalies(bars: DataFrame, benchmark: str, threshold: float) -> DataFr
     )
     # Compared before the bars are sorted by code, so the sort holds no prices but one.
     slim = bars.select("code", "date", "adj_close", differs.alias("differs"))
-    r = daily_returns_with_bars(slim, benchmark)
+    r = daily_returns_with_bars(_dealt(slim, tasks), benchmark)
     return r.where(F.col("ret").isNotNull() & (F.abs("ret") > threshold) & F.col("differs")).select(
         "code", "date", F.col("ret").alias("issue_value")
     )
@@ -101,7 +112,7 @@ def expected_trading_days(bars: DataFrame, benchmark: str) -> DataFrame:
     )
 
 
-def missing_days(bars: DataFrame, benchmark: str) -> DataFrame:
+def missing_days(bars: DataFrame, benchmark: str, tasks: int | None = None) -> DataFrame:
     """Trading days within a share's span on which it has no stored bar.
 
     Each bar is compared with the one before it, and the trading days between the two are
@@ -109,7 +120,8 @@ def missing_days(bars: DataFrame, benchmark: str) -> DataFrame:
     """
     before = F.lag("date").over(Window.partitionBy("code").orderBy("date"))
     apart = (
-        bars.where(F.col("code") != benchmark)
+        _dealt(bars.select("code", "date"), tasks)
+        .where(F.col("code") != benchmark)
         .select("code", "date", before.alias("before"))
         .where(F.date_diff("date", "before") > 1)
     )
@@ -128,11 +140,16 @@ def missing_days(bars: DataFrame, benchmark: str) -> DataFrame:
 def quality_findings(
     bars: DataFrame, benchmark: str, threshold: float, run_time: _dt.datetime
 ) -> DataFrame:
-    """The findings of all three checks with their check name, detail and time."""
+    """The findings of all three checks with their check name, detail and time.
+
+    The bars are counted first, so that a task sorts about :data:`BARS_PER_TASK` of them
+    however large the table is.
+    """
+    tasks = bars.count() // BARS_PER_TASK + 1
     checks = {
-        PRICE_ANOMALY: price_anomalies(bars, benchmark, threshold),
+        PRICE_ANOMALY: price_anomalies(bars, benchmark, threshold, tasks),
         ZERO_VOLUME: zero_volume(bars, benchmark),
-        MISSING_DAY: missing_days(bars, benchmark),
+        MISSING_DAY: missing_days(bars, benchmark, tasks),
     }
     parts = [
         df.select(

@@ -116,3 +116,13 @@ def test_a_run_parses_prices_only_of_bars_that_are_new(spark, monkeypatch):
     live_tables(spark, ws).apply_run(4, {n: df.withColumn("run_id", F.lit(4).cast("long")) for n, df in run.items()})
     # The last run, made up for the test, repeats the bars of the one before it.
     assert seen == [2, 3, 0]
+
+
+def test_quality_checks_sort_more_partitions_of_a_larger_table(spark, monkeypatch):
+    bars = read_table(spark, folder("sf0.001"), "price_store")
+    monkeypatch.setattr(quality, "BARS_PER_TASK", bars.count() // 20)
+    plan = quality.quality_findings(bars, P.BENCHMARK, P.ANOMALY_THRESHOLD, P.RUN_TIME)._jdf.queryExecution().toString()
+    physical = plan[plan.index("== Physical Plan ==") :]
+    dealt = re.findall(r"hashpartitioning\(code#\d+, (\d+)\), (\w+)", physical)
+    assert [int(n) >= 20 for n, why in dealt if why == "REPARTITION_BY_NUM"] == [True, True]
+    assert all(why == "REPARTITION_BY_NUM" for _, why in dealt)
