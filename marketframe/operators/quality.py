@@ -35,6 +35,11 @@ BARS_PER_TASK = 500_000
 FINDING_COLUMNS = ("check_name", "code", "date", "issue_value", "detail", "created_at")
 
 
+def sorting_tasks(bars: DataFrame) -> int:
+    """The number of tasks of which each sorts about :data:`BARS_PER_TASK` of ``bars``."""
+    return bars.count() // BARS_PER_TASK + 1
+
+
 def _dealt(bars: DataFrame, tasks: int | None) -> DataFrame:
     """``bars`` with the bars of each code together, in ``tasks`` partitions if given.
 
@@ -145,7 +150,7 @@ def quality_findings(
     The bars are counted first, so that a task sorts about :data:`BARS_PER_TASK` of them
     however large the table is.
     """
-    tasks = bars.count() // BARS_PER_TASK + 1
+    tasks = sorting_tasks(bars)
     checks = {
         PRICE_ANOMALY: price_anomalies(bars, benchmark, threshold, tasks),
         ZERO_VOLUME: zero_volume(bars, benchmark),

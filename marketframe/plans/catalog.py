@@ -208,14 +208,14 @@ def expected_trading_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def dq_missing_days(spark: SparkSession, folder: str) -> DataFrame:
     """Trading days inside a share's span without a stored bar."""
-    return quality.missing_days(_t(spark, folder, "price_store"), P.BENCHMARK)
+    bars = _t(spark, folder, "price_store")
+    return quality.missing_days(bars, P.BENCHMARK, quality.sorting_tasks(bars))
 
 
 def dq_price_anomaly(spark: SparkSession, folder: str) -> DataFrame:
     """Share bars with a daily move above 20% that cannot be one-price bars."""
-    return quality.price_anomalies(
-        _t(spark, folder, "price_store"), P.BENCHMARK, P.ANOMALY_THRESHOLD
-    )
+    bars = _t(spark, folder, "price_store")
+    return quality.price_anomalies(bars, P.BENCHMARK, P.ANOMALY_THRESHOLD, quality.sorting_tasks(bars))
 
 
 def dq_zero_volume(spark: SparkSession, folder: str) -> DataFrame:

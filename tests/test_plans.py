@@ -126,3 +126,11 @@ def test_quality_checks_sort_more_partitions_of_a_larger_table(spark, monkeypatc
     dealt = re.findall(r"hashpartitioning\(code#\d+, (\d+)\), (\w+)", physical)
     assert [int(n) >= 20 for n, why in dealt if why == "REPARTITION_BY_NUM"] == [True, True]
     assert all(why == "REPARTITION_BY_NUM" for _, why in dealt)
+
+
+@pytest.mark.parametrize("job", [catalog.dq_price_anomaly, catalog.dq_missing_days])
+def test_single_checks_sort_more_partitions_of_a_larger_table(spark, monkeypatch, job):
+    monkeypatch.setattr(quality, "BARS_PER_TASK", 100)
+    shown = job(spark, folder("sf0.001"))._jdf.queryExecution().toString()
+    tasks = re.findall(r"hashpartitioning\(code#\d+, (\d+)\), REPARTITION_BY_NUM", shown)
+    assert tasks and all(int(n) > 8 for n in tasks)
