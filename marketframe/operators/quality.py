@@ -41,12 +41,12 @@ def sorting_tasks(bars: DataFrame) -> int:
 
 
 def _dealt(bars: DataFrame, tasks: int | None) -> DataFrame:
-    """``bars`` with the bars of each code together, in ``tasks`` partitions if given.
+    """``bars`` with the bars of each code together, in ``tasks`` partitions if more than one.
 
     Spark joins partitions by their compressed size. A few columns of bars compress so well
     that a task would sort many millions of them.
     """
-    return bars.repartition(tasks, "code") if tasks else bars
+    return bars.repartition(tasks, "code") if tasks and tasks > 1 else bars
 
 
 def price_anomalies(bars: DataFrame, benchmark: str, threshold: float, tasks: int | None = None) -> DataFrame:
