@@ -118,6 +118,16 @@ def test_a_run_parses_prices_only_of_bars_that_are_new(spark, monkeypatch):
     assert seen == [2, 3, 0]
 
 
+def test_the_query_of_a_load_is_put_together_in_few_calls(spark, monkeypatch):
+    bars = read_table(spark, folder("sf0.001"), "bar_feed")
+    client, sent = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    # Calls that start with "m" only free what Python no longer needs.
+    monkeypatch.setattr(client, "send_command", lambda c, *a, **kw: (c[0] == "m" or sent.append(c), send(c, *a, **kw))[1])
+    normalize.normalize_prices(bars, within=["run_id"])
+    assert len(sent) < 150
+
+
 def test_quality_checks_sort_more_partitions_of_a_larger_table(spark, monkeypatch):
     bars = read_table(spark, folder("sf0.001"), "price_store")
     monkeypatch.setattr(quality, "BARS_PER_TASK", bars.count() // 20)
